@@ -13,8 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.plans import analytics as A
 from reelhouse.plans import quality as Q
+from reelhouse.plans import search as K
+from reelhouse.plans import star as S
+from reelhouse.plans import updates as U
 from reelhouse.plans.normalize import CatalogFrames
-from reelhouse.sources import tables
+from reelhouse.session import ensure_checkpoint_dir, ship_package
+from reelhouse.sources import csv_files, tables
 
 
 def catalog(spark: SparkSession, data_dir: str, strict: bool = True) -> CatalogFrames:
@@ -251,3 +255,119 @@ def column_profile_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01)
     return Q.column_profile({"titles": c.titles, "title_actor_map": c.actor_map,
                              "title_genre_map": c.genre_map, "title_country_map": c.country_map},
                             approx_rsd=rsd)
+
+
+# --- star schema -------------------------------------------------------------
+
+def star(spark: SparkSession, data_dir: str) -> S.StarFrames:
+    """The star schema of ``title_rows`` in ``data_dir`` (lazy; ids need a checkpoint folder)."""
+    ensure_checkpoint_dir(spark)
+    return S.StarFrames(catalog(spark, data_dir))
+
+
+def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return star(spark, data_dir).dim_date
+
+
+def dim_actor(spark: SparkSession, data_dir: str) -> DataFrame:
+    return star(spark, data_dir).dim_actor
+
+
+def dim_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    return star(spark, data_dir).dim_genre
+
+
+def dim_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return star(spark, data_dir).dim_country
+
+
+def dim_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return star(spark, data_dir).dim_type
+
+
+def fact_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return star(spark, data_dir).fact_titles
+
+
+def bridge_title_actor(spark: SparkSession, data_dir: str) -> DataFrame:
+    return star(spark, data_dir).bridge_title_actor
+
+
+def bridge_title_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    return star(spark, data_dir).bridge_title_genre
+
+
+def bridge_title_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return star(spark, data_dir).bridge_title_country
+
+
+def star_titles_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = star(spark, data_dir)
+    return S.star_titles_by_year(s.fact_titles, s.dim_date)
+
+
+def star_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = star(spark, data_dir)
+    return S.star_counts(s.fact_titles, s.bridge_title_genre, s.dim_genre, "genre_id", "genre_name")
+
+
+def star_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = star(spark, data_dir)
+    return S.star_counts(s.fact_titles, s.bridge_title_country, s.dim_country, "country_id", "country_name")
+
+
+# --- change feed -------------------------------------------------------------
+
+def catalog_update_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    return U.merge_updates(tables.raw_titles(spark, data_dir), tables.title_updates(spark, data_dir))
+
+
+def catalog_as_of(spark: SparkSession, data_dir: str, cutoff=U.DEFAULT_CUTOFF) -> DataFrame:
+    return U.catalog_as_of(tables.raw_titles(spark, data_dir), tables.title_updates(spark, data_dir), cutoff)
+
+
+def update_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return U.update_quarantine(tables.title_updates(spark, data_dir))
+
+
+def daily_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return U.daily_change_counts(tables.title_updates(spark, data_dir))
+
+
+def update_history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return U.update_history_summary(tables.title_updates(spark, data_dir))
+
+
+# --- CSV deliveries ----------------------------------------------------------
+
+def duplicate_file_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return csv_files.duplicate_file_deliveries(tables.catalog_files(spark, data_dir))
+
+
+def parsed_catalog_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Good records of every delivered file, without writing anything."""
+    return csv_files.parse_catalog_files(tables.catalog_files(spark, data_dir))[0]
+
+
+# --- keyword search ----------------------------------------------------------
+
+def search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    ship_package(spark)
+    return K.search_terms(catalog(spark, data_dir).titles)
+
+
+def search_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    ship_package(spark)
+    return K.search_postings(K.search_terms(catalog(spark, data_dir).titles))
+
+
+def keyword_search(spark: SparkSession, data_dir: str, keywords=("action",)) -> DataFrame:
+    ship_package(spark)
+    t = catalog(spark, data_dir).titles
+    return K.keyword_search(t, K.search_postings(K.search_terms(t)), K.normalized_keywords(spark, keywords))
+
+
+def search_log_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    ship_package(spark)
+    postings = K.search_postings(K.search_terms(catalog(spark, data_dir).titles))
+    return K.search_log_answers(tables.search_log(spark, data_dir), postings)

@@ -31,6 +31,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, checkpoint_dir: s
     """A local session for development and tests, with the UI switched off."""
     builder = (SparkSession.builder.master(f"local[{cores}]").appName(app_name)
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.driver.memory", "8g"))
     for key, value in RECOMMENDED_CONF.items():
@@ -41,6 +42,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, checkpoint_dir: s
     spark.sparkContext.setLogLevel("ERROR")
     if checkpoint_dir and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
+    ship_package(spark)
     return spark
 
 
@@ -77,3 +79,39 @@ def new_run_id() -> str:
     """A sortable id for one run of a job: UTC time then a random suffix."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``reelhouse`` importable by Python workers that run its pandas UDFs.
+
+    On a cluster the package is normally installed on every node or passed
+    with ``--py-files``.  When it is not importable there, this zips the
+    package once into the shared folder and adds it with ``addPyFile``, which
+    distributes it to every executor.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target_dir = shared_dir(spark)
+    if "://" in target_dir and not target_dir.startswith("file:"):
+        _SHIPPED.add(key)  # remote storage: the package is expected to be installed on the nodes
+        return
+    target_dir = target_dir.removeprefix("file:")
+    os.makedirs(f"{target_dir}/_pyfiles", exist_ok=True)
+    archive = f"{target_dir}/_pyfiles/reelhouse-{new_run_id()}.zip"
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
