@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.plans import analytics as A
+from reelhouse.plans import pipelines as P
 from reelhouse.plans import quality as Q
 from reelhouse.plans import search as K
 from reelhouse.plans import star as S
@@ -19,6 +20,7 @@ from reelhouse.plans import updates as U
 from reelhouse.plans.normalize import CatalogFrames
 from reelhouse.session import ensure_checkpoint_dir, ship_package
 from reelhouse.sources import csv_files, tables
+from reelhouse.sources.store import Store
 
 
 def catalog(spark: SparkSession, data_dir: str, strict: bool = True) -> CatalogFrames:
@@ -371,3 +373,71 @@ def search_log_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     ship_package(spark)
     postings = K.search_postings(K.search_terms(catalog(spark, data_dir).titles))
     return K.search_log_answers(tables.search_log(spark, data_dir), postings)
+
+
+# --- jobs that write tables ----------------------------------------------------
+
+def _store(spark: SparkSession) -> Store:
+    ensure_checkpoint_dir(spark)
+    return Store(spark)
+
+
+def raw_catalog_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.raw_catalog_snapshot(_store(spark), tables.raw_titles(spark, data_dir))
+
+
+def table_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the raw snapshot and the normalized tables, comment them, list the comments."""
+    store = _store(spark)
+    P.raw_catalog_snapshot(store, tables.raw_titles(spark, data_dir))
+    P.catalog_normalize(store, tables.raw_titles(spark, data_dir))
+    P.publish_comments(store, "catalog", {t: t for t in P.NORMALIZED_TABLES})
+    return P.table_comments(store, "raw").unionByName(P.table_comments(store, "catalog"))
+
+
+def catalog_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    ship_package(spark)
+    return P.ingest_catalog_files(_store(spark), tables.catalog_files(spark, data_dir))
+
+
+def catalog_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.catalog_normalize(_store(spark), tables.raw_titles(spark, data_dir))
+
+
+def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.star_schema_build(_store(spark), tables.raw_titles(spark, data_dir))
+
+
+def search_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    ship_package(spark)
+    return P.search_index_build(_store(spark), catalog(spark, data_dir).titles)
+
+
+def mv_genre_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the genre-year counts as a named table and read them back by name."""
+    c = catalog(spark, data_dir)
+    return P.refresh_genre_year(_store(spark), c.titles, c.genre_map)
+
+
+def genre_year_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recompute the stored genre-year counts in full; returns the stored rows after the refresh."""
+    c = catalog(spark, data_dir)
+    return P.refresh_genre_year(_store(spark), c.titles, c.genre_map)
+
+
+def join_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = star(spark, data_dir)
+    c = s.catalog
+    normalized = {"titles": c.titles, "title_actor_map": c.actor_map, "title_genre_map": c.genre_map,
+                  "title_country_map": c.country_map}
+    return P.join_layout(_store(spark), normalized, s.tables())
+
+
+def filter_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.filter_layout(_store(spark), catalog(spark, data_dir).titles)
+
+
+def catalog_warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    ship_package(spark)
+    merged = U.merge_updates(tables.raw_titles(spark, data_dir), tables.title_updates(spark, data_dir))
+    return P.warehouse_rebuild(_store(spark), merged.drop("last_update_id"))

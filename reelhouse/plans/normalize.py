@@ -69,6 +69,12 @@ class CatalogFrames:
     raw: DataFrame
     strict: bool = True
 
+    def with_tables(self, **frames: DataFrame) -> "CatalogFrames":
+        """Use already materialized frames (for example read back from storage) for these attributes."""
+        for name, df in frames.items():
+            self.__dict__[name] = df  # where cached_property keeps its value
+        return self
+
     @cached_property
     def clean(self) -> DataFrame:
         return clean_titles(self.raw, self.strict)

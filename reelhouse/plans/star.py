@@ -62,6 +62,12 @@ class StarFrames:
 
     catalog: CatalogFrames
 
+    def with_tables(self, **frames: DataFrame) -> "StarFrames":
+        """Use already materialized frames (for example written dimensions) for these attributes."""
+        for name, df in frames.items():
+            self.__dict__[name] = df  # where cached_property keeps its value
+        return self
+
     @cached_property
     def dim_date(self) -> DataFrame:
         return dim_date(self.catalog.titles)
