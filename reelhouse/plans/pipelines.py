@@ -303,3 +303,31 @@ def warehouse_rebuild(store: Store, merged_raw: DataFrame, dataset: str = "wareh
               **star_counts, **collect_counts({**search, **aggregate})}
     run.publish(counts)
     return counts_frame(store.spark, counts)
+
+
+# Reference SQL (DuckDB) for what the writing jobs return.
+RAW_CATALOG_SNAPSHOT_SQL = """
+SELECT show_id, type, title, director, cast_members, country, date_added, release_year, rating,
+       duration, listed_in, description FROM title_rows"""
+CATALOG_NORMALIZE_SQL = Q.ROW_COUNTS_SQL
+MV_GENRE_YEAR_SQL = A.GENRE_TREND_SQL
+FILTER_LAYOUT_SQL = S.CATALOG_CTES + "SELECT * FROM titles"
+STAR_SCHEMA_BUILD_SQL = S.CATALOG_CTES + """
+SELECT 'dim_date' AS table_name, count(DISTINCT date_added_clean) AS row_count FROM titles
+UNION ALL SELECT 'dim_actor', count(DISTINCT actor_name) FROM title_actor_map
+UNION ALL SELECT 'dim_genre', count(DISTINCT genre_name) FROM title_genre_map
+UNION ALL SELECT 'dim_country', count(DISTINCT country_name) FROM title_country_map
+UNION ALL SELECT 'dim_type', count(*) FROM (SELECT DISTINCT type FROM titles)
+UNION ALL SELECT 'fact_titles', count(*) FROM titles
+UNION ALL SELECT 'bridge_title_actor', count(*) FROM title_actor_map
+UNION ALL SELECT 'bridge_title_genre', count(*) FROM title_genre_map
+UNION ALL SELECT 'bridge_title_country', count(*) FROM title_country_map"""
+JOIN_LAYOUT_SQL = S.CATALOG_CTES + """
+SELECT 'titles' AS table_name, count(*) AS row_count FROM titles
+UNION ALL SELECT 'title_actor_map', count(*) FROM title_actor_map
+UNION ALL SELECT 'title_genre_map', count(*) FROM title_genre_map
+UNION ALL SELECT 'title_country_map', count(*) FROM title_country_map
+UNION ALL SELECT 'fact_titles', count(*) FROM titles
+UNION ALL SELECT 'bridge_title_actor', count(*) FROM title_actor_map
+UNION ALL SELECT 'bridge_title_genre', count(*) FROM title_genre_map
+UNION ALL SELECT 'bridge_title_country', count(*) FROM title_country_map"""

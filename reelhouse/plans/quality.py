@@ -199,3 +199,26 @@ SELECT CAST(column_index AS INTEGER) AS ordinal, column_name,
 FROM (SELECT row_number() OVER () AS column_index, column_name, column_type
       FROM (DESCRIBE SELECT show_id, type, title, director, cast_members, country, date_added,
                             release_year, rating, duration, listed_in, description FROM title_rows))"""
+
+
+def _profile_sql(table: str, columns: list[tuple[str, str]]) -> str:
+    parts = []
+    for name, kind in columns:
+        render_lo = f"CAST(min({name}) AS VARCHAR)"
+        render_hi = f"CAST(max({name}) AS VARCHAR)"
+        parts.append(f"""SELECT '{table}' AS table_name, '{name}' AS column_name, count(*) AS row_count,
+       count(*) - count({name}) AS null_count, count(DISTINCT {name}) AS distinct_count,
+       {render_lo} AS min_value, {render_hi} AS max_value FROM {table}""")
+    return "\nUNION ALL\n".join(parts)
+
+
+_TITLE_PROFILE_COLUMNS = [("show_id", "s"), ("type", "s"), ("title", "s"), ("director", "s"),
+                          ("date_added_clean", "d"), ("year_added", "i"), ("month_added", "i"),
+                          ("release_year", "i"), ("rating", "s"), ("duration_minutes", "i"),
+                          ("seasons", "i"), ("description", "s")]
+COLUMN_PROFILE_SQL = CATALOG_CTES + "\nUNION ALL\n".join([
+    _profile_sql("titles", _TITLE_PROFILE_COLUMNS),
+    _profile_sql("title_actor_map", [("show_id", "s"), ("actor_name", "s")]),
+    _profile_sql("title_genre_map", [("show_id", "s"), ("genre_name", "s")]),
+    _profile_sql("title_country_map", [("show_id", "s"), ("country_name", "s")]),
+])
