@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.plans import analytics as A
+from reelhouse.plans import graph as G
 from reelhouse.plans import pipelines as P
 from reelhouse.plans import quality as Q
 from reelhouse.plans import search as K
 from reelhouse.plans import star as S
+from reelhouse.plans import suggest as GS
 from reelhouse.plans import updates as U
 from reelhouse.plans.normalize import CatalogFrames
 from reelhouse.session import ensure_checkpoint_dir, ship_package
@@ -441,3 +443,31 @@ def catalog_warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     ship_package(spark)
     merged = U.merge_updates(tables.raw_titles(spark, data_dir), tables.title_updates(spark, data_dir))
     return P.warehouse_rebuild(_store(spark), merged.drop("last_update_id"))
+
+
+# --- co-credit graph ---------------------------------------------------------
+
+def collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return G.collaboration_components(catalog(spark, data_dir).actor_map)
+
+
+def actor_distance(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return G.actor_distance(catalog(spark, data_dir).actor_map, source)
+
+
+# --- genre suggestions -------------------------------------------------------
+
+def genre_suggestion(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    ship_package(spark)
+    c = catalog(spark, data_dir)
+    return GS.genre_suggestion(c.titles, c.actor_map, c.genre_map, K.search_terms(c.titles), k)
+
+
+def genre_suggestion_accuracy(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    ship_package(spark)
+    c = catalog(spark, data_dir)
+    return GS.holdout_hit_rate(c.titles, c.actor_map, c.genre_map, K.search_terms(c.titles), k=k)
