@@ -7,15 +7,12 @@
 from __future__ import annotations
 
 import os
-import sys
 import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from reelhouse.schema import RAW_SCHEMA  # noqa: E402
-from reelhouse.session import WAREHOUSE_CONF, local_session  # noqa: E402
+from reelhouse.schema import RAW_SCHEMA
+from reelhouse.session import WAREHOUSE_CONF, local_session
 
 
 @pytest.fixture(scope="session")
