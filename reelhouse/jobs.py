@@ -168,8 +168,10 @@ def rarest_genres(spark: SparkSession, data_dir: str, k: int | None = 10) -> Dat
     return A.rarest_genres(catalog(spark, data_dir).genre_map, k)
 
 
-def actor_collaborations(spark: SparkSession, data_dir: str, k: int | None = 10) -> DataFrame:
-    return A.actor_collaborations(catalog(spark, data_dir).actor_map, k)
+def actor_collaborations(spark: SparkSession, data_dir: str, k: int | None = 10,
+                         candidates: int = 20000) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return A.actor_collaborations(catalog(spark, data_dir).actor_map, k, candidates)
 
 
 def country_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

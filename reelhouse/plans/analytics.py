@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.operators.pairs import co_occurrence
+from reelhouse.operators.pairs import co_occurrence, top_co_occurrence
 from reelhouse.operators.ranking import (asc_last, count_by, desc_first, first_rows, leader_per_group,
                                          period_change, rank_within, running_total, top_k)
 from reelhouse.plans.normalize import CATALOG_CTES
@@ -154,10 +154,17 @@ def rarest_genres(genre_map: DataFrame, k: int | None = 10) -> DataFrame:
     return top_k(count_by(genre_map, ["genre_name"]), "total_titles", k, ascending=True)
 
 
-def actor_collaborations(actor_map: DataFrame, k: int | None = 10) -> DataFrame:
-    """Actor pairs sharing the most credits; the whole cast counts however long."""
-    pairs = co_occurrence(actor_map, "show_id", "actor_name", "actor_1", "actor_2", "collaborations")
-    return top_k(pairs, "collaborations", k)
+def actor_collaborations(actor_map: DataFrame, k: int | None = 10, candidates: int = 20000) -> DataFrame:
+    """Actor pairs sharing the most credits; the whole cast counts however long.
+
+    With a cut ``k``, only pairs of actors that can still reach the top are
+    counted (exactly, see :func:`reelhouse.operators.pairs.top_co_occurrence`);
+    without one, every pair is counted.  Needs a checkpoint folder.
+    """
+    if k is None:
+        return co_occurrence(actor_map, "show_id", "actor_name", "actor_1", "actor_2", "collaborations")
+    return top_co_occurrence(actor_map, "show_id", "actor_name", "actor_1", "actor_2", "collaborations",
+                             k, candidates)
 
 
 def country_pairs(country_map: DataFrame) -> DataFrame:
