@@ -263,7 +263,11 @@ def filter_layout(store: Store, titles: DataFrame, dataset: str = "filtered") ->
     run = store.new_run(dataset)
     marked = titles.withColumn("_type_blank", F.col("type") == "")
     path = f"{run.folder}/titles"
-    (marked.repartition("type", "year_added").sortWithinPartitions(F.col("director").asc_nulls_last())
+    # Range partitioning on (type, year, director, show_id) keeps each task's
+    # rows director-sorted and splits a very large (type, year) over several
+    # tasks; hash partitioning on (type, year) would give it a single writer.
+    keys = [F.col(c).asc_nulls_last() for c in ("type", "year_added", "director", "show_id")]
+    (marked.repartitionByRange(*keys).sortWithinPartitions(*keys[:3])
      .write.mode("overwrite").partitionBy("type", "year_added").parquet(path))
     run.written["titles"] = path
     back = read_filter_layout(store.spark, path, titles)

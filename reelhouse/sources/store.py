@@ -70,9 +70,14 @@ class Run:
         elif spec.cluster_by:
             out = out.repartition(n, *spec.cluster_by)
         elif spec.partition_by:
-            out = out.repartition(*spec.partition_by)
+            # Range bounds on the partition columns followed by the sort columns
+            # split one very large partition value over several tasks instead
+            # of sending all of it to one writer.
+            keys = [*spec.partition_by, *spec.sort_by]
+            out = out.repartitionByRange(n, *[F.col(c).asc_nulls_last() for c in keys])
         if spec.sort_by:
-            out = out.sortWithinPartitions(*[F.col(c).asc_nulls_last() for c in spec.sort_by])
+            out = out.sortWithinPartitions(*[F.col(c).asc_nulls_last()
+                                             for c in [*spec.partition_by, *spec.sort_by]])
         writer = out.write.mode("overwrite").format("parquet")
         if spec.partition_by:
             writer = writer.partitionBy(*spec.partition_by)
