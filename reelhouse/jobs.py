@@ -374,8 +374,9 @@ def keyword_search(spark: SparkSession, data_dir: str, keywords=("action",)) ->
 
 
 def search_log_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
     ship_package(spark)
-    postings = K.search_postings(K.search_terms(catalog(spark, data_dir).titles))
+    postings = K.search_postings(K.search_terms(catalog(spark, data_dir).titles)).checkpoint(eager=True)
     return K.search_log_answers(tables.search_log(spark, data_dir), postings)
 
 

@@ -68,18 +68,22 @@ def top_co_occurrence(links: DataFrame, key: str, item: str, left: str, right: s
     :func:`reelhouse.operators.ranking.top_k`.
 
     The candidate list is bounded by the ``candidates`` argument plus ties
-    at the threshold, so it is broadcast to filter the links; only one
-    threshold value and one check value reach the driver.
+    at the threshold (checked before use), so it is broadcast to filter the
+    links; only one threshold value, one list size and one check value reach
+    the driver.  When there are few items the bound pass is the only extra
+    work: one aggregate over the links, nothing written.
     """
-    weighted = weighted_links(links, key, item).checkpoint(eager=True)
-    bounds = pair_bounds(weighted, key, item).checkpoint(eager=True)
-    ranked = bounds.orderBy(F.col("_bound").desc()).limit(candidates)
+    ranked = pair_bounds(weighted_links(links, key, item), key, item) \
+        .orderBy(F.col("_bound").desc()).limit(candidates)
     row = ranked.agg(F.count(F.lit(1)).alias("n"), F.min("_bound").alias("t")).first()
-    full = top_k(pair_counts(weighted, key, item, left, right, measure), measure, k)
     if row.n < candidates:
-        return full
+        return top_k(co_occurrence(links, key, item, left, right, measure), measure, k)
+    # The weighted links are used three more times from here: store them once.
+    weighted = weighted_links(links, key, item).checkpoint(eager=True)
+    full = top_k(pair_counts(weighted, key, item, left, right, measure), measure, k)
     threshold = row.t
-    chosen = bounds.where(F.col("_bound") >= threshold).select(item)
+    chosen = pair_bounds(weighted, key, item).where(F.col("_bound") >= threshold).select(item) \
+        .checkpoint(eager=True)
     if chosen.count() > 2 * candidates:
         return full  # ties at the threshold would make the candidate list too long to broadcast
     heavy = weighted.join(F.broadcast(chosen), item, "left_semi")

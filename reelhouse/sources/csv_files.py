@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.cleaning import INTEGER_PATTERN
+from reelhouse.operators.spread import spread
 from reelhouse.schema import RAW_COLUMNS, RAW_SCHEMA
 
 TOKENIZED_SCHEMA = "file_name string, record_number long, field_count int, fields array<string>"
@@ -63,7 +64,7 @@ def _tokenize_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
 
 def tokenize_files(files: DataFrame) -> DataFrame:
     """One row per CSV record of every file: file_name, record_number, field_count, fields."""
-    return files.select("file_name", "body").mapInPandas(_tokenize_batches, TOKENIZED_SCHEMA)
+    return spread(files.select("file_name", "body"), "file_name").mapInPandas(_tokenize_batches, TOKENIZED_SCHEMA)
 
 
 def with_record_check(tokens: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelhouse.plans import search as K
 from reelhouse.plans import updates as U
 from reelhouse.schema import CATALOG_FILE_SCHEMA, RAW_SCHEMA, RECORD_COLUMNS, SEARCH_LOG_SCHEMA, UPDATE_SCHEMA
+from reelhouse.session import ensure_checkpoint_dir
 from reelhouse.sources.csv_files import parse_catalog_files
 from reelhouse.streaming.common import read_batches, write_batch
 
@@ -173,6 +174,8 @@ ANSWER_SCHEMA = T.StructType([T.StructField("query_id", T.LongType()), T.StructF
 def start_search_answers(spark: SparkSession, landing: str, postings: DataFrame, output: str, checkpoint: str,
                          available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
     """Answer logged searches as they arrive against a postings table (stream-static)."""
+    ensure_checkpoint_dir(spark)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(K.search_log_answers(batch, postings), output, "answers", batch_id)
 
