@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,7 +62,7 @@ def start_catalog_file_ingest(spark: SparkSession, landing: str, output: str, ch
             earlier = read_batches(spark, output, "processed", PROCESSED_SCHEMA).where(
                 F.col("batch_id") != batch_id).select("file_name")
             files = files.join(earlier, "file_name", "left_anti")
-        except Exception:  # no processed files yet
+        except AnalysisException:  # no batch has recorded processed files yet
             pass
         files = files.checkpoint(eager=True)
         good, bad, counts = parse_catalog_files(files)
