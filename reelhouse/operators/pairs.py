@@ -92,3 +92,29 @@ def top_co_occurrence(links: DataFrame, key: str, item: str, left: str, right: s
     if check.n == k and check.kth is not None and check.kth >= threshold:
         return best
     return full
+
+
+def pairs_within(df: DataFrame, group: str, item: str, left: str, right: str,
+                 block_rows: int = 2000) -> DataFrame:
+    """Every unordered pair of distinct rows sharing ``group``: ``(left, right, group)`` with ``left < right``.
+
+    ``item`` identifies a row and must be unique within its group.  The
+    output is quadratic in a group's size by definition; what this avoids is
+    one task producing all of a very large group's pairs.  A group of ``n``
+    rows is cut into ``b = ceil(n / block_rows)`` buckets by a hash of the
+    item, and each bucket pair ``(i, j)`` with ``i <= j`` becomes its own join
+    key, so a task meets at most two buckets of one group.  Each row is
+    copied ``b`` times per side; groups of up to ``block_rows`` rows have
+    ``b = 1`` and join exactly as a plain self-join on ``group``.
+    """
+    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
+    bucketed = (df.select(group, item).join(sizes, group)
+                .withColumn("_b", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_rows))).cast("int"))
+                .withColumn("_bucket", F.pmod(F.xxhash64(item), F.col("_b")).cast("int")))
+    lower = bucketed.select(group, F.col(item).alias("_x"), F.col("_bucket").alias("_lo"),
+                            F.explode(F.sequence(F.col("_bucket"), F.col("_b") - 1)).alias("_hi"))
+    upper = bucketed.select(group, F.col(item).alias("_y"), F.col("_bucket").alias("_hi"),
+                            F.explode(F.sequence(F.lit(0), F.col("_bucket"))).alias("_lo"))
+    joined = lower.join(upper, [group, "_lo", "_hi"])
+    keep = F.when(F.col("_lo") == F.col("_hi"), F.col("_x") < F.col("_y")).otherwise(F.col("_x") != F.col("_y"))
+    return joined.where(keep).select(F.least("_x", "_y").alias(left), F.greatest("_x", "_y").alias(right), group)

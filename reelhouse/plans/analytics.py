@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.operators.pairs import co_occurrence, top_co_occurrence
+from reelhouse.operators.pairs import co_occurrence, pairs_within, top_co_occurrence
 from reelhouse.operators.ranking import (asc_last, count_by, desc_first, first_rows, leader_per_group,
                                          period_change, rank_within, running_total, top_k)
 from reelhouse.plans.normalize import CATALOG_CTES
@@ -228,18 +228,18 @@ def normalized_title(c: str = "title"):
     return F.lower(F.regexp_replace(F.col(c), r"^[ \t]+|[ \t]+$", ""))
 
 
-def title_match_candidates(titles: DataFrame) -> DataFrame:
+def title_match_candidates(titles: DataFrame, block_rows: int = 2000) -> DataFrame:
     """Pairs of records whose titles are equal apart from case and outer padding.
 
-    An equi-join on the normalized title: only records sharing a title meet,
-    and a very common title is split across tasks by skew-join handling.
+    An equi-join on the normalized title: only records sharing a title meet.
+    A very common title is cut into hash buckets and paired bucket by bucket
+    (see :func:`reelhouse.operators.pairs.pairs_within`), so no task has to
+    produce all of its pairs.
     """
     keyed = (titles.where(F.col("title").isNotNull())
              .select("show_id", normalized_title().alias("normalized_title")))
-    a = keyed.select(F.col("show_id").alias("show_id_1"), "normalized_title")
-    b = keyed.select(F.col("show_id").alias("show_id_2"), "normalized_title")
-    return (a.join(b, "normalized_title").where(F.col("show_id_1") < F.col("show_id_2"))
-            .select("show_id_1", "show_id_2", "normalized_title"))
+    return pairs_within(keyed, "normalized_title", "show_id", "show_id_1", "show_id_2", block_rows) \
+        .select("show_id_1", "show_id_2", "normalized_title")
 
 
 # ---------------------------------------------------------------------------

@@ -114,3 +114,17 @@ def test_top_k_breaks_ties_by_remaining_columns(spark):
     assert [tuple(r) for r in top_k(df, "n", 3).collect()] == [("c", 5), ("a", 2), ("b", 2)]
     assert [tuple(r) for r in top_k(df, "n", 2, ascending=True).collect()] == [("a", 2), ("b", 2)]
     assert top_k(df, "n", None).count() == 4
+
+
+@pytest.mark.parametrize("block_rows", [1, 3, 7, 1000])
+def test_pairs_within_splits_large_groups_exactly(spark, block_rows):
+    # Made-up groups: one holding most rows, a few small ones and a single.
+    rows = [("hot", f"r{i:03d}") for i in range(40)] + [("b", "x1"), ("b", "x2"), ("c", "y1"),
+                                                        ("d", "z1"), ("d", "z2"), ("d", "z3")]
+    df = spark.createDataFrame(rows, "g string, item string")
+    got = sorted(tuple(r) for r in P.pairs_within(df, "g", "item", "i1", "i2", block_rows).collect())
+    by_group = defaultdict(list)
+    for g, item in rows:
+        by_group[g].append(item)
+    expected = sorted((a, b, g) for g, items in by_group.items() for a, b in combinations(sorted(items), 2))
+    assert got == expected
