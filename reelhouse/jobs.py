@@ -178,6 +178,14 @@ def country_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.country_pairs(catalog(spark, data_dir).country_map)
 
 
+def genre_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.genre_pairs(catalog(spark, data_dir).genre_map)
+
+
+def release_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.release_lag(catalog(spark, data_dir).titles)
+
+
 def country_genre_year(spark: SparkSession, data_dir: str) -> DataFrame:
     c = catalog(spark, data_dir)
     return A.country_genre_year(c.titles, c.genre_map, c.country_map)

@@ -9,7 +9,7 @@ remaining output columns (ascending, binary order, NULL last).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.operators.pairs import co_occurrence, pairs_within, top_co_occurrence
@@ -172,6 +172,40 @@ def country_pairs(country_map: DataFrame) -> DataFrame:
     return co_occurrence(country_map, "show_id", "country_name", "country_1", "country_2", "coproductions")
 
 
+def genre_pairs(genre_map: DataFrame) -> DataFrame:
+    """Genres listed together: every pair of a title's genre rows, counted over titles.
+
+    Same rules as :func:`country_pairs`: ``genre_1 < genre_2`` in binary
+    order, a genre listed m times and another n times on one title add m * n.
+    """
+    return co_occurrence(genre_map, "show_id", "genre_name", "genre_1", "genre_2", "shared_titles")
+
+
+def release_lag(titles: DataFrame) -> DataFrame:
+    """Years from release to being added, per content type and year added.
+
+    For titles with both years: how many there are, the median and 90th
+    percentile lag (nearest rank: the smallest lag that at least ``q * n``
+    titles do not exceed) and the longest lag.  Lags are whole years, so each
+    group is first reduced to a histogram of (lag, count) by an ordinary
+    aggregate; the cumulative counts then come from a window over at most
+    one row per distinct lag, however many titles the group holds.
+    """
+    dated = titles.where(F.col("year_added").isNotNull() & F.col("release_year").isNotNull())
+    hist = dated.groupBy("type", "year_added", (F.col("year_added") - F.col("release_year")).alias("lag")) \
+        .agg(F.count(F.lit(1)).alias("_c"))
+    group = Window.partitionBy("type", "year_added")
+    upto = group.orderBy("lag").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    h = hist.withColumn("_cum", F.sum("_c").over(upto)).withColumn("_n", F.sum("_c").over(group))
+
+    def nearest_rank(q: float):
+        return F.min(F.when(F.col("_cum") >= F.ceil(F.col("_n") * F.lit(q)), F.col("lag")))
+
+    return h.groupBy("type", "year_added").agg(
+        F.max("_n").cast("long").alias("titles"), nearest_rank(0.5).cast("int").alias("median_lag"),
+        nearest_rank(0.9).cast("int").alias("p90_lag"), F.max("lag").cast("int").alias("max_lag"))
+
+
 def country_genre_year(titles: DataFrame, genre_map: DataFrame, country_map: DataFrame) -> DataFrame:
     """Market mix: joined rows per (country, genre, year added).
 
@@ -327,6 +361,18 @@ ACTOR_COLLABORATIONS_SQL = _top(
     "collaborations", "actor_1, actor_2")
 COUNTRY_PAIRS_SQL = CATALOG_CTES + "SELECT * FROM " + _PAIRS.format(
     c="country_name", l="country_1", r="country_2", m="coproductions", t="title_country_map")
+GENRE_PAIRS_SQL = CATALOG_CTES + "SELECT * FROM " + _PAIRS.format(
+    c="genre_name", l="genre_1", r="genre_2", m="shared_titles", t="title_genre_map")
+RELEASE_LAG_SQL = CATALOG_CTES + """
+SELECT type, year_added, CAST(max(n) AS BIGINT) AS titles,
+       CAST(min(lag) FILTER (WHERE rn = ceil(0.5 * n)) AS INTEGER) AS median_lag,
+       CAST(min(lag) FILTER (WHERE rn = ceil(0.9 * n)) AS INTEGER) AS p90_lag,
+       CAST(max(lag) AS INTEGER) AS max_lag
+FROM (SELECT type, year_added, year_added - release_year AS lag,
+             row_number() OVER (PARTITION BY type, year_added ORDER BY year_added - release_year) AS rn,
+             count(*) OVER (PARTITION BY type, year_added) AS n
+      FROM titles WHERE year_added IS NOT NULL AND release_year IS NOT NULL)
+GROUP BY type, year_added"""
 COUNTRY_GENRE_YEAR_SQL = CATALOG_CTES + """
 SELECT c.country_name, g.genre_name, t.year_added, count(*) AS total_titles
 FROM titles t JOIN title_genre_map g USING (show_id) JOIN title_country_map c USING (show_id)

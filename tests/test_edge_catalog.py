@@ -139,3 +139,14 @@ def test_search_with_stemming(spark, cat):
     vec = {r.show_id: r.search_vector for r in vectors.collect()}
     assert vec["e5"] is None
     assert [(v.term, v.positions) for v in vec["e6"]] == [("epsilon", [1])]
+
+
+def test_release_lag_uses_nearest_rank(spark):
+    from tests.conftest import raw_frame
+    # Made-up films added in 2020 with lags 0, 0, 1, 2, 5, 9, 9 and one undated film.
+    films = [(f"l{i}", "Movie", f"T{i}", None, None, None, "June 1, 2020", 2020 - lag, None, "90 min", None, None)
+            for i, lag in enumerate([0, 0, 1, 2, 5, 9, 9])]
+    films.append(("l9", "Movie", "T9", None, None, None, None, 2001, None, "90 min", None, None))
+    cat = CatalogFrames(raw_frame(spark, films))
+    # n = 7: the median is the 4th smallest lag, the 90th percentile the 7th.
+    assert rows(A.release_lag(cat.titles)) == [("Movie", 2020, 7, 2, 9, 9)]

@@ -51,6 +51,8 @@ CASES = [
     (jobs.actor_activity_span, A.ACTOR_ACTIVITY_SPAN_SQL),
     (jobs.genre_mix_by_type, A.GENRE_MIX_BY_TYPE_SQL),
     (jobs.country_pairs, A.COUNTRY_PAIRS_SQL),
+    (jobs.genre_pairs, A.GENRE_PAIRS_SQL),
+    (jobs.release_lag, A.RELEASE_LAG_SQL),
     (jobs.title_match_candidates, A.TITLE_MATCH_CANDIDATES_SQL),
     (jobs.clean_titles, N.CLEAN_TITLES_SQL),
     (jobs.titles, N.TITLES_SQL),
