@@ -186,6 +186,11 @@ def release_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.release_lag(catalog(spark, data_dir).titles)
 
 
+def director_genre_focus(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = catalog(spark, data_dir)
+    return A.director_genre_focus(c.titles, c.genre_map)
+
+
 def country_genre_year(spark: SparkSession, data_dir: str) -> DataFrame:
     c = catalog(spark, data_dir)
     return A.country_genre_year(c.titles, c.genre_map, c.country_map)

@@ -206,6 +206,30 @@ def release_lag(titles: DataFrame) -> DataFrame:
         nearest_rank(0.9).cast("int").alias("p90_lag"), F.max("lag").cast("int").alias("max_lag"))
 
 
+def director_genre_focus(titles: DataFrame, genre_map: DataFrame,
+                         placeholders: tuple[str, ...] = ("Unknown", "")) -> DataFrame:
+    """How specialised each director string is: the share of its titles in its most frequent genre.
+
+    Per director string (co-director lists stay one value; the placeholders
+    are skipped): total titles, the genre listed on most of its titles (each
+    title counted once per genre, empty genre elements ignored, ties to the
+    smaller name), that genre's title count and its share of the total.
+    Directors without any genre get NULL, 0 and 0.0.  Both counts are plain
+    aggregates and the leader is a ``max`` over (count, reversed name) done
+    with ``min`` of a struct, so a director with a third of all titles is
+    combined on the map side like any other.
+    """
+    directed = titles.where(~F.col("director").isin(*placeholders)).select("show_id", "director")
+    totals = count_by(directed, ["director"], "total_titles")
+    genres = genre_map.where(F.col("genre_name") != "").select("show_id", "genre_name").distinct()
+    per_genre = count_by(directed.join(genres, "show_id"), ["director", "genre_name"], "_titles")
+    leader = leader_per_group(per_genre, "director", "_titles", "genre_name").drop("rank")
+    return (totals.join(leader, "director", "left")
+            .select("director", "total_titles", F.col("genre_name").alias("top_genre"),
+                    F.coalesce("_titles", F.lit(0)).cast("long").alias("top_genre_titles"),
+                    (F.coalesce("_titles", F.lit(0)) / F.col("total_titles")).alias("focus")))
+
+
 def country_genre_year(titles: DataFrame, genre_map: DataFrame, country_map: DataFrame) -> DataFrame:
     """Market mix: joined rows per (country, genre, year added).
 
@@ -373,6 +397,17 @@ FROM (SELECT type, year_added, year_added - release_year AS lag,
              count(*) OVER (PARTITION BY type, year_added) AS n
       FROM titles WHERE year_added IS NOT NULL AND release_year IS NOT NULL)
 GROUP BY type, year_added"""
+DIRECTOR_GENRE_FOCUS_SQL = CATALOG_CTES + """
+, directed AS (SELECT show_id, director FROM titles WHERE director NOT IN ('Unknown', '')),
+totals AS (SELECT director, count(*) AS total_titles FROM directed GROUP BY director),
+per_genre AS (
+  SELECT d.director, g.genre_name, count(DISTINCT d.show_id) AS n,
+         row_number() OVER (PARTITION BY d.director ORDER BY count(DISTINCT d.show_id) DESC, g.genre_name) AS r
+  FROM directed d JOIN title_genre_map g USING (show_id) WHERE g.genre_name <> ''
+  GROUP BY d.director, g.genre_name)
+SELECT t.director, t.total_titles, p.genre_name AS top_genre, CAST(coalesce(p.n, 0) AS BIGINT) AS top_genre_titles,
+       coalesce(p.n, 0) / t.total_titles AS focus
+FROM totals t LEFT JOIN (SELECT * FROM per_genre WHERE r = 1) p USING (director)"""
 COUNTRY_GENRE_YEAR_SQL = CATALOG_CTES + """
 SELECT c.country_name, g.genre_name, t.year_added, count(*) AS total_titles
 FROM titles t JOIN title_genre_map g USING (show_id) JOIN title_country_map c USING (show_id)
