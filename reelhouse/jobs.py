@@ -353,6 +353,10 @@ def daily_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.daily_change_counts(tables.title_updates(spark, data_dir))
 
 
+def title_churn_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return U.title_churn_by_month(tables.raw_titles(spark, data_dir), tables.title_updates(spark, data_dir))
+
+
 def update_history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.update_history_summary(tables.title_updates(spark, data_dir))
 

@@ -113,6 +113,26 @@ def update_history_summary(updates: DataFrame, late_after_seconds: int = LATE_AF
         F.count(F.when(late, 1)).alias("late_messages"))
 
 
+def title_churn_by_month(base: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per UTC month of ``sent_at``: distinct titles upserted, deleted and newly created.
+
+    A new title is an upserted ``show_id`` absent from the base catalog.
+    Messages are first reduced to distinct (month, title, kind) rows, an
+    aggregate keyed on the title that spreads evenly; the per-month counts
+    are then partial counts combined on the map side, so a month holding a
+    third of the feed is no slower than any other.
+    """
+    month = F.trunc(utc_day("sent_at"), "month")
+    touched = updates.select(month.alias("month"), "show_id", "change").distinct()
+    known = base.select("show_id").withColumn("_known", F.lit(True))
+    flagged = touched.join(known, "show_id", "left")
+    upsert = F.col("change") == "upsert"
+    return flagged.groupBy("month").agg(
+        F.count(F.when(upsert, 1)).alias("upserted_titles"),
+        F.count(F.when(F.col("change") == "delete", 1)).alias("deleted_titles"),
+        F.count(F.when(upsert & F.col("_known").isNull(), 1)).alias("new_titles"))
+
+
 # Reference SQL (DuckDB), over views title_rows and title_updates.
 _VALID_UPDATES = """
 msgs AS (SELECT DISTINCT * FROM title_updates),
@@ -154,3 +174,13 @@ SELECT show_id, count(*) FILTER (WHERE change = 'upsert') AS upserts,
        min(sent_at) AS first_sent, max(sent_at) AS last_sent,
        count(*) FILTER (WHERE received_at > sent_at + INTERVAL 24 HOUR) AS late_messages
 FROM msgs GROUP BY show_id"""
+TITLE_CHURN_BY_MONTH_SQL = """
+WITH touched AS (
+  SELECT DISTINCT CAST(date_trunc('month', timezone('UTC', sent_at)) AS DATE) AS month, show_id, change
+  FROM title_updates)
+SELECT month,
+       count(DISTINCT show_id) FILTER (WHERE change = 'upsert') AS upserted_titles,
+       count(DISTINCT show_id) FILTER (WHERE change = 'delete') AS deleted_titles,
+       count(DISTINCT show_id) FILTER (WHERE change = 'upsert'
+                                       AND show_id NOT IN (SELECT show_id FROM title_rows)) AS new_titles
+FROM touched GROUP BY month"""

@@ -89,6 +89,7 @@ CASES = [
     (jobs.catalog_as_of, U.CATALOG_AS_OF_SQL),
     (jobs.daily_change_counts, U.DAILY_CHANGE_COUNTS_SQL),
     (jobs.update_history_summary, U.UPDATE_HISTORY_SUMMARY_SQL),
+    (jobs.title_churn_by_month, U.TITLE_CHURN_BY_MONTH_SQL),
     (jobs.duplicate_file_deliveries, C.DUPLICATE_FILE_DELIVERIES_SQL),
     (jobs.mv_genre_year, P.MV_GENRE_YEAR_SQL),
     (jobs.raw_catalog_snapshot, P.RAW_CATALOG_SNAPSHOT_SQL),
