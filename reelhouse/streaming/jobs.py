@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelhouse.plans import search as K
 from reelhouse.plans import updates as U
-from reelhouse.schema import CATALOG_FILE_SCHEMA, RAW_SCHEMA, RECORD_COLUMNS, SEARCH_LOG_SCHEMA, UPDATE_SCHEMA
+from reelhouse.schema import CATALOG_FILE_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, SEARCH_LOG_SCHEMA, UPDATE_SCHEMA
 from reelhouse.session import ensure_checkpoint_dir
 from reelhouse.sources.csv_files import parse_catalog_files
 from reelhouse.streaming.common import read_batches, write_batch
@@ -86,42 +86,96 @@ def ingest_quarantine(spark: SparkSession, output: str) -> DataFrame:
 
 # --- change feed -------------------------------------------------------------
 
-WINNER_SCHEMA = T.StructType(
-    [T.StructField("show_id", T.StringType()), T.StructField("update_id", T.LongType()),
-     T.StructField("change", T.StringType()), T.StructField("sent_at", T.TimestampType())]
-    + [f for f in RAW_SCHEMA.fields if f.name != "show_id"] + [T.StructField("batch_id", T.LongType())])
 UPDATE_QUARANTINE_SCHEMA = T.StructType([T.StructField("update_id", T.LongType()),
                                          T.StructField("show_id", T.StringType()),
                                          T.StructField("bad_date", T.BooleanType()),
                                          T.StructField("bad_duration", T.BooleanType()),
                                          T.StructField("batch_id", T.LongType())])
 
+#: Columns of the stored catalog besides the record: the applied message
+#: (NULL for records of the base catalog that no message has touched yet)
+#: and the hash bucket of ``show_id`` the row is stored under.
+STATE_COLUMNS = ("last_update_id", "_sent_at", "_change")
 
-def start_catalog_updates(spark: SparkSession, landing: str, output: str, checkpoint: str,
-                          available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
-    """Apply change-feed messages as they arrive.
 
-    Per micro-batch the valid messages are reduced to one winner per title
-    (greatest sent_at, then update_id) and appended to the winners log;
-    invalid upserts go to the quarantine.  A late message competes by its
-    sent_at when the log is read, so it replaces a newer-arrived one only if
-    it was sent later.  Repeated deliveries cannot change a maximum.
+def _bucket(buckets: int):
+    return F.pmod(F.xxhash64("show_id"), F.lit(buckets)).cast("int").alias("_bucket")
+
+
+def _catalog_path(output: str) -> str:
+    return f"{output.rstrip('/')}/catalog"
+
+
+def _initialize_catalog(spark: SparkSession, base: DataFrame, output: str, buckets: int) -> None:
+    """Store the base catalog, bucketed by show_id, unless an earlier start already did."""
+    path = _catalog_path(output)
+    try:
+        spark.read.parquet(path).limit(1).collect()
+        return
+    except AnalysisException:  # nothing stored yet
+        pass
+    (base.select(*RAW_COLUMNS, F.lit(None).cast("long").alias("last_update_id"),
+                 F.lit(None).cast("timestamp").alias("_sent_at"), F.lit(None).cast("string").alias("_change"),
+                 _bucket(buckets))
+     .repartition("_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(path))
+
+
+def upsert_winners(spark: SparkSession, winners: DataFrame, output: str, buckets: int) -> None:
+    """Merge one batch's winning messages into the stored catalog, rewriting only touched buckets.
+
+    A stored row and a message compete by (sent_at, update_id); rows of the
+    base catalog have no message and lose to any.  Deletes are kept as
+    tombstones so that an older upsert arriving later cannot bring the
+    title back.  Merging the same messages twice gives the same rows, so a
+    batch re-run after a failure changes nothing.
+    """
+    incoming = (winners.select(*RAW_COLUMNS, F.col("update_id").alias("last_update_id"),
+                               F.col("sent_at").alias("_sent_at"), F.col("change").alias("_change"),
+                               _bucket(buckets))
+                .checkpoint(eager=True))
+    touched = [r._bucket for r in incoming.select("_bucket").distinct().collect()]  # at most `buckets` values
+    if not touched:
+        return
+    path = _catalog_path(output)
+    stored = spark.read.parquet(path).where(F.col("_bucket").isin(touched)).select(*incoming.columns)
+    best = F.max(F.struct(F.col("_sent_at"), F.col("last_update_id"),
+                          *[F.col(c) for c in RAW_COLUMNS if c != "show_id"], F.col("_change"), F.col("_bucket")))
+    merged = (stored.unionByName(incoming).groupBy("show_id").agg(best.alias("_m"))
+              .select("show_id", *[F.col(f"_m.{c}").alias(c) for c in incoming.columns if c != "show_id"])
+              .select(*incoming.columns)
+              .checkpoint(eager=True))  # read fully before its buckets are replaced
+    (merged.repartition("_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("_bucket").parquet(path))
+
+
+def start_catalog_updates(spark: SparkSession, landing: str, base: DataFrame, output: str, checkpoint: str,
+                          available_now: bool = True, max_files: int | None = None,
+                          buckets: int = 256) -> StreamingQuery:
+    """Apply change-feed messages to a stored catalog as they arrive.
+
+    The base catalog is stored once under ``output``, hash-bucketed by
+    show_id.  Per micro-batch the valid messages are reduced to one winner
+    per title (greatest sent_at, then update_id; repeated deliveries cannot
+    change a maximum) and upserted into the stored catalog, rewriting only
+    the buckets the batch touches; invalid upserts go to the quarantine.  A
+    late message competes by its sent_at, so it replaces a newer-arrived one
+    only if it was sent later.
     """
+    ensure_checkpoint_dir(spark)
+    _initialize_catalog(spark, base, output, buckets)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(U.winning_messages(batch), output, "winners", batch_id)
+        upsert_winners(spark, U.winning_messages(batch), output, buckets)
         write_batch(U.update_quarantine(batch), output, "quarantine", batch_id)
 
     return _start(_source(spark, landing, UPDATE_SCHEMA, max_files), handle, checkpoint, available_now)
 
 
-def current_catalog(spark: SparkSession, base: DataFrame, output: str) -> DataFrame:
-    """The base catalog with every logged winner applied (same result as the batch merge)."""
-    log = read_batches(spark, output, "winners", WINNER_SCHEMA)
-    best = log.groupBy("show_id").agg(F.max(F.struct(
-        "sent_at", "update_id", "change", *RECORD_COLUMNS)).alias("_w"))
-    winners = best.select("show_id", F.col("_w.update_id").alias("update_id"), F.col("_w.change").alias("change"),
-                          *[F.col(f"_w.{c}").alias(c) for c in RECORD_COLUMNS])
-    return U.apply_winners(base, winners)
+def current_catalog(spark: SparkSession, output: str) -> DataFrame:
+    """The stored catalog without deleted titles (same result as the batch merge)."""
+    stored = spark.read.parquet(_catalog_path(output))
+    return (stored.where(F.col("_change").isNull() | (F.col("_change") == "upsert"))
+            .select(*RAW_COLUMNS, "last_update_id"))
 
 
 def update_quarantine_log(spark: SparkSession, output: str) -> DataFrame:
