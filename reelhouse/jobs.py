@@ -22,7 +22,7 @@ from reelhouse.plans import updates as U
 from reelhouse.plans.normalize import CatalogFrames
 from reelhouse.session import ensure_checkpoint_dir, ship_package
 from reelhouse.sources import csv_files, tables
-from reelhouse.sources.store import Store
+from reelhouse.sources.store import Store, TableSpec
 
 
 def catalog(spark: SparkSession, data_dir: str, strict: bool = True) -> CatalogFrames:
@@ -31,37 +31,44 @@ def catalog(spark: SparkSession, data_dir: str, strict: bool = True) -> CatalogF
 
 
 # --- normalized tables -------------------------------------------------------
+# Each writes and publishes its table (its own dataset, see
+# :func:`reelhouse.plans.pipelines.publish_table`) and returns the stored copy.
+
+_BY_SHOW = TableSpec(cluster_by=["show_id"], sort_by=["show_id"])
+
 
 def clean_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog(spark, data_dir).clean
+    """Cleaned catalog records; an unparseable date or duration fails the write."""
+    return P.publish_table(_store(spark), catalog(spark, data_dir).clean, "clean_titles")
 
 
 def titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog(spark, data_dir).titles
+    """Normalized titles; fails if a show_id is NULL or repeated."""
+    return P.publish_table(_store(spark), catalog(spark, data_dir).titles, "titles", _BY_SHOW, key="show_id")
 
 
 def title_actor_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog(spark, data_dir).actor_map
+    return P.publish_table(_store(spark), catalog(spark, data_dir).actor_map, "title_actor_map", _BY_SHOW)
 
 
 def title_genre_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog(spark, data_dir).genre_map
+    return P.publish_table(_store(spark), catalog(spark, data_dir).genre_map, "title_genre_map", _BY_SHOW)
 
 
 def title_country_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog(spark, data_dir).country_map
+    return P.publish_table(_store(spark), catalog(spark, data_dir).country_map, "title_country_map", _BY_SHOW)
 
 
 def actors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog(spark, data_dir).actors
+    return P.publish_table(_store(spark), catalog(spark, data_dir).actors, "actors", key="actor_name")
 
 
 def genres(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog(spark, data_dir).genres
+    return P.publish_table(_store(spark), catalog(spark, data_dir).genres, "genres", key="genre_name")
 
 
 def countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog(spark, data_dir).countries
+    return P.publish_table(_store(spark), catalog(spark, data_dir).countries, "countries", key="country_name")
 
 
 # --- analytical questions ----------------------------------------------------
@@ -338,7 +345,11 @@ def star_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- change feed -------------------------------------------------------------
 
 def catalog_update_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    return U.merge_updates(tables.raw_titles(spark, data_dir), tables.title_updates(spark, data_dir))
+    """The merged catalog, published with the quarantine of invalid upserts; returns the stored catalog."""
+    updates = tables.title_updates(spark, data_dir)
+    merged = U.merge_updates(tables.raw_titles(spark, data_dir), updates)
+    return P.publish_table(_store(spark), merged, "merged_catalog", _BY_SHOW, key="show_id",
+                           extra={"update_quarantine": U.update_quarantine(updates)})
 
 
 def catalog_as_of(spark: SparkSession, data_dir: str, cutoff=U.DEFAULT_CUTOFF) -> DataFrame:
@@ -375,13 +386,17 @@ def parsed_catalog_files(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- keyword search ----------------------------------------------------------
 
 def search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search vectors, stored clustered by show_id like the titles they belong to."""
     ship_package(spark)
-    return K.search_terms(catalog(spark, data_dir).titles)
+    return P.publish_table(_store(spark), K.search_terms(catalog(spark, data_dir).titles), "search_terms",
+                           _BY_SHOW)
 
 
 def search_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings, stored range-clustered by term."""
     ship_package(spark)
-    return K.search_postings(K.search_terms(catalog(spark, data_dir).titles))
+    return P.publish_table(_store(spark), K.search_postings(K.search_terms(catalog(spark, data_dir).titles)),
+                           "search_postings", TableSpec(range_by=["term", "show_id"], sort_by=["term", "show_id"]))
 
 
 def keyword_search(spark: SparkSession, data_dir: str, keywords=("action",)) -> DataFrame:

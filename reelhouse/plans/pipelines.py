@@ -40,6 +40,27 @@ def collect_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
     return {r.table_name: r.row_count for r in Q.row_counts(tables).collect()}
 
 
+# --- single published tables --------------------------------------------------
+
+def publish_table(store: Store, df: DataFrame, table: str, spec: TableSpec | None = None,
+                  key: str | None = None, extra: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """Write ``df`` (and any ``extra`` tables) as one run of the dataset ``table`` and publish it.
+
+    With ``key`` the written table's key must be present and unique, or the
+    run is left unpublished and :class:`~reelhouse.plans.quality.AuditError`
+    is raised.  Returns the stored table.  A rerun writes a new run from the
+    same input and publishes the same rows.
+    """
+    run = store.new_run(table)
+    written = {table: run.write(df, table, spec)}
+    for name, frame in (extra or {}).items():
+        written[name] = run.write(frame, name)
+    if key:
+        Q.require_clean_keys(Q.key_audit({table: (written[table], key)}))
+    run.publish(collect_counts(written))
+    return written[table]
+
+
 # --- raw snapshot and comments ----------------------------------------------
 
 def publish_comments(store: Store, dataset: str, tables: Mapping[str, str] | None = None) -> None:

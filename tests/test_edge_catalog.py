@@ -150,3 +150,16 @@ def test_release_lag_uses_nearest_rank(spark):
     cat = CatalogFrames(raw_frame(spark, films))
     # n = 7: the median is the 4th smallest lag, the 90th percentile the 7th.
     assert rows(A.release_lag(cat.titles)) == [("Movie", 2020, 7, 2, 9, 9)]
+
+
+def test_titles_job_refuses_repeated_keys(spark, scratch_dir):
+    from reelhouse import jobs
+    from reelhouse.plans.quality import AuditError
+    from tests.conftest import EDGE_ROWS, raw_frame
+
+    # Made-up input folder whose catalog repeats one show_id.
+    folder = f"{scratch_dir}/repeated"
+    raw_frame(spark, EDGE_ROWS + [EDGE_ROWS[0]]).write.parquet(f"{folder}/title_rows.parquet")
+    with pytest.raises(AuditError):
+        jobs.titles(spark, folder)
+    assert jobs.actors(spark, folder).count() == 6

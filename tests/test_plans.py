@@ -11,6 +11,7 @@ import pytest
 from reelhouse import jobs
 from reelhouse.plans import analytics as A
 from reelhouse.plans import pipelines as P
+from reelhouse.plans import search as K
 from reelhouse.sources.store import Store
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -45,7 +46,7 @@ def test_no_python_outside_search(spark, data_dir, name):
 
 
 def test_search_terms_use_one_vectorized_udf(spark, data_dir):
-    text = plan(jobs.search_terms(spark, data_dir))
+    text = plan(K.search_terms(jobs.catalog(spark, data_dir).titles))
     assert "ArrowEvalPython" in text and "BatchEvalPython" not in text
 
 
