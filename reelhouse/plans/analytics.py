@@ -162,7 +162,8 @@ def actor_collaborations(actor_map: DataFrame, k: int | None = 10, candidates: i
     without one, every pair is counted.  Needs a checkpoint folder.
     """
     if k is None:
-        return co_occurrence(actor_map, "show_id", "actor_name", "actor_1", "actor_2", "collaborations")
+        pairs = co_occurrence(actor_map, "show_id", "actor_name", "actor_1", "actor_2", "collaborations")
+        return top_k(pairs, "collaborations", None)
     return top_co_occurrence(actor_map, "show_id", "actor_name", "actor_1", "actor_2", "collaborations",
                              k, candidates)
 

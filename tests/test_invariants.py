@@ -99,3 +99,18 @@ def test_maps_have_one_row_per_list_element(spark, lists):
     assert cat.country_map.count() == sum(elements(r[5].strip(" ") if r[5] else r[5], True) for r in rows)
     assert cat.genre_map.count() == sum(elements(r[10], False) for r in rows)
     assert cat.actors.count() == cat.actor_map.select("actor_name").distinct().count()
+
+
+LIMITED = [("top_countries", 10), ("top_actors", 10), ("top_genres", 10), ("titles_with_actors", 20),
+           ("title_genre_country", 20), ("top_movie_actors", 10), ("titles_left_actors", 20),
+           ("top_movie_countries", 10), ("top_directors", 10), ("fastest_growing_genres", 10),
+           ("longest_shows", 10), ("top_known_directors", 10), ("rarest_genres", 10),
+           ("actor_collaborations", 10), ("distinct_durations", 20), ("preview", 10)]
+
+
+@pytest.mark.parametrize("name, k", LIMITED, ids=[n for n, _ in LIMITED])
+def test_limited_answer_is_the_head_of_the_full_answer(spark, data_dir, name, k):
+    job = getattr(jobs, name)
+    everything = [tuple(r) for r in job(spark, data_dir, k=None).collect()]
+    assert len(everything) >= k or len(everything) == job(spark, data_dir).count()
+    assert [tuple(r) for r in job(spark, data_dir).collect()] == everything[:k]
