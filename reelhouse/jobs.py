@@ -193,6 +193,10 @@ def release_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.release_lag(catalog(spark, data_dir).titles)
 
 
+def cast_size_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.cast_size_by_type(catalog(spark, data_dir).clean)
+
+
 def director_genre_focus(spark: SparkSession, data_dir: str) -> DataFrame:
     c = catalog(spark, data_dir)
     return A.director_genre_focus(c.titles, c.genre_map)

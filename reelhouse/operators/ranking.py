@@ -108,3 +108,26 @@ def period_change(df: DataFrame, group: str, order: str, measure: str,
     return (df.withColumn(prev_name, F.lag(measure).over(w))
             .where(F.col(prev_name).isNotNull())
             .withColumn(change_name, F.col(measure) - F.col(prev_name)))
+
+
+def nearest_rank_quantiles(df: DataFrame, groups: Sequence[str], value: str,
+                           quantiles: dict[str, float], count_name: str = "n") -> DataFrame:
+    """Exact nearest-rank quantiles of a whole-number ``value`` per group, plus the count and maximum.
+
+    The quantile ``q`` of ``n`` values is the smallest value that at least
+    ``ceil(q * n)`` of them do not exceed.  Each group is first reduced to a
+    histogram of (value, count) by an ordinary aggregate with map-side
+    combining; the cumulative counts then come from a window over at most one
+    row per distinct value, however many rows the group holds.  Suited to
+    values with few distinct levels (years, list lengths); NULL values are
+    skipped.  Returns ``groups``, ``count_name``, one column per quantile
+    name and ``max_<value>``.
+    """
+    hist = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_c"))
+    group = Window.partitionBy(*groups)
+    upto = group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    h = hist.withColumn("_cum", F.sum("_c").over(upto)).withColumn("_n", F.sum("_c").over(group))
+    picks = [F.min(F.when(F.col("_cum") >= F.ceil(F.col("_n") * F.lit(q)), F.col(value))).cast("int").alias(name)
+             for name, q in quantiles.items()]
+    return h.groupBy(*groups).agg(F.max("_n").cast("long").alias(count_name), *picks,
+                                  F.max(value).cast("int").alias(f"max_{value}"))

@@ -9,12 +9,14 @@ remaining output columns (ascending, binary order, NULL last).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.functions.cleaning import list_elements
 from reelhouse.operators.pairs import co_occurrence, pairs_within, top_co_occurrence
 from reelhouse.operators.ranking import (asc_last, count_by, desc_first, first_rows, leader_per_group,
-                                         period_change, rank_within, running_total, top_k)
+                                         nearest_rank_quantiles, period_change, rank_within, running_total,
+                                         top_k)
 from reelhouse.plans.normalize import CATALOG_CTES
 
 MOVIE = "Movie"
@@ -186,25 +188,28 @@ def release_lag(titles: DataFrame) -> DataFrame:
     """Years from release to being added, per content type and year added.
 
     For titles with both years: how many there are, the median and 90th
-    percentile lag (nearest rank: the smallest lag that at least ``q * n``
-    titles do not exceed) and the longest lag.  Lags are whole years, so each
-    group is first reduced to a histogram of (lag, count) by an ordinary
-    aggregate; the cumulative counts then come from a window over at most
-    one row per distinct lag, however many titles the group holds.
+    percentile lag (nearest rank, exact; see
+    :func:`reelhouse.operators.ranking.nearest_rank_quantiles`) and the
+    longest lag.
     """
-    dated = titles.where(F.col("year_added").isNotNull() & F.col("release_year").isNotNull())
-    hist = dated.groupBy("type", "year_added", (F.col("year_added") - F.col("release_year")).alias("lag")) \
-        .agg(F.count(F.lit(1)).alias("_c"))
-    group = Window.partitionBy("type", "year_added")
-    upto = group.orderBy("lag").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    h = hist.withColumn("_cum", F.sum("_c").over(upto)).withColumn("_n", F.sum("_c").over(group))
+    dated = titles.where(F.col("year_added").isNotNull()) \
+        .select("type", "year_added", (F.col("year_added") - F.col("release_year")).alias("lag"))
+    return nearest_rank_quantiles(dated, ["type", "year_added"], "lag",
+                                  {"median_lag": 0.5, "p90_lag": 0.9}, "titles")
 
-    def nearest_rank(q: float):
-        return F.min(F.when(F.col("_cum") >= F.ceil(F.col("_n") * F.lit(q)), F.col("lag")))
 
-    return h.groupBy("type", "year_added").agg(
-        F.max("_n").cast("long").alias("titles"), nearest_rank(0.5).cast("int").alias("median_lag"),
-        nearest_rank(0.9).cast("int").alias("p90_lag"), F.max("lag").cast("int").alias("max_lag"))
+def cast_size_by_type(clean: DataFrame) -> DataFrame:
+    """Cast list length per content type and year added: titles, median, 90th percentile, maximum.
+
+    The length is the number of cast links a title gets (a missing cast
+    counts one ``Unknown``, a blank cast none), computed row by row from the
+    cleaned list, so no join is needed.  Titles without a year added are
+    skipped.
+    """
+    sized = clean.where(F.col("year_added").isNotNull()) \
+        .select("type", "year_added", F.size(list_elements("cast_members")).alias("cast_size"))
+    return nearest_rank_quantiles(sized, ["type", "year_added"], "cast_size",
+                                  {"median_cast": 0.5, "p90_cast": 0.9}, "titles")
 
 
 def director_genre_focus(titles: DataFrame, genre_map: DataFrame,
@@ -409,6 +414,18 @@ per_genre AS (
 SELECT t.director, t.total_titles, p.genre_name AS top_genre, CAST(coalesce(p.n, 0) AS BIGINT) AS top_genre_titles,
        coalesce(p.n, 0) / t.total_titles AS focus
 FROM totals t LEFT JOIN (SELECT * FROM per_genre WHERE r = 1) p USING (director)"""
+CAST_SIZE_BY_TYPE_SQL = CATALOG_CTES + """
+SELECT type, year_added, CAST(max(n) AS BIGINT) AS titles,
+       CAST(min(cast_size) FILTER (WHERE rn = ceil(0.5 * n)) AS INTEGER) AS median_cast,
+       CAST(min(cast_size) FILTER (WHERE rn = ceil(0.9 * n)) AS INTEGER) AS p90_cast,
+       CAST(max(cast_size) AS INTEGER) AS max_cast_size
+FROM (SELECT t.type, t.year_added, coalesce(m.links, 0) AS cast_size,
+             row_number() OVER (PARTITION BY t.type, t.year_added ORDER BY coalesce(m.links, 0)) AS rn,
+             count(*) OVER (PARTITION BY t.type, t.year_added) AS n
+      FROM titles t LEFT JOIN (SELECT show_id, count(*) AS links FROM title_actor_map GROUP BY show_id) m
+           USING (show_id)
+      WHERE t.year_added IS NOT NULL)
+GROUP BY type, year_added"""
 COUNTRY_GENRE_YEAR_SQL = CATALOG_CTES + """
 SELECT c.country_name, g.genre_name, t.year_added, count(*) AS total_titles
 FROM titles t JOIN title_genre_map g USING (show_id) JOIN title_country_map c USING (show_id)

@@ -54,6 +54,7 @@ CASES = [
     (jobs.genre_pairs, A.GENRE_PAIRS_SQL),
     (jobs.release_lag, A.RELEASE_LAG_SQL),
     (jobs.director_genre_focus, A.DIRECTOR_GENRE_FOCUS_SQL),
+    (jobs.cast_size_by_type, A.CAST_SIZE_BY_TYPE_SQL),
     (jobs.title_match_candidates, A.TITLE_MATCH_CANDIDATES_SQL),
     (jobs.clean_titles, N.CLEAN_TITLES_SQL),
     (jobs.titles, N.TITLES_SQL),
