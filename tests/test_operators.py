@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 from collections import Counter, defaultdict
@@ -128,3 +129,25 @@ def test_pairs_within_splits_large_groups_exactly(spark, block_rows):
         by_group[g].append(item)
     expected = sorted((a, b, g) for g, items in by_group.items() for a, b in combinations(sorted(items), 2))
     assert got == expected
+
+
+@pytest.mark.parametrize("seed", [8, 9])
+def test_nearest_rank_quantiles_match_sorting(spark, seed):
+    from reelhouse.operators.ranking import nearest_rank_quantiles
+
+    rnd = random.Random(seed)
+    # Made-up values: one group holding most rows, small groups, NULL values.
+    rows = [("hot" if rnd.random() < 0.7 else f"g{rnd.randint(0, 5)}", rnd.choice([None, *range(12)]))
+            for _ in range(400)]
+    df = spark.createDataFrame(rows, "g string, v int")
+    got = {r.g: tuple(r)[1:] for r in nearest_rank_quantiles(df, ["g"], "v", {"p50": 0.5, "p90": 0.9}).collect()}
+    by_group = defaultdict(list)
+    for g, v in rows:
+        if v is not None:
+            by_group[g].append(v)
+    expected = {}
+    for g, values in by_group.items():
+        values.sort()
+        n = len(values)
+        expected[g] = (n, values[math.ceil(0.5 * n) - 1], values[math.ceil(0.9 * n) - 1], values[-1])
+    assert got == expected
