@@ -105,6 +105,10 @@ def pivotal_rounding(units: DataFrame, seed: int = 17) -> DataFrame:
     return done.unionByName(last)
 
 
+def _words() -> Column:
+    return F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+
+
 def mixed_documents(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5,
                     most: float = 2.0, seed: int = 17) -> DataFrame:
     """How often the mix takes each document.
@@ -114,7 +118,7 @@ def mixed_documents(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2)
     those of a source without words are taken 0 times.  ``most`` bounds copies.
     """
     sizes = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
-                             F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+                             _words().alias("size"))
     twin = F.row_number().over(Window.partitionBy("doc_id").orderBy("source", "size")).cast("int")
     sizes = stage(sizes.withColumn("twin", twin))
     targets = source_targets(sizes, weights, share, most).withColumnRenamed("source", "_source")
@@ -127,3 +131,14 @@ def mixed_documents(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2)
     copies = F.col("_whole") + F.coalesce(F.col("_up"), F.lit(0.0))
     return (each.join(rounded, F.col("doc_id").eqNullSafe(F.col("_d")) & (F.col("twin") == F.col("_t")), "left")
             .select("doc_id", "source", "twin", "size", "source_size", "target", copies.cast("long").alias("copies")))
+
+
+def repeated_to_targets(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5,
+                        most: float = 2.0, seed: int = 17) -> DataFrame:
+    """``documents`` with each row as often as the mix takes it."""
+    copies = mixed_documents(documents, weights, share, most, seed).where("copies > 0").select(
+        F.col("doc_id").alias("_d"), F.col("twin").alias("_t"), F.col("copies").cast("int").alias("_copies"))
+    twin = F.row_number().over(Window.partitionBy(F.col("doc_id").cast("long")).orderBy(F.col("source").cast("string"), _words()))
+    return (documents.withColumn("_twin", twin)
+            .join(copies, F.col("doc_id").cast("long").eqNullSafe(F.col("_d")) & (F.col("_twin") == F.col("_t")))
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*documents.columns))

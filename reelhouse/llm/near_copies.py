@@ -246,3 +246,11 @@ def near_copies(documents: DataFrame, shingle_words: int = 5, percent: int = 80,
     alone = signed.where("kind IS NULL").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return (signed.where("kind IS NOT NULL").join(named, "kind")
             .select("doc_id", "n_shingles", "component_id").unionByName(alone))
+
+
+def first_of_each(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """``documents`` with one row of each group of near copies: the one with the smallest doc_id."""
+    groups = near_copies(documents, shingle_words, percent)
+    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct()
+    return (documents.join(kept, F.col("doc_id").cast("long").eqNullSafe(F.col("_kept")), "left_semi")
+            .withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).drop("_text"))

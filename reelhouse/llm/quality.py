@@ -119,3 +119,13 @@ def quality_scores(documents: DataFrame, model: QualityModel) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(judge, "doc_id long, score double")
+
+
+def good_documents(documents: DataFrame, model: QualityModel) -> DataFrame:
+    """The rows of ``documents`` whose text scores at least the model's threshold, with all their columns."""
+
+    def keep(batches):
+        for batch in slices(batches):
+            yield batch.filter(pa.array(model.score(text_features(batch.column("text"))) >= model.threshold))
+
+    return documents.mapInArrow(keep, documents.schema)

@@ -14,6 +14,7 @@ from reelhouse.llm.near_copies import near_copies
 from reelhouse.llm.neighbours import nearest
 from reelhouse.llm.packing import packed_pieces
 from reelhouse.llm.quality import fit_quality, quality_scores
+from reelhouse.llm.repeats import without_repeats
 from reelhouse.llm.rules import judged_documents
 from reelhouse.llm.storage import shared_folder
 from reelhouse.llm.token_files import read_token_files, write_token_files
@@ -33,6 +34,12 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packed_pieces(_table(spark, data_dir, "documents"), capacity=2048, end_id=0)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of all documents without passages of 200 bytes that occur more than once."""
+    cleaned = without_repeats(_table(spark, data_dir, "documents"), length=200)
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule counts of all documents and whether each is kept."""
     return judged_documents(_table(spark, data_dir, "documents"))
