@@ -221,9 +221,10 @@ def near_copies(documents: DataFrame, shingle_words: int = 5, percent: int = 80,
     signed = stage(signatures(documents, shingle_words, rows))
     classes = (signed.where("kind IS NOT NULL").groupBy("kind")
                .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"), F.first("bands").alias("bands")))
-    banded = classes.select("kind", "doc_id", "signature", F.explode("bands").alias("band"))
+    classes = stage(classes)
+    banded = classes.select("kind", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("_n")).where("_n > 1").select("band")
-    buckets = stage(banded.join(shared, "band", "left_semi"))
+    buckets = stage(banded.join(shared, "band", "left_semi").join(classes.drop("bands"), "kind"))
 
     members = buckets.select("kind", "doc_id").distinct()
     whole = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
