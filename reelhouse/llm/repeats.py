@@ -1,10 +1,10 @@
 """Passages that occur more than once, found by sorting suffixes, and documents without them.
 
-Only places around repeated anchors are sorted.  An anchor is a substring of
-``ANCHOR`` bytes picked by its own content alone, so that every passage of
-``length`` bytes holds one, and equal passages hold equal ones at the same
-place.  Each possible start of a passage belongs to the first anchor after it.
-The text around an anchor is sorted once, however many documents repeat it.
+Only places around repeated anchors are sorted.  The anchor of a passage of
+``length`` bytes is the substring of ``_ANCHOR`` bytes in it with the smallest
+hash, the first of them if several are equal; so equal passages have equal
+anchors at the same place.  Neighbouring starts mostly share an anchor, and the
+text that they need is sorted once, however many documents repeat it.
 """
 
 from __future__ import annotations
@@ -20,116 +20,139 @@ from reelhouse.llm.storage import stage
 from reelhouse.llm.suffixes import PrefixHashes, repeated_suffixes
 from reelhouse.llm.text import mix, slices, utf8
 
-_SEED = 16
-_PIECE = 1 << 21
+_ANCHOR = 48
+_PIECE = 1 << 18
 _FILTER_BITS = 27
-_GROUP = 2048
+_CHUNK_BITS = 22
+_SLICE = 8 << 20
+_GROUP = 8192
 
 
-def anchors(data: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places of all anchors of ``size`` bytes, and their hashes.
+def anchored_starts(raw: bytes, at: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Runs of starts with one anchor: first and last start, place of the anchor, and the anchor's hash.
 
-    A substring is an anchor if the smallest hash of a seed in it is that of its
-    first or last seed.  Any ``size - _SEED`` substrings in a row hold one.
+    Only passages inside one text count; ``at`` holds the texts' offsets.
     """
-    places, hashes = [], []
-    for a in range(0, max(len(data) - size + 1, 0), _PIECE):
-        prefix = PrefixHashes(data[a:a + _PIECE + size - 1])
-        seeds = mix(prefix.windows(_SEED))
-        span, smallest, covered = size - _SEED + 1, seeds, 1
+    data, span = np.frombuffer(raw, np.uint8), length - _ANCHOR + 1
+    runs = []
+    for begin in range(0, max(len(data) - length + 1, 0), _PIECE):
+        hashes = mix(PrefixHashes(data[begin:begin + _PIECE + length - 1]).windows(_ANCHOR))
+        # The place in the low bits makes the first of equal hashes the smallest.
+        bits = np.uint64((_PIECE + length).bit_length())
+        smallest, covered = hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64), 1
         while covered < span:
             step = min(covered, span - covered)
             smallest = np.minimum(smallest[:-step], smallest[step:])
             covered += step
-        n = len(smallest)
-        chosen = np.flatnonzero((seeds[:n] == smallest) | (seeds[span - 1:] == smallest))
-        places.append(chosen + a)
-        hashes.append(mix(prefix.substrings(chosen, size)))
-    none = np.zeros(0, np.int64)
-    return np.concatenate([none, *places]), np.concatenate([none.astype(np.uint64), *hashes])
+        anchor = (smallest & np.uint64((1 << int(bits)) - 1)).astype(np.int64)
+        first = np.append(True, anchor[1:] != anchor[:-1])
+        first[at[(at > begin) & (at < begin + len(anchor))] - begin] = True
+        first = np.flatnonzero(first)
+        last = np.append(first[1:], len(anchor)) - 1
+        text_end = at[np.searchsorted(at, first + begin, side="right")] - begin
+        last = np.minimum(last, text_end - length)
+        whole = first <= last
+        first, last, anchor = first[whole], last[whole], anchor[first[whole]]
+        # Anchors have small hashes by choice; mixed again, they spread over the filter and the tasks.
+        runs.append((first + begin, last + begin, anchor + begin, mix(hashes[anchor])))
+    return tuple(np.concatenate(c) for c in zip(*runs)) if runs else (*np.zeros((3, 0), np.int64), np.zeros(0, np.uint64))
+
+
+def _anchor_counts(documents: DataFrame, length: int) -> DataFrame:
+    def count(batches):
+        for batch in slices(batches, max_bytes=_SLICE):
+            _, _, places, hashes = anchored_starts(*utf8(batch.column("text")), length)
+            found, n = np.unique(hashes[np.unique(places, return_index=True)[1]], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n, pa.int64())], ["anchor", "n"])
 
+    return documents.select("text").mapInArrow(count, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
 
-def _inside(places: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
-    """Which substrings of ``size`` bytes lie within one text."""
-    return places + size <= at[np.searchsorted(at, places, side="right")] if len(places) else np.zeros(0, bool)
 
+def _filter_of(keys: DataFrame) -> np.ndarray:
+    """A Bloom filter of fixed size of the 64-bit hashes in the only column; what it lets through in error changes no result."""
 
-def _anchor_size(length: int) -> int:
-    if length < 4 * _SEED:
-        raise ValueError(f"passages must have at least {4 * _SEED} bytes")
-    return length // 2
+    def fill(batches):
+        chunks: dict[int, np.ndarray] = {}
+        for batch in batches:
+            bits = batch.column(0).to_numpy().view(np.uint64) >> np.uint64(64 - _FILTER_BITS)
+            of = (bits >> np.uint64(_CHUNK_BITS)).astype(np.int64)
+            for chunk in np.unique(of).tolist():
+                table = chunks.setdefault(chunk, np.zeros(1 << _CHUNK_BITS, bool))
+                table[bits[of == chunk] & np.uint64((1 << _CHUNK_BITS) - 1)] = True
+        yield pa.RecordBatch.from_arrays([pa.array(list(chunks), pa.int64()), pa.array([np.packbits(t).tobytes() for t in chunks.values()], pa.binary())],
+                                         ["chunk", "bits"])
+
+    chunk = F.shiftrightunsigned(keys.columns[0], 64 - _FILTER_BITS + _CHUNK_BITS)
+    rows = keys.repartition(1 << _FILTER_BITS - _CHUNK_BITS, chunk).mapInArrow(fill, "chunk long, bits binary").collect()
+    table = np.zeros((1 << _FILTER_BITS - _CHUNK_BITS, 1 << _CHUNK_BITS - 3), np.uint8)
+    for row in rows:
+        table[row["chunk"]] |= np.frombuffer(row["bits"], np.uint8)
+    return table.ravel()
 
 
-def _anchor_counts(documents: DataFrame, size: int) -> DataFrame:
-    def count(batches):
-        for batch in slices(batches, max_bytes=_PIECE * 2):
-            raw, at = utf8(batch.column("text"))
-            places, hashes = anchors(np.frombuffer(raw, np.uint8), size)
-            found, n = np.unique(hashes[_inside(places, at, size)], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(np.minimum(n, 2), pa.int32())], ["anchor", "n"])
+def _passes(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    bits = hashes >> np.uint64(64 - _FILTER_BITS)
+    return table[bits >> np.uint64(3)] >> (np.uint64(7) - (bits & np.uint64(7))).astype(np.uint8) & 1 == 1
 
-    return documents.select("text").mapInArrow(count, "anchor long, n int").groupBy("anchor").agg(F.sum("n").alias("n"))
 
+def _surroundings(raw: bytes, at: np.ndarray, length: int, repeated: np.ndarray) -> tuple:
+    """Anchored starts that may be repeated, the bytes that they need, and a hash (kind) of those and the anchor's place."""
+    first, last, places, hashes = anchored_starts(raw, at, length)
+    some = _passes(repeated, hashes)
+    first, last, places, hashes = (x[some] for x in (first, last, places, hashes))
+    around = [raw[a:b + length] for a, b in zip(first.tolist(), last.tolist())]
+    kinds = np.frombuffer(b"".join([hashlib.blake2b(x, digest_size=8, salt=p.to_bytes(4, "little")).digest()
+                                    for x, p in zip(around, (places - first).tolist())]), np.int64)
+    return first, last, (places - first).astype(np.int32), hashes, kinds, around
 
-def _filter_of(repeated: DataFrame) -> np.ndarray:
-    """A Bloom filter of fixed size; what it lets through in error is sorted in vain, but changes no result."""
-    bits = F.explode(F.array(*[F.shiftrightunsigned(F.col("anchor"), 64 - _FILTER_BITS - 5 * k).bitwiseAND((1 << _FILTER_BITS) - 1) for k in (0, 5)]))
-    cells = (repeated.select(bits.alias("bit")).groupBy(F.shiftright("bit", 5).alias("cell"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 31 as int))")).alias("bits")).toPandas())
-    table = np.zeros(1 << _FILTER_BITS - 5, np.uint32)
-    table[cells["cell"].to_numpy(np.int64)] = cells["bits"].to_numpy(np.int64)
-    return table
 
+def _kinds(documents: DataFrame, length: int, repeated: np.ndarray, common: np.ndarray, parts: int) -> DataFrame:
+    """Each kind of surroundings once a batch, with how often it occurs there.
 
-def _passes(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    known = np.ones(len(hashes), bool)
-    for k in (0, 5):
-        bit = hashes >> np.uint64(64 - _FILTER_BITS - 5 * k) & np.uint64((1 << _FILTER_BITS) - 1)
-        known &= table[bit >> np.uint64(5)] >> (bit & np.uint64(31)).astype(np.uint32) & 1 == 1
-    return known
+    The kinds of anchors in the filter ``common`` are dealt to ``parts`` parts.
+    """
+
+    def cut(batches):
+        for batch in slices(batches, max_bytes=_SLICE):
+            _, _, before, hashes, kinds, around = _surroundings(*utf8(batch.column("text")), length, repeated)
+            kinds, at, n = np.unique(kinds, return_index=True, return_counts=True)
+            many = np.where(_passes(common, hashes[at]), parts, 1)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(hashes[at].view(np.int64)), pa.array(kinds % many, pa.int32()), pa.array(many, pa.int32()), pa.array(kinds),
+                pa.array(n), pa.array(before[at]), pa.array([around[k] for k in at.tolist()], pa.binary())],
+                ["anchor", "part", "parts", "kind", "n", "before", "around"])
+
+    return documents.select("text").mapInArrow(
+        cut, "anchor long, part int, parts int, kind long, n long, before int, around binary")
 
 
-def _surroundings(documents: DataFrame, table: np.ndarray, length: int) -> DataFrame:
-    """For each anchor that may be repeated: the text (key), its first start, and the bytes that its starts need.
+def _places(documents: DataFrame, length: int, repeated: np.ndarray) -> DataFrame:
+    """Where in each text (key) which kind of surroundings stands.
 
-    ``around`` is null where the same bytes came before in the batch.
+    ``times`` counts equal ones in a row, as in a text that says one word again and again.
     """
-    size = _anchor_size(length)
 
-    def cut(batches):
-        for batch in slices(batches, max_bytes=_PIECE * 2):
+    def find(batches):
+        for batch in slices(batches, max_bytes=_SLICE):
             raw, at = utf8(batch.column("text"))
-            data = np.frombuffer(raw, np.uint8)
-            places, hashes = anchors(data, size)
-            whole = _inside(places, at, size)
-            places, hashes = places[whole], hashes[whole]
-            text = np.searchsorted(at, places, side="right") - 1
-            begin, end = at[text], at[text + 1]
-            low = np.maximum(np.concatenate([[-1], places[:-1]])[:len(places)] + 1, begin)
-            high = np.minimum(places, end - length)
-            some = (low <= high) & _passes(table, hashes)
-            places, hashes, text, low, high, begin = (x[some] for x in (places, hashes, text, low, high, begin))
-            keys = batch.column("key").to_numpy(zero_copy_only=False)[text]
-            around = [raw[a:b + length] for a, b in zip(low.tolist(), high.tolist())]
-            digests = [hashlib.blake2b(x, digest_size=8, salt=int(p).to_bytes(4, "little")).digest()
-                       for x, p in zip(around, places - low)]
-            seen: set[bytes] = set()
-            fresh = [None if d in seen else (seen.add(d), x)[1] for d, x in zip(digests, around)]
+            first, last, _, _, kinds, _ = _surroundings(raw, at, length, repeated)
+            text = np.searchsorted(at, first, side="right") - 1
+            goes_on = np.append(False, (kinds[1:] == kinds[:-1]) & (text[1:] == text[:-1]) & (first[1:] == last[:-1] + 1))[:len(kinds)]
+            heads = np.flatnonzero(~goes_on)
+            keys = batch.column("key").to_numpy(zero_copy_only=False)[text[heads]]
             yield pa.RecordBatch.from_arrays([
-                pa.array(keys, pa.int64()), pa.array(low - begin), pa.array(hashes.view(np.int64)), pa.array(places - low, pa.int32()),
-                pa.array(np.frombuffer(b"".join(digests), np.int64)), pa.array(fresh, pa.binary())],
-                ["key", "first", "anchor", "before", "kind", "around"])
+                pa.array(keys, pa.int64()), pa.array((first - at[text])[heads]), pa.array(np.diff(np.append(heads, len(kinds)))),
+                pa.array(kinds[heads])], ["key", "first", "times", "kind"])
 
-    return documents.select(F.xxhash64("text").alias("key"), "text").mapInArrow(
-        cut, "key long, first long, anchor long, before int, kind long, around binary")
+    return documents.select(F.xxhash64("text").alias("key"), "text").mapInArrow(find, "key long, first long, times long, kind long")
 
 
 def _sorted_repeats(kinds: DataFrame, length: int) -> DataFrame:
     """Which starts of each kind of surroundings begin a repeated passage: kind, flags (a byte per start), and open.
 
-    ``kinds`` has anchor, part, parts, kind, n, before and around.  A kind that
-    occurs twice is repeated as a whole.  Where an anchor's kinds are dealt to
-    several parts, ``open`` lists a hash for each start that found no partner in its own.
+    ``kinds`` are those of ``_kinds``.  A kind that occurs twice is repeated as
+    a whole.  Where an anchor's kinds are dealt to
+    several parts, ``open`` lists a hash of each different passage of a part, for partners in the others.
     """
 
     def sort(batches):
@@ -155,6 +178,11 @@ def _sorted_repeats(kinds: DataFrame, length: int) -> DataFrame:
             begin = stop
 
     def found(table):
+        _, at, of = np.unique(table["kind"].to_numpy(), return_index=True, return_inverse=True)
+        n = np.zeros(len(at), np.int64)
+        np.add.at(n, of, table["n"].to_numpy())
+        order = np.argsort(at)
+        table, n = table.take(at[order]), n[order]
         around = table["around"].combine_chunks()
         raw, sizes = b"".join(around.to_pylist()), pa.compute.binary_length(around).to_numpy()
         hashes = PrefixHashes(np.frombuffer(raw, np.uint8))
@@ -164,34 +192,37 @@ def _sorted_repeats(kinds: DataFrame, length: int) -> DataFrame:
         anchor, part = table["anchor"].to_numpy(), table["part"].to_numpy()
         group = np.cumsum(np.append(False, (anchor[1:] != anchor[:-1]) | (part[1:] != part[:-1])))[row] * length + table["before"].to_numpy()[row] - step
         order = np.argsort(group, kind="stable")
-        flags = np.zeros(len(row), bool)
-        flags[order] = repeated_suffixes(hashes, (starts[row] + step)[order], group[order], length)
-        flags |= (table["n"].to_numpy() > 1)[row]
-        shared = (table["parts"].to_numpy() > 1)[row]
-        windows = mix(hashes.substrings(starts[row] + step, length)).view(np.int64) if shared.any() else None
-        ends = np.cumsum(counts)
+        flags, leads = np.zeros((2, len(row)), bool)
+        flags[order], leads[order] = repeated_suffixes(hashes, (starts[row] + step)[order], group[order], length)
+        flags |= (n > 1)[row]
+        shared = table["parts"].to_numpy() > 1
+        leads &= shared[row]
+        windows = mix(hashes.substrings((starts[row] + step)[leads], length)).view(np.int64)
+        ends, lead_ends = np.cumsum(counts), np.cumsum(np.bincount(row[leads], minlength=len(counts)))
         texts = [flags[a:b].tobytes() for a, b in zip(ends - counts, ends)]
-        opened = [windows[a:b].tolist() if windows is not None and shared[a] else None for a, b in zip(ends - counts, ends)]
-        return pa.RecordBatch.from_arrays([table["kind"].combine_chunks(), pa.array(texts, pa.binary()), pa.array(opened, pa.list_(pa.int64()))],
+        opened = pa.StructArray.from_arrays([pa.array(step[leads], pa.int32()), pa.array(windows)], ["step", "window"])
+        opened = pa.ListArray.from_arrays(pa.array(np.append(0, lead_ends), pa.int32()), opened)
+        return pa.RecordBatch.from_arrays([table["kind"].combine_chunks(), pa.array(texts, pa.binary()), opened],
                                           ["kind", "flags", "open"])
 
     return (kinds.repartition("anchor", "part").sortWithinPartitions("anchor", "part")
-            .mapInArrow(sort, "kind long, flags binary, open array<long>"))
+            .mapInArrow(sort, "kind long, flags binary, open array<struct<step:int,window:long>>"))
 
 
 def repeated_starts(documents: DataFrame, length: int = 200) -> DataFrame:
-    """key (xxhash64 of a text) and places, a list of (first, flags): which starts from ``first`` on begin a repeated passage."""
-    counted = _anchor_counts(documents, _anchor_size(length))
-    around = stage(_surroundings(documents, _filter_of(counted.where("n > 1").select("anchor")), length))
-    kinds = (around.groupBy("anchor", "kind").agg(F.count("*").alias("n"), F.first("before").alias("before"),
-                                                  F.max("around").alias("around")))
+    """key (xxhash64 of a text) and places, a list of (first, times, flags).
+
+    ``flags``, ``times`` times in a row, say which starts from ``first`` on begin a repeated passage.
+    """
+    if length < 2 * _ANCHOR:
+        raise ValueError(f"passages must have at least {2 * _ANCHOR} bytes")
+    counted = stage(_anchor_counts(documents, length).where("n > 1"))
+    repeated = _filter_of(counted.select("anchor"))
     # Surroundings of a very common anchor are dealt to parts; partners in other parts meet by their hashes.
-    sizes = around.groupBy("anchor").agg(F.approx_count_distinct("kind").alias("_k"), F.count("*").alias("_all")).where("_all > 1")
-    parts = F.ceil(F.col("_k") / _GROUP)
-    kinds = (kinds.join(sizes, "anchor").withColumn("parts", parts)
-             .withColumn("part", F.pmod(F.col("kind"), F.col("parts"))).drop("_k", "_all"))
-    flagged = stage(_sorted_repeats(kinds, length))
-    opened = flagged.where("open IS NOT NULL").select("kind", F.posexplode("open").alias("step", "window"))
+    most = counted.agg(F.max("n")).first()[0] or 1
+    common = _filter_of(counted.where(F.col("n") > _GROUP).select("anchor"))
+    flagged = stage(_sorted_repeats(_kinds(documents, length, repeated, common, -(-most // _GROUP)), length))
+    opened = flagged.where(F.size("open") > 0).select("kind", F.inline("open"))
     if not opened.isEmpty():
         common = opened.groupBy("window").count().where("count > 1").select("window")
         more = (opened.join(common, "window", "left_semi").groupBy("kind").agg(F.collect_set("step").alias("steps")))
@@ -207,14 +238,32 @@ def repeated_starts(documents: DataFrame, length: int = 200) -> DataFrame:
 
         flagged = flagged.join(more, "kind", "left").withColumn("flags", add("flags", "steps"))
     flagged = flagged.where(F.locate("\x01", F.col("flags").cast("string")) > 0).select("kind", "flags")
-    return (around.select("key", "first", "kind").distinct().join(flagged, "kind")
-            .groupBy("key").agg(F.collect_list(F.struct("first", "flags")).alias("places")))
+    return (_places(documents, length, repeated).distinct().join(flagged, "kind")
+            .groupBy("key").agg(F.collect_list(F.struct("first", "times", "flags")).alias("places")))
+
+
+def _cut_texts(documents: DataFrame, length: int, cut, schema) -> DataFrame:
+    """Apply ``cut`` to batches of ``documents`` with a column of places.
+
+    Texts that surely have no repeats skip the join with the places.
+    """
+    places = stage(repeated_starts(documents, length).withColumnRenamed("key", "_key"))
+    cut_keys, fields = _filter_of(places.select("_key")), documents.schema
+    keyed = documents.withColumn("_at", F.xxhash64("text"))
 
+    def choose(hit: bool):
+        def select(batches):
+            for batch in batches:
+                yield batch.filter(pa.array(_passes(cut_keys, batch.column("_at").to_numpy().view(np.uint64)) == hit))
+        return select
 
-def _with_places(documents: DataFrame, length: int) -> DataFrame:
-    places = repeated_starts(documents, length).withColumnRenamed("key", "_key")
-    return (documents.withColumn("_at", F.xxhash64("text")).join(places, F.col("_at") == F.col("_key"), "left")
-            .drop("_at", "_key"))
+    def whole(batches):
+        for batch in choose(False)(batches):
+            none = pa.nulls(batch.num_rows, pa.list_(pa.int64()))
+            yield from cut([batch.select(fields.names).append_column("places", none)])
+
+    joined = keyed.mapInArrow(choose(True), keyed.schema).join(places, F.col("_at") == F.col("_key"), "left").drop("_at", "_key")
+    return keyed.mapInArrow(whole, schema).unionByName(joined.mapInArrow(cut, schema))
 
 
 def without_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
@@ -223,16 +272,16 @@ def without_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
     Every byte covered by a string of ``length`` bytes that also starts
     elsewhere, in any text, goes; null texts count as empty.
     """
-    source = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
     def remove(batches):
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=_SLICE):
             rows = [(len(text), int(gone.sum()), int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()),
                      np.frombuffer(text, np.uint8)[~gone].tobytes()) for text, gone in _marked(batch, length)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, zip(*rows))],
                                              ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return _with_places(source, length).mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    source = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return _cut_texts(source, length, remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def cleaned_texts(documents: DataFrame, length: int = 200) -> DataFrame:
@@ -241,15 +290,16 @@ def cleaned_texts(documents: DataFrame, length: int = 200) -> DataFrame:
     A character that a passage cuts in two goes as well.  Texts without
     repeated passages, null ones among them, stay as they are.
     """
+    columns = documents.columns
+
     def clean(batches):
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=_SLICE):
             texts = [np.frombuffer(text, np.uint8)[~gone].tobytes().decode(errors="ignore") if gone.any() else None
                      for text, gone in _marked(batch, length)]
             changed = pa.array(texts, batch.schema.field("text").type)
             yield batch.select(columns).set_column(columns.index("text"), "text", pa.compute.coalesce(changed, batch.column("text")))
 
-    columns = documents.columns
-    return _with_places(documents, length).mapInArrow(clean, documents.schema)
+    return _cut_texts(documents, length, clean, documents.schema)
 
 
 def _marked(batch: pa.RecordBatch, length: int):
@@ -258,7 +308,7 @@ def _marked(batch: pa.RecordBatch, length: int):
     for a, b, places in zip(at[:-1].tolist(), at[1:].tolist(), batch.column("places").to_pylist()):
         edges = np.zeros(b - a + 1, np.int32)
         for place in places or ():
-            starts = np.flatnonzero(np.frombuffer(place["flags"], np.uint8)) + place["first"]
+            starts = np.flatnonzero(np.tile(np.frombuffer(place["flags"], np.uint8), place["times"])) + place["first"]
             edges[starts] += 1
             edges[starts + length] -= 1
         yield raw[a:b], np.cumsum(edges[:-1]) > 0

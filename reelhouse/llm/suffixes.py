@@ -14,15 +14,26 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 
+_powers = np.ones((2, 1), np.uint64)
+
+
+def _first_powers(n: int) -> np.ndarray:
+    """The first ``n`` powers of the base and of its inverse."""
+    global _powers
+    if n > _powers.shape[1]:
+        _powers = np.ones((2, n), np.uint64)
+        _powers[0, 1:], _powers[1, 1:] = _BASE, _INVERSE
+        np.multiply.accumulate(_powers, axis=1, out=_powers)
+    return _powers[:, :n]
+
+
 class PrefixHashes:
     """Hashes of all substrings of ``data`` (bytes as uint8)."""
 
     def __init__(self, data: np.ndarray):
         self.data = data
         n = len(data) + 1
-        powers = np.full((2, n), 1, np.uint64)
-        powers[0, 1:], powers[1, 1:] = _BASE, _INVERSE
-        self.up, down = np.multiply.accumulate(powers, axis=1)
+        self.up, down = _first_powers(n)
         self.sums = np.zeros(n, np.uint64)
         np.cumsum((data.astype(np.uint64) + np.uint64(1)) * down[:-1], out=self.sums[1:])
 
@@ -89,16 +100,20 @@ def sort_suffixes(hashes: PrefixHashes, suffixes: np.ndarray, groups: np.ndarray
     return order
 
 
-def repeated_suffixes(hashes: PrefixHashes, suffixes: np.ndarray, groups: np.ndarray, most: int) -> np.ndarray:
-    """Which suffixes share their first ``most`` bytes with another of their group; equal hashes are verified by bytes."""
+def repeated_suffixes(hashes: PrefixHashes, suffixes: np.ndarray, groups: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which suffixes share their first ``most`` bytes with another of their group, and which are the first to have theirs.
+
+    Equal hashes are verified by bytes.
+    """
     order = sort_suffixes(hashes, suffixes, groups, most)
     a, b = suffixes[order[:-1]], suffixes[order[1:]]
     near = np.flatnonzero((groups[:-1] == groups[1:]))
     near = near[hashes.substrings(a[near], most) == hashes.substrings(b[near], most)]
-    repeated = np.zeros(len(suffixes), bool)
+    repeated, leads = np.zeros(len(suffixes), bool), np.ones(len(suffixes), bool)
     view = np.lib.stride_tricks.sliding_window_view(hashes.data, most) if len(near) else None
     for k in range(0, len(near), 1 << 16):
         part = near[k:k + (1 << 16)]
         part = part[(view[a[part]] == view[b[part]]).all(axis=1)]
         repeated[order[part]] = repeated[order[part + 1]] = True
-    return repeated
+        leads[order[part + 1]] = False
+    return repeated, leads

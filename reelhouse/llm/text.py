@@ -34,6 +34,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
             end = max(at + 1, int(np.searchsorted(ends, done + max_bytes, side="right")))
             yield batch.slice(at, end - at)
             at = end
+            pa.default_memory_pool().release_unused()  # tasks share an executor's memory
 
 
 def utf8(texts: pa.Array, table: bytes | None = None) -> tuple[bytes, np.ndarray]:
