@@ -32,6 +32,11 @@ def normalized_date_text(c: str | Column) -> Column:
     return F.when(text != "", text)
 
 
+def _catalog_date(text: Column) -> Column:
+    """The date that normalized text names, or NULL; the pattern alone would take ``March 007, 2019``."""
+    return F.try_to_date(F.when(text.rlike(r"^\p{L}+ [0-9]{1,2}, [0-9]{4}$"), text), DATE_PATTERN)
+
+
 def parse_catalog_date(c: str | Column, strict: bool = True) -> Column:
     """Parse text such as ``March 7, 2019`` (any letter case, one- or two-digit day).
 
@@ -40,7 +45,7 @@ def parse_catalog_date(c: str | Column, strict: bool = True) -> Column:
     not depend on the session's ANSI setting.
     """
     text = normalized_date_text(c)
-    parsed = F.try_to_date(text, DATE_PATTERN)
+    parsed = _catalog_date(text)
     if not strict:
         return parsed
     return F.when(text.isNull(), F.lit(None).cast("date")).when(parsed.isNotNull(), parsed).otherwise(
@@ -50,7 +55,7 @@ def parse_catalog_date(c: str | Column, strict: bool = True) -> Column:
 def bad_catalog_date(c: str | Column) -> Column:
     """True when the text is not blank and is not a valid catalog date."""
     text = normalized_date_text(c)
-    return text.isNotNull() & F.try_to_date(text, DATE_PATTERN).isNull()
+    return text.isNotNull() & _catalog_date(text).isNull()
 
 
 def first_token(c: str | Column) -> Column:

@@ -11,7 +11,8 @@ and aggregates:
   feature, so a title is scored by joining only the features it has.
 
 The result lists, per unlabelled title, the ``k`` best genres with their
-log-scores.  Genres sharing no feature with a title are not scored for it.
+log-scores.  The ``k`` most common genres are candidates for every title, so
+one whose features were never seen gets those.
 """
 
 from __future__ import annotations
@@ -39,8 +40,7 @@ def labels(genre_map: DataFrame) -> DataFrame:
     return genre_map.where(F.col("genre_name") != "").select("show_id", "genre_name").distinct()
 
 
-def train(features: DataFrame, labelled: DataFrame, shrink: float = 500.0,
-          min_support: int = 100) -> tuple[DataFrame, DataFrame]:
+def train(features: DataFrame, labelled: DataFrame, shrink: float = 500.0) -> tuple[DataFrame, DataFrame]:
     """(feature weights, genre priors) of a shrunken-lift naive Bayes model.
 
     A feature's evidence for a genre is the log lift of the genre among
@@ -48,26 +48,26 @@ def train(features: DataFrame, labelled: DataFrame, shrink: float = 500.0,
     pseudo-titles: ``log(1 + c / (shrink * p))`` for a feature seen ``c``
     times with a genre of prior ``p``.  A feature that says nothing about
     genres adds about the same amount to every genre, so rankings fall back
-    to the prior when the features carry no signal.  Features on fewer
-    than ``min_support`` labelled titles are ignored: a name seen once is
-    noise, not evidence.
+    to the prior when the features carry no signal.  Shrinking also keeps a
+    name seen once from counting as evidence.
     """
     n_titles = labelled.select("show_id").distinct().count()
     docs = labelled.groupBy("genre_name").agg(F.count(F.lit(1)).alias("docs"))
     genres = docs.select("genre_name", (F.col("docs") / F.lit(n_titles)).alias("p"))
-    joined = features.join(labelled, "show_id")
-    support = (joined.groupBy("feature").agg(F.count_distinct("show_id").alias("n"))
-               .where(F.col("n") >= min_support).select("feature"))
-    counts = (joined.join(support, "feature", "left_semi")
+    counts = (features.join(labelled, "show_id")
               .groupBy("feature", "genre_name").agg(F.count(F.lit(1)).alias("c")))
     weights = counts.join(genres, "genre_name").select(
         "feature", "genre_name", F.log1p(F.col("c") / (F.lit(shrink) * F.col("p"))).alias("weight"))
     return weights, genres.select("genre_name", F.log("p").alias("prior"))
 
 
-def suggest(features: DataFrame, weights: DataFrame, genres: DataFrame, k: int = 3) -> DataFrame:
-    """The ``k`` best genres per title: show_id, genre_name, score, rank."""
-    partial = (features.join(weights, "feature").groupBy("show_id", "genre_name")
+def suggest(titles: DataFrame, features: DataFrame, weights: DataFrame, genres: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` best genres of every title in ``titles``: show_id, genre_name, score, rank."""
+    common = [r["genre_name"] for r in genres.orderBy(F.desc("prior"), "genre_name").limit(k).collect()]
+    candidates = titles.select("show_id", F.explode(F.array(*[F.lit(g) for g in common]).cast("array<string>")).alias("genre_name"),
+                               F.lit(0.0).alias("weight"))
+    found = features.join(titles, "show_id", "left_semi").join(weights, "feature").select("show_id", "genre_name", "weight")
+    partial = (found.unionByName(candidates).groupBy("show_id", "genre_name")
                .agg(F.sum("weight").alias("_w")))
     scored = partial.join(genres, "genre_name").select(
         "show_id", "genre_name", (F.col("prior") + F.col("_w")).alias("score"))
@@ -82,8 +82,8 @@ def genre_suggestion(titles: DataFrame, actor_map: DataFrame, genre_map: DataFra
     feats = title_features(titles, actor_map, vectors).checkpoint(eager=True)
     labelled = labels(genre_map)
     weights, genres = train(feats, labelled)
-    unlabelled = feats.join(labelled.select("show_id"), "show_id", "left_anti")
-    return suggest(unlabelled, weights, genres, k)
+    unlabelled = titles.select("show_id").distinct().join(labelled.select("show_id"), "show_id", "left_anti")
+    return suggest(unlabelled, feats, weights, genres, k)
 
 
 def holdout_hit_rate(titles: DataFrame, actor_map: DataFrame, genre_map: DataFrame, vectors: DataFrame,
@@ -99,7 +99,7 @@ def holdout_hit_rate(titles: DataFrame, actor_map: DataFrame, genre_map: DataFra
     held = shows.where(F.abs(F.xxhash64("show_id", F.lit(seed))) % 1000 < int(fraction * 1000))
     train_labels = labelled.join(held, "show_id", "left_anti")
     weights, genres = train(feats, train_labels)
-    guesses = suggest(feats.join(held, "show_id", "left_semi"), weights, genres, k)
+    guesses = suggest(held, feats, weights, genres, k)
     hits = guesses.join(labelled, ["show_id", "genre_name"], "left_semi").select("show_id").distinct()
     common = (train_labels.groupBy("genre_name").count()
               .orderBy(F.desc("count"), "genre_name").limit(k).select("genre_name"))

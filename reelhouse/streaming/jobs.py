@@ -190,20 +190,18 @@ COUNTS_SCHEMA = T.StructType([T.StructField("sent_day", T.DateType()), T.StructF
 
 
 def start_daily_change_counts(spark: SparkSession, landing: str, output: str, checkpoint: str,
-                              available_now: bool = True, max_files: int | None = None,
-                              duplicate_window: str = "1 hour") -> StreamingQuery:
+                              available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
     """Keep distinct-message counts per UTC sent day and kind as the feed streams in.
 
-    Repeated deliveries are exact copies with the same ``received_at``, so
-    they are dropped by a deduplication whose state expires
-    ``duplicate_window`` after arrival.  The day counts are a stateful
-    aggregate without a watermark on ``sent_at``: a message arriving weeks
-    late still lands in its sent day.  Their state is one row per day and
-    kind.  Each batch writes the counts it changed.
+    Repeated deliveries are dropped by their ``update_id``.  There is no
+    watermark: a message that reaches the stream weeks late, in whatever
+    order, still counts in its sent day, and a repeat is known however late it
+    comes.  So the state keeps one id per message, spread over the shuffle
+    partitions, and one row per day and kind.  Each batch writes the counts it
+    changed.
     """
     stream = (_source(spark, landing, UPDATE_SCHEMA, max_files)
-              .withWatermark("received_at", duplicate_window)
-              .dropDuplicatesWithinWatermark(["update_id"])
+              .dropDuplicates(["update_id"])
               .groupBy(U.utc_day("sent_at").alias("sent_day"), "change")
               .agg(F.count(F.lit(1)).alias("messages")))
 

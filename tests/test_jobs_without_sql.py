@@ -283,6 +283,7 @@ def test_genre_suggestions_cover_titles_without_genres(spark, medium):
     unlabelled = jobs.titles(spark, medium).join(
         jobs.title_genre_map(spark, medium).where("genre_name <> ''"), "show_id", "left_anti")
     assert got.select("show_id").distinct().join(unlabelled, "show_id", "left_anti").count() == 0
+    assert unlabelled.join(got, "show_id", "left_anti").count() == 0
     assert got.groupBy("show_id").count().where("count > 3").count() == 0
 
 

@@ -151,3 +151,11 @@ def test_nearest_rank_quantiles_match_sorting(spark, seed):
         n = len(values)
         expected[g] = (n, values[math.ceil(0.5 * n) - 1], values[math.ceil(0.9 * n) - 1], values[-1])
     assert got == expected
+
+
+def test_dates_have_days_of_one_or_two_digits(spark):
+    from reelhouse.functions.cleaning import bad_catalog_date
+
+    texts = ["March 7, 2019", " MARCH  07, 2019 ", "March 007, 2019", "February 30, 2025", "2025-09-04", "", None]
+    bad = spark.createDataFrame([(t,) for t in texts], "t string").select(bad_catalog_date("t").alias("bad")).collect()
+    assert [r.bad for r in bad] == [False, False, True, True, True, False, False]

@@ -58,3 +58,16 @@ def test_stream_resumes_from_its_checkpoint(spark, scratch_dir):
     run(S.start_catalog_updates(spark, f"{landing}/*", base, out, checkpoint, buckets=4))  # nothing new
     everything = spark.createDataFrame(BATCHES[0] + BATCHES[1], UPDATE_SCHEMA)
     assert rows(S.current_catalog(spark, out)) == rows(U.merge_updates(base, everything))
+
+
+def test_day_counts_include_messages_that_come_weeks_late(spark, scratch_dir):
+    landing, out, checkpoint = (os.path.join(scratch_dir, d) for d in ("landing", "out", "checkpoint"))
+    # Made-up deliveries whose arrival times run backwards, with one repeat; the stream restarts for each.
+    deliveries = [[message(1, "s1", "delete", 10, 25), message(2, "s2", "delete", 10, 26)],
+                  [message(3, "s3", "delete", 10, 11), message(1, "s1", "delete", 10, 25)],
+                  [message(4, "s4", "delete", 9, 10), message(5, "s5", "delete", 10, 12)]]
+    for i, delivery in enumerate(deliveries):
+        spark.createDataFrame(delivery, UPDATE_SCHEMA).write.parquet(f"{landing}/delivery={i}")
+        run(S.start_daily_change_counts(spark, f"{landing}/*", out, checkpoint))
+    counts = {r.sent_day.day: r.messages for r in S.daily_counts(spark, out).collect()}
+    assert counts == {9: 1, 10: 4}
