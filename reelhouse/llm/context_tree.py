@@ -46,7 +46,10 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     """ln gamma(x) for x >= 0.5, by Stirling's series at x + 8."""
     y = x + 8
     series = (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y ** 3) + 1 / (1260 * y ** 5)
-    return series - np.log(np.prod([x + k for k in range(8)], axis=0))
+    steps = x.copy()
+    for k in range(1, 8):
+        steps *= x + k
+    return series - np.log(steps)
 
 
 def _choices(keys: np.ndarray, depth: int) -> list[np.ndarray]:
@@ -64,16 +67,20 @@ class ContextTree:
 
     @classmethod
     def from_counts(cls, keys: np.ndarray, counts: np.ndarray) -> "ContextTree":
-        nodes, tallies = [], []
-        bits = np.concatenate([keys >> (7 - k) & 1 for k in range(8)])
-        for depth in range(DEPTH + 1):
-            node, place = np.unique(np.concatenate(_choices(keys, depth)), return_inverse=True)
-            weight = np.tile(counts, 8).astype(float)
-            nodes.append(node)
-            tallies.append(np.stack([np.bincount(place, weight * (bits == b), len(node)) for b in (0, 1)]))
+        nodes, tallies, parent = [None] * (DEPTH + 1), [None] * (DEPTH + 1), [None] * (DEPTH + 1)
+        deepest, ways = [], []
+        for k, node in enumerate(_choices(keys, DEPTH)):
+            node, place = np.unique(node, return_inverse=True)
+            bit = keys >> (7 - k) & 1
+            deepest.append(node)
+            ways.append(np.stack([np.bincount(place, counts * (bit == b), len(node)) for b in (0, 1)]))
+        order = np.argsort(np.concatenate(deepest))
+        nodes[DEPTH], tallies[DEPTH] = np.concatenate(deepest)[order], np.concatenate(ways, axis=1)[:, order]
+        for d in range(DEPTH, 0, -1):  # a shorter context has the sum of those that it ends
+            context = (nodes[d] >> 8) & ((1 << _BITS * (d - 1)) - 1)
+            nodes[d - 1], parent[d] = np.unique(context << 8 | nodes[d] & 255, return_inverse=True)
+            tallies[d - 1] = np.stack([np.bincount(parent[d], t, len(nodes[d - 1])) for t in tallies[d]])
         own = [_log_gamma(t[0] + 0.5) + _log_gamma(t[1] + 0.5) - np.log(np.pi) - _log_gamma(t.sum(axis=0) + 1) for t in tallies]
-        parent = [None, *[np.searchsorted(nodes[d - 1], ((nodes[d] >> 8) & ((1 << _BITS * (d - 1)) - 1)) << 8 | nodes[d] & 255)
-                          for d in range(1, DEPTH + 1)]]
         stay, weighted = [np.ones(len(nodes[DEPTH]))], own[DEPTH]
         for d in range(DEPTH - 1, -1, -1):
             below = np.bincount(parent[d + 1], weighted, len(nodes[d]))
@@ -124,7 +131,7 @@ def _training_counts(documents: DataFrame) -> DataFrame:
             .groupBy("kind", "key").agg(F.sum("n").alias("n")))
 
 
-def language_scores(documents: DataFrame, held_out: str, common_words: int = 500_000) -> DataFrame:
+def language_scores(documents: DataFrame, held_out: str, common_words: int = 250_000) -> DataFrame:
     """Scores of every whole text by models learned from the rows where column ``held_out`` is false.
 
     doc_id, held_out, n_tokens (words and one end), n_known (tokens seen in
