@@ -22,7 +22,7 @@ from reelhouse.llm.text import mix, slices, utf8
 
 _ANCHOR = 48
 _PIECE = 1 << 18
-_FILTER_BITS = 27
+_FILTER_BITS = 25
 _CHUNK_BITS = 22
 _SLICE = 8 << 20
 _GROUP = 8192
