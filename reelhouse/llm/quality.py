@@ -98,7 +98,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, max_rows: int = 10_000,
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
 
     def describe(batches):
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=4 << 20):
             flat = pa.array(text_features(batch.column("text")).ravel(), pa.float64())
             at = pa.array(np.arange(batch.num_rows + 1) * FEATURES, pa.int32())
             yield pa.RecordBatch.from_arrays([batch.column("quality"), pa.ListArray.from_arrays(at, flat)], ["quality", "features"])
@@ -114,7 +114,7 @@ def quality_scores(documents: DataFrame, model: QualityModel) -> DataFrame:
     """doc_id and score (0 to 1; higher: better) of every whole text; null counts as empty."""
 
     def judge(batches):
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=4 << 20):
             scores = model.score(text_features(batch.column("text")))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
 
@@ -125,7 +125,7 @@ def good_documents(documents: DataFrame, model: QualityModel) -> DataFrame:
     """The rows of ``documents`` whose text scores at least the model's threshold, with all their columns."""
 
     def keep(batches):
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=4 << 20):
             yield batch.filter(pa.array(model.score(text_features(batch.column("text"))) >= model.threshold))
 
     return documents.mapInArrow(keep, documents.schema)

@@ -56,7 +56,7 @@ def document_counts(documents: DataFrame, host: str = "source") -> DataFrame:
     """doc_id, host and the counts that the rules use, from each whole text (null counts as empty)."""
 
     def count(batches):
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=4 << 20):
             texts = batch.column("text")
             raw, at = utf8(texts)
             found = words(texts)
