@@ -3,13 +3,15 @@
 Documents with the same shingles form one class, whatever their number.  Only
 classes are compared.  A band bucket is searched in one pass over its
 signatures, which gives out few pairs: first a spanning tree of its likely
-links, then, once those are checked and joined, all other pairs that the
-signatures can't rule out and that aren't already in one component.
+links, then, once those are checked and joined, the other pairs that may link
+two components.  This second search also has the smallest shingle hashes of
+each text, which are the whole set of a short one.
 """
 
 from __future__ import annotations
 
 import math
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,7 @@ from reelhouse.llm.text import byte_hashes, mix, slices, words
 HASHES = 192
 _BATCH = 32
 _PART = 1024
+_LOWEST = 256
 
 
 def _hash_family() -> tuple[np.ndarray, np.ndarray]:
@@ -137,16 +140,56 @@ def _likely(signs: np.ndarray, one: np.ndarray, least: list[int]) -> np.ndarray:
     return matches
 
 
-def _bucket_pairs(nodes: np.ndarray, groups: np.ndarray, signs: np.ndarray, least: list[int], tree: bool):
-    """Pairs of places in one bucket: a spanning forest of the likeliest links, or all that may be links between groups."""
-    n = len(nodes)
-    if not tree:
-        for i in range(n - 1):
-            later = i + 1 + np.flatnonzero(groups[i + 1:] != groups[i])
-            if len(later):
-                for j in later[_likely(signs[later], signs[i], least) >= 0]:
-                    yield i, j
-        return
+def lowest(shingles: np.ndarray) -> np.ndarray:
+    """The smallest of the sorted shingle hashes, cut to 32 bits."""
+    return (shingles[:_LOWEST] >> np.uint64(32)).astype(np.uint32)
+
+
+def compare_lowest(one: np.ndarray, others: list[np.ndarray], percent: int, miss: float) -> np.ndarray:
+    """For each of ``others``: 0 if it can't be a link of ``one``, 2 if it surely is, 1 if the whole texts must tell.
+
+    Up to the largest hash that both lists cover, they show all hashes of both
+    sets: a random sample of the union, or all of it if both lists are whole.
+    """
+    full = 1 << 32
+    covered = np.array([x[-1] if len(x) == _LOWEST else full for x in others], np.int64)
+    covered = np.minimum(covered, int(one[-1]) if len(one) == _LOWEST else full)
+    sizes = np.array([len(x) for x in others])
+    flat, of = np.concatenate(others), np.repeat(np.arange(len(others)), sizes)
+    seen = flat <= covered[of]
+    common = np.bincount(of[seen & np.isin(flat, one)], minlength=len(others))
+    union = np.bincount(of[seen], minlength=len(others)) + np.searchsorted(one, covered, side="right") - common
+    whole = covered == full
+    # The normal bound is wider than the binomial one by the slack of a few hashes.
+    share, sigmas = percent / 100, NormalDist().inv_cdf(1 - miss)
+    fewest = share * union - sigmas * np.sqrt(share * (1 - share) * union) - 2
+    may = np.where(whole, 100 * (common + 1) >= percent * (union - 1), common >= fewest)
+    # One hash is allowed to be equal by chance.
+    sure = whole & (100 * (common - 1) >= percent * (union + 1))
+    return may.astype(np.int64) + sure
+
+
+def _links_between(groups: np.ndarray, signs: np.ndarray, lows: list[np.ndarray], least: list[int], percent: int, miss: float):
+    """Pairs of places in one bucket that may link two groups; groups surely linked count as one from then on."""
+    groups = groups.copy()
+    for i in range(len(groups) - 1):
+        later = i + 1 + np.flatnonzero(groups[i + 1:] != groups[i])
+        later = later[_likely(signs[later], signs[i], least) >= 0]
+        if not len(later):
+            continue
+        found = compare_lowest(lows[i], [lows[j] for j in later], percent, miss)
+        for j in later[found == 2]:
+            if groups[j] != groups[i]:
+                yield i, j
+                groups[groups == groups[j]] = groups[i]
+        for j in later[found == 1]:
+            if groups[j] != groups[i]:
+                yield i, j
+
+
+def _likeliest_links(signs: np.ndarray, least: list[int]):
+    """Pairs of places in one bucket: a spanning forest of the likeliest links."""
+    n = len(signs)
     best, source, outside = np.full(n, -1), np.zeros(n, np.int64), np.ones(n, bool)
     for _ in range(n):
         at = int(np.where(outside, best, -2).argmax())
@@ -159,8 +202,11 @@ def _bucket_pairs(nodes: np.ndarray, groups: np.ndarray, signs: np.ndarray, leas
         best[rest[nearer]], source[rest[nearer]] = matches[nearer], at
 
 
-def _candidates(buckets: DataFrame, least: list[int], tree: bool) -> DataFrame:
-    """Distinct pairs (a < b) from buckets (band, kind, component, signature)."""
+def _candidates(buckets: DataFrame, pairs_of) -> DataFrame:
+    """Distinct pairs (a < b) of kinds from buckets (band, kind, component, signature, lowest).
+
+    ``pairs_of(components, signatures, lowest)`` gives the pairs of places in one bucket.
+    """
 
     def search(batches):
         held = None
@@ -176,11 +222,12 @@ def _candidates(buckets: DataFrame, least: list[int], tree: bool) -> DataFrame:
     def found(table):
         band, kind, component = (table[c].to_numpy() for c in ("band", "kind", "component"))
         signs = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(-1, HASHES)
+        lows = [np.frombuffer(x or b"", np.uint32) for x in table["lowest"].to_pylist()]
         pairs = set()
         edges = np.flatnonzero(np.diff(band)) + 1
         for a, b in zip([0, *edges], [*edges, len(band)]):
             if b - a > 1 and (component[a:b] != component[a]).any():
-                for i, j in _bucket_pairs(kind[a:b], component[a:b], signs[a:b], least, tree):
+                for i, j in pairs_of(component[a:b], signs[a:b], lows[a:b]):
                     x, y = int(kind[a + i]), int(kind[a + j])
                     pairs.add((min(x, y), max(x, y)))
         rows = np.array(list(pairs), np.int64).reshape(-1, 2)
@@ -190,6 +237,15 @@ def _candidates(buckets: DataFrame, least: list[int], tree: bool) -> DataFrame:
             .mapInArrow(search, "a long, b long").distinct())
 
 
+def _lowest_hashes(texts: DataFrame, shingle_words: int) -> DataFrame:
+    def take(batches):
+        for batch in slices(batches, max_bytes=4 << 20):
+            low = [lowest(x).tobytes() for x in shingle_sets(batch.column("text"), shingle_words)]
+            yield pa.RecordBatch.from_arrays([batch.column("kind"), pa.array(low, pa.binary())], ["kind", "lowest"])
+
+    return texts.mapInArrow(take, "kind long, lowest binary")
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs whose whole texts have 100 * intersection >= percent * union."""
 
@@ -230,12 +286,18 @@ def near_copies(documents: DataFrame, shingle_words: int = 5, percent: int = 80,
     whole = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     texts = stage(whole.join(members, "doc_id").select("kind", "text"))
 
-    own = buckets.select("band", "kind", F.col("kind").alias("component"), "signature")
-    links = stage(_confirmed(_candidates(own, least, tree=True), texts, shingle_words, percent))
+    own = buckets.select("band", "kind", F.col("kind").alias("component"), "signature", F.lit(None).cast("binary").alias("lowest"))
+    likeliest = _candidates(own, lambda groups, signs, lows: _likeliest_links(signs, least))
+    links = stage(_confirmed(likeliest, texts, shingle_words, percent))
     joined = components(links).withColumnRenamed("node", "kind")
-    grouped = (buckets.select("band", "kind", "signature").join(joined, "kind", "left")
-               .select("band", "kind", F.coalesce("component", "kind").alias("component"), "signature"))
-    more = stage(_confirmed(_candidates(grouped, least, tree=False), texts, shingle_words, percent))
+    grouped = stage(buckets.select("band", "kind").join(joined, "kind", "left")
+                    .select("band", "kind", F.coalesce("component", "kind").alias("component")))
+    parted = grouped.groupBy("band").agg(F.min("component").alias("_a"), F.max("component").alias("_b")).where("_a < _b").select("band")
+    open_ = stage(grouped.join(parted, "band", "left_semi"))
+    lows = _lowest_hashes(texts.join(open_.select("kind").distinct(), "kind", "left_semi"), shingle_words)
+    described = open_.join(classes.select("kind", "signature"), "kind").join(lows, "kind")
+    between = _candidates(described, lambda groups, signs, lows: _links_between(groups, signs, lows, least, percent, miss))
+    more = stage(_confirmed(between, texts, shingle_words, percent))
     if not more.isEmpty():
         joined = components(links.union(more)).withColumnRenamed("node", "kind")
 

@@ -13,7 +13,7 @@ from reelhouse.llm import ans, repeats
 from reelhouse.llm.context_tree import language_scores
 from reelhouse.llm.lengths import length_histogram
 from reelhouse.llm.mixing import mixed_documents
-from reelhouse.llm.near_copies import near_copies, shingle_sets
+from reelhouse.llm.near_copies import compare_lowest, lowest, near_copies, shingle_sets
 from reelhouse.llm.neighbours import nearest
 from reelhouse.llm.packing import packed_pieces, packed_sequences, plan_sequences
 from reelhouse.llm.quality import fit_preferences, text_features
@@ -114,6 +114,46 @@ def test_near_copies_match_all_pairs(documents, empty):
     assert near_copies(empty).count() == 0
 
 
+def _components(sets: list[np.ndarray], percent: int) -> list[int]:
+    """The smallest place reachable from each set, by comparing all pairs."""
+    lead = list(range(len(sets)))
+    for i, x in enumerate(sets):
+        for j in range(i):
+            common = len(np.intersect1d(x, sets[j]))
+            if 100 * common >= percent * (len(x) + len(sets[j]) - common):
+                a, b = sorted((lead[i], lead[j]))
+                lead = [a if k == b else k for k in lead]
+    return lead
+
+
+def test_large_family_of_near_copies_matches_all_pairs(spark):
+    rng = np.random.default_rng(3)
+    texts = []
+    for size in (90, 700):  # made-up originals, each with many differently edited copies
+        original = [f"w{k}" for k in rng.integers(0, 5000, size)]
+        for _ in range(150):
+            copy = list(original)
+            for at in rng.integers(0, size, rng.integers(0, size // 15)):
+                copy[at] = f"edit{rng.integers(1000)}"
+            texts.append(" ".join(copy))
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_copies(frame, 3, 85).toPandas().set_index("doc_id")["component_id"].sort_index().tolist()
+    assert found == _components(shingle_sets(pa.array(texts), 3), 85)
+
+
+def test_lowest_hashes_never_rule_out_a_link():
+    rng = np.random.default_rng(4)
+    for size in (5, 100, 256, 3000):
+        base = rng.integers(0, 2**64, size, np.uint64)
+        others = [np.unique(np.append(base[k:], rng.integers(0, 2**64, k, np.uint64))) for k in range(0, size // 3 + 1, max(size // 50, 1))]
+        base = np.unique(base)
+        verdicts = compare_lowest(lowest(base), [lowest(x) for x in others], 85, 1e-5)
+        for other, verdict in zip(others, verdicts):
+            common = len(np.intersect1d(base, other))
+            linked = 100 * common >= 85 * (len(base) + len(other) - common)
+            assert verdict != 0 if linked else verdict != 2
+
+
 @pytest.mark.parametrize("group", [8192, 2])
 def test_repeated_passages_match_brute_force(documents, empty, monkeypatch, group):
     monkeypatch.setattr(repeats, "_GROUP", group)  # 2: common anchors are dealt to several parts
