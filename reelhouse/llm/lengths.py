@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelhouse.llm.storage import stage
 from reelhouse.llm.text import slices
 from reelhouse.llm.tokens import default_path, tokenizer
 
@@ -32,8 +33,9 @@ def length_histogram(lengths: DataFrame, span: int = 1024) -> DataFrame:
     Running sums add the totals of whole spans of lengths to those inside a
     span, so no task sees every length.  An empty table gives no rows.
     """
-    counts = (lengths.groupBy("length").agg(F.count("*").alias("documents"))
-              .withColumn("_span", F.floor(F.col("length") / span)))
+    # Stored, as both sums below read it and the texts should be encoded once.
+    counts = stage(lengths.groupBy("length").agg(F.count("*").alias("documents"))
+                   .withColumn("_span", F.floor(F.col("length") / span)))
     sums = [F.sum("documents").alias("_d"), F.sum(F.col("documents") * F.col("length")).alias("_t")]
     spans = counts.groupBy("_span").agg(*sums)
     below = Window.orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
