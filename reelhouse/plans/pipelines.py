@@ -23,7 +23,7 @@ from reelhouse.plans import star as S
 from reelhouse.plans.normalize import (CatalogFrames, actor_map_from_clean, clean_titles,
                                        country_map_from_clean, genre_map_from_clean, titles_from_clean)
 from reelhouse.schema import COLUMN_COMMENTS, TABLE_COMMENTS, TITLES_COLUMNS
-from reelhouse.sources.csv_files import parse_catalog_files
+from reelhouse.sources.csv_files import checked_records, split_records
 from reelhouse.sources.store import Run, Store, TableSpec
 
 NORMALIZED_TABLES = ("titles", "actors", "genres", "countries",
@@ -97,9 +97,9 @@ def table_comments(store: Store, dataset: str) -> DataFrame:
 # --- CSV deliveries ----------------------------------------------------------
 
 def ingest_catalog_files(store: Store, files: DataFrame, dataset: str = "ingest") -> DataFrame:
-    """Parse delivered CSV files; write good records, quarantine and per-file counts together."""
-    good, bad, per_file = parse_catalog_files(files)
+    """Parse delivered CSV files once; write good records, quarantine and per-file counts together."""
     run = store.new_run(dataset)
+    good, bad, per_file = split_records(files, run.write(checked_records(files), "checked_records"))
     written = {
         "raw_titles": run.write(good, "raw_titles"),
         "quarantine": run.write(bad, "quarantine"),
@@ -116,16 +116,14 @@ def write_normalized(run: Run, raw: DataFrame) -> dict[str, DataFrame]:
 
     The cleaned records are written once (this is where an unparseable date
     or duration fails the job) and every other table starts from that copy.
-    Titles and maps are clustered by ``show_id`` so later joins between them
-    find matching keys in matching files.
+    :func:`join_layout` is the layout for repeated joins on ``show_id``.
     """
-    by_show = TableSpec(cluster_by=["show_id"], sort_by=["show_id"])
     clean = run.write(clean_titles(raw, strict=True), "clean_titles")
     out = {"clean_titles": clean,
-           "titles": run.write(titles_from_clean(clean), "titles", by_show),
-           "title_actor_map": run.write(actor_map_from_clean(clean), "title_actor_map", by_show),
-           "title_genre_map": run.write(genre_map_from_clean(clean), "title_genre_map", by_show),
-           "title_country_map": run.write(country_map_from_clean(clean), "title_country_map", by_show)}
+           "titles": run.write(titles_from_clean(clean), "titles"),
+           "title_actor_map": run.write(actor_map_from_clean(clean), "title_actor_map"),
+           "title_genre_map": run.write(genre_map_from_clean(clean), "title_genre_map"),
+           "title_country_map": run.write(country_map_from_clean(clean), "title_country_map")}
     out["actors"] = run.write(out["title_actor_map"].select("actor_name").distinct(), "actors")
     out["genres"] = run.write(out["title_genre_map"].select("genre_name").distinct(), "genres")
     out["countries"] = run.write(out["title_country_map"].select("country_name").distinct(), "countries")
@@ -277,9 +275,9 @@ def filter_layout(store: Store, titles: DataFrame, dataset: str = "filtered") ->
     """Write titles partitioned by type and year added, sorted by director within files.
 
     A NULL and an empty partition value are stored alike, so ``_type_blank``
-    records which one a NULL-type partition holds; :func:`read_filter_layout`
-    restores exact values.  Filters on ``type`` and ``year_added`` prune
-    partitions.
+    records which rows of the NULL-type partition had an empty type;
+    :func:`read_filter_layout` restores exact values.  Filters on ``type`` and
+    ``year_added`` of the returned frame prune partitions.
     """
     run = store.new_run(dataset)
     marked = titles.withColumn("_type_blank", F.col("type") == "")
@@ -298,17 +296,21 @@ def filter_layout(store: Store, titles: DataFrame, dataset: str = "filtered") ->
 
 def read_filter_layout(spark: SparkSession, path: str, like: DataFrame,
                        type_value: str | None = None, year: int | None = None) -> DataFrame:
-    """Read a filter-layout titles table, optionally filtered by type and year (pruning partitions)."""
-    schema = like.schema.add("_type_blank", "boolean")
-    df = spark.read.schema(schema).parquet(path)
-    if type_value == "":
-        df = df.where(F.col("type").isNull() & F.col("_type_blank"))
-    elif type_value is not None:
+    """Read a filter-layout titles table, optionally filtered by type and year.
+
+    Empty types are restored in a branch of their own, which reads only the
+    NULL-type partition; in the other, ``type`` stays the bare partition
+    column, so any later filter on it skips partitions too.
+    """
+    stored = spark.read.schema(like.schema.add("_type_blank", "boolean")).parquet(path)
+    kept = stored.where(F.col("type").isNotNull() | F.col("_type_blank").isNull())
+    blank = stored.where(F.col("type").isNull() & F.col("_type_blank")).withColumn("type", F.lit(""))
+    df = kept.select(*TITLES_COLUMNS).unionByName(blank.select(*TITLES_COLUMNS))
+    if type_value is not None:
         df = df.where(F.col("type") == type_value)
     if year is not None:
         df = df.where(F.col("year_added") == year)
-    restored = F.when(F.col("_type_blank"), F.lit("")).otherwise(F.col("type")).alias("type")
-    return df.select(*[restored if c == "type" else F.col(c) for c in TITLES_COLUMNS])
+    return df
 
 
 # --- end-to-end rebuild ------------------------------------------------------

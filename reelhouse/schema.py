@@ -91,4 +91,24 @@ COLUMN_COMMENTS = {
         "listed_in": "Comma-separated genres",
         "description": "Free-text synopsis",
     },
+    "titles": {
+        "show_id": "Source record id",
+        "type": "Content type, Movie or TV Show",
+        "title": "Title without surrounding spaces",
+        "director": "Director, or co-directors joined by commas; Unknown if missing",
+        "date_added_clean": "Date added to the catalog",
+        "year_added": "Year of the date added",
+        "month_added": "Month of the date added, 1 to 12",
+        "release_year": "Year of release",
+        "rating": "Audience rating",
+        "duration_minutes": "Running time of a film in minutes",
+        "seasons": "Number of seasons of a show",
+        "description": "Free-text synopsis",
+    },
+    "actors": {"actor_name": "Name as listed in casts"},
+    "genres": {"genre_name": "Name as listed in genre lists"},
+    "countries": {"country_name": "Name as listed in country lists"},
+    "title_actor_map": {"show_id": "Title that lists the actor", "actor_name": "One element of its cast list"},
+    "title_genre_map": {"show_id": "Title that lists the genre", "genre_name": "One element of its genre list"},
+    "title_country_map": {"show_id": "Title that lists the country", "country_name": "One element of its country list"},
 }

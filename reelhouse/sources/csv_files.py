@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 import sys
 from collections.abc import Iterator
 
@@ -34,17 +35,27 @@ BOM = "﻿"
 ROWS_PER_BATCH = 4096
 
 csv.field_size_limit(sys.maxsize)
+_LONE_CR = re.compile("\r(?!\n)")
 
 
 def tokenize_body(body: str) -> Iterator[list[str | None]]:
-    """Records of one CSV file after its header; blank lines are skipped."""
+    """Records of one CSV file after its header; blank lines are skipped.
+
+    Only LF and CRLF end a line.  The ``csv`` module would also end one at a
+    carriage return on its own, so a character that the file lacks stands in
+    for those while it is read.
+    """
     if body.startswith(BOM):
         body = body[1:]
+    stand_in = None
+    if _LONE_CR.search(body):
+        stand_in = next(c for c in map(chr, range(0xE000, sys.maxunicode)) if c not in body)
+        body = _LONE_CR.sub(stand_in, body)
     reader = csv.reader(io.StringIO(body, newline=""), quoting=csv.QUOTE_NOTNULL)
     for i, record in enumerate(reader):
         if i == 0 or not record:
             continue
-        yield record
+        yield [v and v.replace(stand_in, "\r") for v in record] if stand_in else record
 
 
 def _tokenize_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -104,10 +115,19 @@ def file_counts(files: DataFrame, checked: DataFrame) -> DataFrame:
             .fillna(0, ["good_records", "bad_records"]))
 
 
+def checked_records(files: DataFrame) -> DataFrame:
+    """Every record of a set of deliveries with its check.  Store it before using it more than once."""
+    return with_record_check(tokenize_files(files))
+
+
+def split_records(files: DataFrame, checked: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(good records, quarantined records, per-file counts) of the checked records of ``files``."""
+    return good_records(checked), bad_records(checked), file_counts(files, checked)
+
+
 def parse_catalog_files(files: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(good records, quarantined records, per-file counts) of a set of deliveries."""
-    checked = with_record_check(tokenize_files(files))
-    return good_records(checked), bad_records(checked), file_counts(files, checked)
+    return split_records(files, checked_records(files))
 
 
 def body_identity(body: str = "body"):

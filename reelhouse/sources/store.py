@@ -3,13 +3,15 @@
 Every run of a job writes its tables to a fresh folder
 ``<root>/<dataset>/runs/<run_id>/<table>``.  Nothing there is visible to
 readers until the run is *published*: a commit record naming the run is
-appended to ``<root>/<dataset>/_commits``.  Readers take the newest committed
-run, so a job that stops midway leaves the previous tables in place and a
+appended to ``<root>/<dataset>/_commits``.  Readers take the run committed
+last, so a job that stops midway leaves the previous tables in place and a
 rerun simply writes a new run.  Several tables therefore appear together or
 not at all.
 
 Published tables are also registered by name in the session catalog, in a
-database per dataset, so they can be read with ``spark.table``.
+database per dataset, so they can be read with ``spark.table``.  Those names
+are switched one after another; :meth:`Store.table` goes by the commit record
+and never mixes runs.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +31,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("path", T.StringType()),
     T.StructField("row_count", T.LongType()),
+    T.StructField("commit_id", T.StringType()),
 ])
 
 
@@ -113,7 +117,8 @@ class Store:
         return Run(self, dataset)
 
     def commit(self, dataset: str, run_id: str, tables: Mapping[str, tuple[str, int]]) -> None:
-        rows = [(run_id, name, path, count) for name, (path, count) in tables.items()]
+        commit_id = new_run_id()
+        rows = [(run_id, name, path, count, commit_id) for name, (path, count) in tables.items()]
         (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").json(f"{self.dataset_dir(dataset)}/_commits"))
         for name, (path, _count) in tables.items():
@@ -123,15 +128,15 @@ class Store:
         return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.dataset_dir(dataset)}/_commits")
 
     def current(self, dataset: str) -> dict[str, tuple[str, int]]:
-        """Path and row count of every table of the newest committed run."""
+        """Path and row count of every table of the run committed last."""
         try:
-            log = self.commits(dataset)
-            latest = log.agg(F.max("run_id")).first()[0]
-        except Exception:  # no commit yet
-            return {}
-        if latest is None:
-            return {}
-        rows = log.where(F.col("run_id") == latest).collect()  # one row per table of one run
+            log = self.commits(dataset).withColumn("commit_id", F.coalesce("commit_id", "run_id"))
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return {}  # no commit yet
+        latest = log.agg(F.max("commit_id")).first()[0]
+        rows = log.where(F.col("commit_id") == latest).collect()  # one row per table of one run
         return {r.table_name: (r.path, r.row_count) for r in rows}
 
     def read(self, dataset: str, table: str) -> DataFrame:
@@ -141,18 +146,32 @@ class Store:
         return self.spark.read.parquet(tables[table][0])
 
     def register(self, dataset: str, table: str, path: str) -> None:
-        """Point the catalog name ``reelhouse_<dataset>.<table>`` at ``path``."""
+        """Point the catalog name ``reelhouse_<dataset>.<table>`` at ``path``.
+
+        The partitions of a partitioned table keep their own paths, so its
+        entry is made anew; the files of the earlier run stay.
+        """
         db = self.database(dataset)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION {_quote(self.dataset_dir(dataset) + '/_db')}")
         name = f"{db}.{table}"
-        if self.spark.catalog.tableExists(name):
+        exists = self.spark.catalog.tableExists(name)
+        if exists and self._is_partitioned(name):
+            self.spark.sql(f"DROP TABLE {name}")
+            exists = False
+        if exists:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quote(path)}")
             self.spark.sql(f"REFRESH TABLE {name}")
         else:
             self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION {_quote(path)}")
+            if self._is_partitioned(name):
+                self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+
+    def _is_partitioned(self, name: str) -> bool:
+        return any(c.isPartition for c in self.spark.catalog.listColumns(name))
 
     def table(self, dataset: str, table: str) -> DataFrame:
-        return self.spark.table(f"{self.database(dataset)}.{table}")
+        """The published table by name, from the run committed last."""
+        return self.read(dataset, table)
 
     def comment(self, dataset: str, table: str, comment: str | None,
                 column_comments: Mapping[str, str] | None = None) -> None:

@@ -72,6 +72,15 @@ def test_csv_round_trip_is_exact(spark):
                                                         ("a/two.csv", 1, 0)]
 
 
+def test_csv_keeps_lone_carriage_returns(spark):
+    body = 'header\r\nr1,Movie,one\rtwo,"three\rfour",,,,2001,,,,"a\r\nb"\r\nr2,Movie,x,,,,,2002,,,,\n'  # made up
+    files = spark.createDataFrame([("cr.csv", body)], "file_name string, body string")
+    good, bad, _ = parse_catalog_files(files)
+    got = {r.show_id: (r.title, r.director, r.description) for r in good.collect()}
+    assert got == {"r1": ("one\rtwo", "three\rfour", "a\r\nb"), "r2": ("x", None, None)}
+    assert bad.count() == 0
+
+
 def test_csv_bad_records_go_to_quarantine(spark):
     rows = [GOOD[0], ("c9", "Movie", "t", None, None, None, None, "zz", None, None, None, None)]
     body = _csv(rows) + '"c10","Movie","only eleven",,,,,2001,,,\n' + ",".join(['"x"'] * 13) + "\n"
@@ -293,4 +302,4 @@ def test_table_comments_describe_every_table(spark, small):
     rows = jobs.table_comments(spark, small).collect()
     tables = {r.table_name for r in rows}
     assert {"raw_titles", "titles", "title_actor_map"} <= tables
-    assert all(r.comment for r in rows if r.column_name is None)
+    assert all(r.comment for r in rows)

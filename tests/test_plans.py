@@ -70,6 +70,17 @@ def test_filter_layout_prunes_partitions(spark, data_dir):
     assert "PartitionFilters: [isnotnull(type" in text and "year_added" in text.split("PartitionFilters")[1]
     expected = titles.where("type = 'Movie' AND year_added = 2020")
     assert sorted(map(tuple, movies_2020.collect())) == sorted(map(tuple, expected.collect()))
+    filters = plan(back.where("type = 'Movie' AND year_added = 2020")).split("PartitionFilters: ")[1].split("\n")[0]
+    assert "type" in filters and "year_added" in filters
+
+
+def test_partitioned_tables_are_whole_by_name(spark, data_dir):
+    for _ in range(2):  # the second run replaces the first one's partitions
+        back = jobs.filter_layout(spark, data_dir)
+        named = spark.table(f"{Store(spark).database('filtered')}.titles")
+        assert named.count() == back.count() > 0
+        assert {f.split("/runs/")[1].split("/")[0] for f in named.inputFiles()} == {
+            f.split("/runs/")[1].split("/")[0] for f in back.inputFiles()}
 
 
 def test_bucketed_layout_joins_without_shuffle(spark, data_dir):
