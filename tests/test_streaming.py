@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 from datetime import datetime
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from reelhouse.plans import updates as U
 from reelhouse.schema import UPDATE_SCHEMA
 from reelhouse.streaming import jobs as S
@@ -41,8 +44,8 @@ def test_upserts_match_the_batch_merge(spark, scratch_dir):
     S._initialize_catalog(spark, base, out, buckets=4)
     frames = [spark.createDataFrame(b, UPDATE_SCHEMA) for b in BATCHES]
     for frame in frames:
-        S.upsert_winners(spark, U.winning_messages(frame), out, buckets=4)
-    S.upsert_winners(spark, U.winning_messages(frames[1]), out, buckets=4)  # a re-run batch
+        S.upsert_winners(spark, U.winning_messages(frame), out)
+    S.upsert_winners(spark, U.winning_messages(frames[1]), out)  # a re-run batch
     everything = frames[0].unionByName(frames[1])
     assert rows(S.current_catalog(spark, out)) == rows(U.merge_updates(base, everything))
     titles = {r.show_id: r.title for r in S.current_catalog(spark, out).collect()}
@@ -60,6 +63,26 @@ def test_stream_resumes_from_its_checkpoint(spark, scratch_dir):
     assert rows(S.current_catalog(spark, out)) == rows(U.merge_updates(base, everything))
 
 
+def test_a_stop_before_the_switch_loses_no_title(spark, scratch_dir, monkeypatch):
+    base = raw_frame(spark, BASE)
+    landing, out, checkpoint = (os.path.join(scratch_dir, d) for d in ("landing", "out", "checkpoint"))
+    S._initialize_catalog(spark, base, out, buckets=1)
+    before = rows(S.current_catalog(spark, out))
+    spark.createDataFrame(BATCHES[0], UPDATE_SCHEMA).write.parquet(f"{landing}/delivery=0")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(S, "_commit", stop)
+        with pytest.raises(StreamingQueryException):
+            run(S.start_catalog_updates(spark, f"{landing}/*", base, out, checkpoint))
+    assert rows(S.current_catalog(spark, out)) == before
+    run(S.start_catalog_updates(spark, f"{landing}/*", base, out, checkpoint))
+    merged = U.merge_updates(base, spark.createDataFrame(BATCHES[0], UPDATE_SCHEMA))
+    assert rows(S.current_catalog(spark, out)) == rows(merged)
+
+
 def test_day_counts_include_messages_that_come_weeks_late(spark, scratch_dir):
     landing, out, checkpoint = (os.path.join(scratch_dir, d) for d in ("landing", "out", "checkpoint"))
     # Made-up deliveries whose arrival times run backwards, with one repeat; the stream restarts for each.
