@@ -303,3 +303,22 @@ def test_table_comments_describe_every_table(spark, small):
     tables = {r.table_name for r in rows}
     assert {"raw_titles", "titles", "title_actor_map"} <= tables
     assert all(r.comment for r in rows)
+
+
+# --- jobs that publish several tables ------------------------------------------
+
+def test_search_index_build_stores_every_term(spark, small):
+    counts = {r.table_name: r.row_count for r in jobs.search_index_build(spark, small).collect()}
+    assert counts["search_terms"] == jobs.titles(spark, small).count()
+    stored = jobs._store(spark).read("search", "search_postings")
+    assert stored.count() == counts["search_postings"]
+    assert sorted(map(repr, stored.collect())) == sorted(map(repr, jobs.search_postings(spark, small).collect()))
+
+
+def test_warehouse_rebuild_starts_from_the_merged_catalog(spark, small):
+    counts = {r.table_name: r.row_count for r in jobs.catalog_warehouse_rebuild(spark, small).collect()}
+    merged = {r.show_id for r in jobs.catalog_update_merge(spark, small).select("show_id").collect()}
+    store = jobs._store(spark)
+    for table in ("raw_titles", "titles", "fact_titles", "search_terms"):
+        ids = [r.show_id for r in store.read("warehouse", table).select("show_id").collect()]
+        assert len(ids) == counts[table] == len(merged) and set(ids) == merged
