@@ -1,45 +1,71 @@
-"""Context-tree weighting of bytes, with a smoothed word model as its measure.
-
-The model predicts the bytes of each lower-cased word and the blank or the end
-after it.  A byte is eight yes-no choices.  For each choice, the tree holds how
-often it went either way after the last 0, 1, ... ``DEPTH`` bytes of the word;
-each node mixes its own Krichevsky-Trofimov estimate with those of the longer
-contexts below it.  The longest context is the whole word: its own frequency is
-mixed in with the share of words that training text had seen before.  Context bytes count by their low five bits, which keeps
-letters apart and bounds the tree whatever the size of the corpus.
+"""Context-tree weighting of bytes over running text, beside a smoothed word model as its measure.
+
+The model predicts the bytes of each lower-cased text, with single blanks
+between its words, and the end.  A byte is eight yes-no choices.  For each
+choice, the tree holds how often it went either way after the last 0, 1, ...
+``DEPTH`` bytes, whatever words they belong to; each node mixes its own
+Krichevsky-Trofimov estimate with those of the longer contexts below it.
+
+The tree grows with the corpus, so it is never in one place.  Contexts with the
+same last ``_CUT`` bytes form a branch.  Branches are dealt to buckets, which
+are counted, weighted and looked up by tasks of their own; only the nodes above
+them, with fewer bytes of context, are gathered.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm.storage import stage
-from reelhouse.llm.text import byte_hashes, slices, words
+from reelhouse.llm.text import byte_hashes, mix, slices, words
 
-DEPTH = 4
-_BITS = 5
-_END = 0  # the byte after the last word of a text
+DEPTH = 6
+_CUT = 3
+_BUCKETS = 256
+_GROUP = 32 << 20  # bytes of text that share one table of scores
+_GAP = bytes(DEPTH + 1)
 _LN2 = np.log(2)
 
 
-def spelled(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte of each word and the blank after it: context and byte as one number; and where each word starts."""
-    texts = vocabulary.cast(pa.large_binary()).to_pylist()
-    sizes = np.array([len(t) + 1 for t in texts], np.int64)
-    data = np.frombuffer(b" ".join([*texts, b""]), np.uint8).astype(np.int64)
-    starts = np.cumsum(sizes) - sizes
-    place = np.arange(len(data)) - np.repeat(starts, sizes)
-    context = np.zeros(len(data), np.int64)
-    for back in range(1, DEPTH + 1):
-        before = np.zeros(len(data), np.int64)
-        before[back:] = data[:-back] & 31
-        context |= np.where(place >= back, before, 0) << (_BITS * (back - 1))
-    return context << 8 | data, starts
+def spelled(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Context and byte, as one number, for each byte and the end of each text; and how many each text has.
+
+    The last byte before is the highest of the context, so that longer contexts sort below shorter ones.
+    """
+    plain = [b" ".join((t or b"").lower().split()) for t in texts.cast(pa.binary()).to_pylist()]
+    data = _GAP.join([b"", *plain, b""])
+    sizes = np.array([len(t) + 1 for t in plain], np.int64)
+    windows = np.ndarray(len(data) - DEPTH - 1, "<u8", data, strides=(1,)) if plain else np.zeros(0, np.uint64)
+    real = np.ones(len(windows), bool)
+    gaps = np.cumsum(sizes + DEPTH) - DEPTH
+    real[(gaps[:, None] + np.arange(DEPTH)).ravel()] = False
+    windows = windows[real]
+    return ((windows << np.uint64(8) >> np.uint64(16) << np.uint64(8)) | windows >> np.uint64(56)).view(np.int64), sizes
+
+
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys and the sum of each one's counts."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = _runs(keys)
+    return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts
+
+
+def _runs(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts."""
+    return np.flatnonzero(np.append(True, values[1:] != values[:-1])) if len(values) else np.zeros(0, np.int64)
+
+
+def _packed(keys: np.ndarray) -> bytes:
+    """Sorted keys as steps, byte by byte, which compresses well."""
+    return np.diff(keys, prepend=0).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.int64).ravel())
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -52,83 +78,161 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return series - np.log(steps)
 
 
-def _choices(keys: np.ndarray, depth: int) -> list[np.ndarray]:
-    """The tree nodes at ``depth`` of the eight choices of each (context, byte): context, then the bits chosen so far."""
-    context, byte = (keys >> 8) & ((1 << _BITS * depth) - 1), keys & 255
-    return [context << 8 | 1 << k | byte >> (8 - k) for k in range(8)]
-
-
-@dataclass
-class ContextTree:
-    """For each depth, sorted nodes and the chance of a 1 where no deeper node is known."""
-
-    nodes: list[np.ndarray]
-    ones: list[np.ndarray]
-
-    @classmethod
-    def from_counts(cls, keys: np.ndarray, counts: np.ndarray) -> "ContextTree":
-        nodes, tallies, parent = [None] * (DEPTH + 1), [None] * (DEPTH + 1), [None] * (DEPTH + 1)
-        deepest, ways = [], []
-        for k, node in enumerate(_choices(keys, DEPTH)):
-            node, place = np.unique(node, return_inverse=True)
-            bit = keys >> (7 - k) & 1
-            deepest.append(node)
-            ways.append(np.stack([np.bincount(place, counts * (bit == b), len(node)) for b in (0, 1)]))
-        order = np.argsort(np.concatenate(deepest))
-        nodes[DEPTH], tallies[DEPTH] = np.concatenate(deepest)[order], np.concatenate(ways, axis=1)[:, order]
-        for d in range(DEPTH, 0, -1):  # a shorter context has the sum of those that it ends
-            context = (nodes[d] >> 8) & ((1 << _BITS * (d - 1)) - 1)
-            nodes[d - 1], parent[d] = np.unique(context << 8 | nodes[d] & 255, return_inverse=True)
-            tallies[d - 1] = np.stack([np.bincount(parent[d], t, len(nodes[d - 1])) for t in tallies[d]])
-        own = [_log_gamma(t[0] + 0.5) + _log_gamma(t[1] + 0.5) - np.log(np.pi) - _log_gamma(t.sum(axis=0) + 1) for t in tallies]
-        stay, weighted = [np.ones(len(nodes[DEPTH]))], own[DEPTH]
-        for d in range(DEPTH - 1, -1, -1):
-            below = np.bincount(parent[d + 1], weighted, len(nodes[d]))
-            weighted = np.logaddexp(own[d], below) - _LN2
-            stay.insert(0, np.exp(own[d] - _LN2 - weighted))
-        ones, known, rest = [], np.zeros(len(nodes[0])), np.ones(len(nodes[0]))
-        for d in range(DEPTH + 1):
-            if d:
-                known, rest = known[parent[d]], rest[parent[d]]
-            known = known + rest * stay[d] * (tallies[d][1] + 0.5) / (tallies[d].sum(axis=0) + 1)
-            rest = rest * (1 - stay[d])
-            ones.append(known + rest * 0.5)
-        return cls(nodes, ones)
-
-    def log10(self, keys: np.ndarray) -> np.ndarray:
-        """log10 of the chance of each byte after its context."""
+_HALVES, _WHOLES = _log_gamma(np.arange(4096) + 0.5), _log_gamma(np.arange(4096) + 1.0)
+
+
+def _estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """ln of the Krichevsky-Trofimov chance of so many zeros and ones."""
+    both = zeros + ones
+    own = _HALVES[np.minimum(zeros, 4095)] + _HALVES[np.minimum(ones, 4095)] - np.log(np.pi) - _WHOLES[np.minimum(both, 4095)]
+    large = np.flatnonzero(both > 4095)
+    own[large] = _log_gamma(zeros[large] + 0.5) + _log_gamma(ones[large] + 0.5) - np.log(np.pi) - _log_gamma(both[large] + 1.0)
+    return own
+
+
+class _Levels:
+    """Nodes of one tree or branch from depth ``top`` to ``bottom``, each level sorted, with weights from below.
+
+    A node is the bits of the byte chosen so far, after a leading 1, and then the context.
+    """
+
+    def __init__(self, nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, top: int, bottom: int, below: np.ndarray | None = None):
+        self.levels = []
+        for depth in range(bottom, top - 1, -1):
+            own = _estimate(zeros, ones)
+            weighted = own if below is None else np.logaddexp(own, below) - _LN2
+            stay = np.exp(own - _LN2 - weighted) if below is not None else np.ones(len(own))
+            first = _runs(nodes >> 8)
+            parent = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(nodes))))
+            self.levels.append((stay, (ones + 0.5) / (zeros + ones + 1), parent))
+            # What the level above the top gets from this tree.
+            nodes, zeros, ones, below = nodes[first] >> 8, *(np.add.reduceat(x, first) for x in (zeros, ones, weighted))
+        self.above = nodes, zeros, ones, below
+
+    def mixed(self, known: np.ndarray, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For the nodes at the bottom: the chance of a 1 mixed so far, and the weight left for longer contexts."""
+        for stay, chance, parent in reversed(self.levels):
+            known, rest = known[parent], rest[parent]
+            known, rest = known + rest * stay * chance, rest * (1 - stay)
+        return known, rest
+
+
+def _branches(keys: np.ndarray, counts: np.ndarray):
+    """For each of the eight choices: the levels of the branches, each key's node at the bottom, and each key's bit."""
+    for k in range(8):
+        byte = keys & 255
+        nodes = (1 << k | byte >> (8 - k)) << 8 * DEPTH | keys >> 8
+        order = np.argsort(nodes)
+        first, bit = _runs(nodes[order]), keys >> (7 - k) & 1
+        place = np.empty(len(keys), np.int64)
+        place[order] = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(keys))))
+        zeros, ones = (np.add.reduceat((counts * (bit == b))[order], first) for b in (0, 1))
+        yield _Levels(nodes[order][first], zeros, ones, _CUT, DEPTH), place, bit
+
+
+def _bucket(table: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """The keys of each row, and all distinct ones with their counts."""
+    parts = [_unpacked(x) for x in table["keys"].to_pylist()]
+    counts = [np.frombuffer(x, np.uint32).astype(np.int64) for x in table["counts"].to_pylist()]
+    return parts, *_summed(np.concatenate(parts), np.concatenate(counts))
+
+
+def _grams(texts: DataFrame) -> DataFrame:
+    """part, bucket, keys and counts: what follows what in each part's texts; held-out ones count 0 times."""
+
+    def count(batches):
+        held, part = [], None
+        for batch in slices(batches, max_bytes=4 << 20):
+            own = batch.column("part")
+            for value in own.unique().to_pylist():
+                some = batch.filter(pa.compute.equal(own, value))
+                if held and value != part:
+                    yield rows(part, held)
+                    held = []
+                keys, sizes = spelled(some.column("text"))
+                counted = np.repeat(~some.column("held_out").fill_null(True).to_numpy(zero_copy_only=False), sizes)
+                trained, rest = np.sort(keys[counted]), np.sort(keys[~counted])
+                first, rest = _runs(trained), rest[_runs(rest)]
+                held.append((np.append(trained[first], rest),
+                             np.append(np.diff(np.append(first, len(trained))), np.zeros(len(rest), np.int64))))
+                part = value
+        if held:
+            yield rows(part, held)
+
+    def rows(part, held):
+        keys, counts = _summed(*(np.concatenate(x) for x in zip(*held)))
+        bucket = (mix((keys >> 8 * (DEPTH + 1 - _CUT)).view(np.uint64)) % np.uint64(_BUCKETS)).astype(np.uint16)
+        order = np.argsort(bucket, kind="stable")
+        keys, counts, bucket = keys[order], counts[order].astype(np.uint32), bucket[order]
+        first = _runs(bucket)
+        spans = list(zip(first, np.append(first[1:], len(keys))))
+        return pa.RecordBatch.from_arrays(
+            [pa.array([part] * len(first), pa.int64()), pa.array(bucket[first].astype(np.int64)),
+             pa.array([_packed(keys[a:b]) for a, b in spans], pa.binary()), pa.array([counts[a:b].tobytes() for a, b in spans], pa.binary())],
+            ["part", "bucket", "keys", "counts"])
+
+    return texts.select("part", "held_out", "text").mapInArrow(count, "part long, bucket long, keys binary, counts binary")
+
+
+def _byte_scores(grams: DataFrame) -> DataFrame:
+    """part, keys and scores: log10 of the chance of each byte after its context, for all that a part's texts hold."""
+
+    def tops(table):
+        _, keys, counts = _bucket(table)
+        above = [levels.above for levels, _, _ in _branches(keys, counts)]
+        return pa.table(dict(zip(("node", "zeros", "ones", "below"), (np.concatenate(x) for x in zip(*above)))))
+
+    # At most the contexts of two bytes, whatever the size of the corpus.
+    top = (grams.groupBy("bucket").applyInArrow(tops, "node long, zeros long, ones long, below double")
+           .groupBy("node").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "below"))).toPandas().sort_values("node"))
+    nodes, zeros, ones, below = (top[c].to_numpy() for c in ("node", "zeros", "ones", "below"))
+    known, rest = _Levels(nodes, zeros, ones, 0, _CUT - 1, below).mixed(np.zeros(1), np.ones(1)) if len(top) else (below, below)
+
+    def look_up(table):
+        parts, keys, counts = _bucket(table)
         total = np.zeros(len(keys))
-        levels = [_choices(keys, d) for d in range(DEPTH + 1)]
-        for k in range(8):
-            chance = np.full(len(keys), 0.5)
-            for d in range(DEPTH + 1):
-                if len(self.nodes[d]):
-                    at = np.minimum(np.searchsorted(self.nodes[d], levels[d][k]), len(self.nodes[d]) - 1)
-                    chance = np.where(self.nodes[d][at] == levels[d][k], self.ones[d][at], chance)
-            total += np.log10(np.where(keys >> (7 - k) & 1 == 1, chance, 1 - chance))
-        return total
+        for levels, place, bit in _branches(keys, counts):
+            at = np.searchsorted(nodes, levels.above[0])
+            chance = levels.mixed(known[at], rest[at])[0][place]
+            total += np.log10(np.where(bit == 1, chance, 1 - chance))
+        scores = [total[np.searchsorted(keys, own)].astype(np.float32).tobytes() for own in parts]
+        return pa.table({"part": table["part"], "keys": table["keys"], "scores": pa.array(scores, pa.binary())})
+
+    return grams.groupBy("bucket").applyInArrow(look_up, "part long, keys binary, scores binary")
 
 
 def _training_counts(documents: DataFrame) -> DataFrame:
-    """kind ('word' or 'byte'), key and n, summed over all training documents (those with ``held_out`` false)."""
+    """key and n of each word, summed over all training documents (those with ``held_out`` false)."""
 
     def count(batches):
         for batch in slices(batches):
             batch = batch.filter(pa.compute.invert(batch.column("held_out")))
             found = words(batch.column("text"), lower=True)
             n = np.bincount(found.codes, minlength=len(found.vocabulary))
-            keys, starts = spelled(found.vocabulary)
-            sizes = np.diff(np.append(starts, len(keys)))
-            keys, place = np.unique(keys, return_inverse=True)
-            byte_counts = np.bincount(place, np.repeat(n, sizes), len(keys)).astype(np.int64)
-            keys, byte_counts = np.append(keys, _END), np.append(byte_counts, batch.num_rows)
-            for kind, key, tally in (("word", byte_hashes(found.vocabulary).view(np.int64), n), ("byte", keys, byte_counts)):
-                some = tally > 0
-                yield pa.RecordBatch.from_arrays([pa.array([kind] * int(some.sum()), pa.string()), pa.array(key[some]), pa.array(tally[some])],
-                                                 ["kind", "key", "n"])
+            some = n > 0
+            yield pa.RecordBatch.from_arrays([pa.array(byte_hashes(found.vocabulary).view(np.int64)[some]), pa.array(n[some])], ["key", "n"])
+
+    return (documents.select("text", "held_out").mapInArrow(count, "key long, n long")
+            .groupBy("key").agg(F.sum("n").alias("n")))
+
+
+def _parts(documents: DataFrame) -> DataFrame:
+    """``documents`` with a number for each row, and for each part of about ``_GROUP`` bytes of text."""
+
+    def number(batches):
+        from pyspark import TaskContext
 
-    return (documents.select("text", "held_out").mapInArrow(count, "kind string, key long, n long")
-            .groupBy("kind", "key").agg(F.sum("n").alias("n")))
+        row = part = TaskContext.get().partitionId() << 33
+        size = 0
+        for batch in slices(batches, max_bytes=_GROUP // 4):
+            if size >= _GROUP:
+                part, size = row, 0
+            size += batch.column("text").nbytes
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(row, row + batch.num_rows)), pa.array([part] * batch.num_rows, pa.int64()),
+                                              *batch.columns], ["row", "part", *batch.schema.names])
+            row += batch.num_rows
+
+    return documents.mapInArrow(number, "row long, part long, doc_id long, text string, held_out boolean")
 
 
 def language_scores(documents: DataFrame, held_out: str, common_words: int = 250_000) -> DataFrame:
@@ -141,13 +245,9 @@ def language_scores(documents: DataFrame, held_out: str, common_words: int = 250
     ``common_words`` most frequent words travel with the tasks; the others are
     joined.  Null and empty texts have the end alone.
     """
-    source = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.col(held_out).alias("held_out"))
-    counts = stage(_training_counts(source))
-    seen = counts.where("kind = 'word'")
-    spelling = counts.where("kind = 'byte'").select("key", "n").toPandas()  # bounded by the depth of the tree
-    ends = int(spelling.loc[spelling["key"] == _END, "n"].sum())
-    tree = ContextTree.from_counts(spelling["key"].to_numpy(np.int64), spelling["n"].to_numpy(np.int64)) if ends else ContextTree(
-        [np.zeros(0, np.int64)] * (DEPTH + 1), [np.zeros(0)] * (DEPTH + 1))
+    source = stage(_parts(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.col(held_out).alias("held_out"))))
+    seen = stage(_training_counts(source))
+    ends = source.where("NOT held_out").count()
     totals = seen.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     n, v = totals["n"] + ends, totals["v"] + (ends > 0)
     floor = np.log10(n + 0.1 * (v + 1))
@@ -155,62 +255,53 @@ def language_scores(documents: DataFrame, held_out: str, common_words: int = 250
     sizes = seen.groupBy(F.least("n", F.lit(100_000)).alias("n")).agg(F.count("*").alias("words")).toPandas().sort_values("n", ascending=False)
     fits = sizes["n"][sizes["words"].cumsum() <= common_words]
     least = int(fits.min()) if len(fits) else 1 << 62
-    # By Good and Turing, a new word is as likely as the words seen once are frequent.
-    new = min(max(int(sizes.loc[sizes["n"] == 1, "words"].sum()) / max(n, 1), 1e-4), 1.0) if n else 1.0
     table = seen.where(F.col("n") >= least).select("key", "n").toPandas().sort_values("key")
     common, common_n = table["key"].to_numpy(np.int64), table["n"].to_numpy(np.int64)
 
-    def score(batches):
-        from pyspark import TaskContext
+    def score(texts, scored):
+        keys = np.concatenate([np.zeros(0, np.int64), *(_unpacked(x) for x in scored["keys"].to_pylist())])
+        order = np.argsort(keys)
+        keys, chances = keys[order], np.frombuffer(b"".join(scored["scores"].to_pylist()), np.float32)[order]
+        return pa.Table.from_batches([rows(batch, keys, chances) for batch in slices(texts.to_batches(), max_bytes=4 << 20)])
 
-        row = TaskContext.get().partitionId() << 33
-        for batch in slices(batches):
-            found = words(batch.column("text"), lower=True)
-            docs, tokens = batch.num_rows, np.diff(found.starts)
-            document = np.repeat(np.arange(docs), tokens)
-            keys, starts = spelled(found.vocabulary)
-            unique, place = np.unique(keys, return_inverse=True)
-            spelled_scores = np.add.reduceat(tree.log10(unique)[place], starts) if len(starts) else np.zeros(0)
-            sizes = np.diff(np.append(starts, len(keys)))
-            hashes = byte_hashes(found.vocabulary).view(np.int64)
-            at = np.minimum(np.searchsorted(common, hashes), max(len(common) - 1, 0))
-            is_common = common[at] == hashes if len(common) else np.zeros(len(hashes), bool)
-            known = np.where(is_common, common_n[at] if len(common) else 0, 0)
-            part = np.where(is_common, np.log10(known + 0.1) - floor, 0)
-            whole = np.log10((1 - new) * known / max(n, 1) + new * 10 ** np.maximum(spelled_scores, -300))
-            end_score = np.log10((1 - new) * ends / max(n, 1) + new * 10 ** tree.log10(np.array([_END]))[0])
-            here = is_common[found.codes]
-            tree_score = np.bincount(document, np.where(here, whole[found.codes], 0), docs) + end_score
-            rare, times = np.unique(document[~here] * len(hashes) + found.codes[~here], return_counts=True)
-            rows = row + np.arange(docs)
-            row += docs
-            none = np.zeros(len(rare))
-            # One row a document, which counts its common words, and one for each of its other words.
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.concatenate([rows, rows[rare // max(len(hashes), 1)]])),
-                pa.concat_arrays([batch.column("doc_id"), pa.nulls(len(rare), pa.int64())]),
-                pa.concat_arrays([batch.column("held_out"), pa.nulls(len(rare), pa.bool_())]),
-                pa.array(np.concatenate([rows, hashes[rare % max(len(hashes), 1)]])),
-                pa.array(np.concatenate([np.zeros(docs, np.int64), times])),
-                pa.array(np.concatenate([tokens + 1, none]).astype(np.int64)),
-                pa.array(np.concatenate([np.bincount(document, here, docs) + (ends > 0), none]).astype(np.int64)),
-                pa.array(np.concatenate([np.bincount(document, part[found.codes], docs) + np.log10(ends + 0.1) - floor, none])),
-                pa.array(np.concatenate([tree_score, none])),
-                pa.array(np.concatenate([np.zeros(docs), spelled_scores[rare % max(len(hashes), 1)]])),
-                pa.array(np.concatenate([np.bincount(document, sizes[found.codes], docs) + 1, none]).astype(np.int64)),
-            ], ["row", "doc_id", "held_out", "key", "times", "n_tokens", "n_known", "base_score", "score", "spelled", "n_bytes"])
-
-    parts = source.mapInArrow(score, "row long, doc_id long, held_out boolean, key long, times long, n_tokens long, "
-                                     "n_known long, base_score double, score double, spelled double, n_bytes long")
+    def rows(batch, keys, chances):
+        own, sizes = spelled(batch.column("text"))
+        tree_score = np.add.reduceat(chances[np.searchsorted(keys, own)].astype(np.float64), np.cumsum(sizes) - sizes)
+        found = words(batch.column("text"), lower=True)
+        docs, tokens = batch.num_rows, np.diff(found.starts)
+        document = np.repeat(np.arange(docs), tokens)
+        hashes = byte_hashes(found.vocabulary).view(np.int64)
+        at = np.minimum(np.searchsorted(common, hashes), max(len(common) - 1, 0))
+        is_common = common[at] == hashes if len(common) else np.zeros(len(hashes), bool)
+        part = np.where(is_common, np.log10((common_n[at] if len(common) else 0) + 0.1) - floor, 0)
+        here = is_common[found.codes]
+        rare, times = np.unique(document[~here] * len(hashes) + found.codes[~here], return_counts=True)
+        row = batch.column("row").to_numpy()
+        none = np.zeros(len(rare))
+        # One row a document, which counts its common words, and one for each of its other words.
+        return pa.RecordBatch.from_arrays([
+            pa.array(np.concatenate([row, row[rare // max(len(hashes), 1)]])),
+            pa.concat_arrays([batch.column("doc_id"), pa.nulls(len(rare), pa.int64())]),
+            pa.concat_arrays([batch.column("held_out"), pa.nulls(len(rare), pa.bool_())]),
+            pa.array(np.concatenate([np.zeros(docs, np.int64), hashes[rare % max(len(hashes), 1)]])),
+            pa.array(np.concatenate([np.zeros(docs, np.int64), times])),
+            pa.array(np.concatenate([tokens + 1, none]).astype(np.int64)),
+            pa.array(np.concatenate([np.bincount(document, here, docs) + (ends > 0), none]).astype(np.int64)),
+            pa.array(np.concatenate([np.bincount(document, part[found.codes], docs) + np.log10(ends + 0.1) - floor, none])),
+            pa.array(np.concatenate([tree_score, none])),
+            pa.array(np.concatenate([sizes, none]).astype(np.int64)),
+        ], ["row", "doc_id", "held_out", "key", "times", "n_tokens", "n_known", "base_score", "score", "n_bytes"])
+
+    scored = _byte_scores(stage(_grams(source)))
+    parts = source.groupBy("part").cogroup(scored.groupBy("part")).applyInArrow(
+        score, "row long, doc_id long, held_out boolean, key long, times long, n_tokens long, "
+               "n_known long, base_score double, score double, n_bytes long")
     others = seen.where(F.col("n") < least).select("key", F.col("n").alias("_n"))
     times, n_word = F.col("times"), F.coalesce("_n", F.lit(0))
-    # Beyond 10**-300 only the spelling counts; a word that long has no frequency to speak of.
-    mixed = F.when(F.col("spelled") < -300, F.col("spelled") + float(np.log10(new))).otherwise(
-        F.log10((1 - new) / max(n, 1) * n_word + new * F.pow(F.lit(10.0), F.col("spelled"))))
     return (parts.join(others, "key", "left").groupBy("row").agg(
         F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.sum("n_tokens").alias("n_tokens"),
         F.sum(F.col("n_known") + F.when(n_word > 0, times).otherwise(0)).alias("n_known"),
         F.lit(int(n)).alias("train_tokens"),
         F.sum(F.col("base_score") + times * (F.log10(n_word + 0.1) - float(floor))).alias("base_score"),
-        F.sum(F.col("score") + F.when(times > 0, times * mixed).otherwise(0.0)).alias("score"), F.sum("n_bytes").alias("_bytes"))
+        F.sum("score").alias("score"), F.sum("n_bytes").alias("_bytes"))
         .withColumn("bits_per_byte", -F.col("score") * float(np.log2(10)) / F.col("_bytes")).drop("row", "_bytes"))

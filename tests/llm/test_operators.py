@@ -258,3 +258,22 @@ def test_language_scores(documents, empty, common):
         assert rows.loc[i, "n_known"] == sum(w in seen for w in own)
     assert (rows["score"] < 0).all()
     assert language_scores(empty.withColumn("h", split), "h").count() == 0
+
+
+def test_language_scores_learn_word_order(spark):
+    rng = np.random.default_rng(5)
+    pool = ["".join(rng.choice(list("abcdefgh1q"), rng.integers(2, 6))) for _ in range(60)]
+    follows = rng.integers(0, len(pool), (len(pool), 2))
+    texts, at = [], 0
+    for _ in range(300):  # made-up texts in which each word has two that may follow
+        own = []
+        for _ in range(100):
+            at = follows[at, rng.integers(2)]
+            own.append(pool[at])
+        texts.append(own)
+    rows = [(i, " ".join(t), i < 30) for i, t in enumerate(texts)]
+    rows += [(1000 + i, " ".join(rng.permutation(t)), True) for i, t in enumerate(texts[:30])]
+    found = language_scores(spark.createDataFrame(rows, "doc_id long, text string, h boolean"), "h").toPandas().set_index("doc_id")
+    plain, shuffled = found.loc[range(30)], found.loc[range(1000, 1030)]
+    assert (plain["score"] > plain["base_score"]).all()
+    assert (plain["score"].to_numpy() > shuffled["score"].to_numpy()).all()
