@@ -6,6 +6,11 @@ signatures, which gives out few pairs: first a spanning tree of its likely
 links, then, once those are checked and joined, the other pairs that may link
 two components.  This second search also has the smallest shingle hashes of
 each text, which are the whole set of a short one.
+
+A large bucket is dealt to blocks, so that no task holds or searches it whole.
+The first search stays within blocks; each band deals its classes anew, which
+joins the blocks of one family.  The second takes pairs of blocks, without those
+that hold a single component.
 """
 
 from __future__ import annotations
@@ -26,6 +31,7 @@ HASHES = 192
 _BATCH = 32
 _PART = 1024
 _LOWEST = 256
+_BLOCK = 1024  # classes that are searched together
 
 
 def _hash_family() -> tuple[np.ndarray, np.ndarray]:
@@ -169,11 +175,15 @@ def compare_lowest(one: np.ndarray, others: list[np.ndarray], percent: int, miss
     return may.astype(np.int64) + sure
 
 
-def _links_between(groups: np.ndarray, signs: np.ndarray, lows: list[np.ndarray], least: list[int], percent: int, miss: float):
-    """Pairs of places in one bucket that may link two groups; groups surely linked count as one from then on."""
-    groups = groups.copy()
+def _links_between(groups: np.ndarray, sides: np.ndarray, signs: np.ndarray, lows: list[np.ndarray], least: list[int], percent: int,
+                   miss: float):
+    """Pairs of places in one bucket that may link two groups; groups surely linked count as one from then on.
+
+    If there are two sides, only pairs across them are compared.
+    """
+    groups, one_side = groups.copy(), (sides == sides[0]).all()
     for i in range(len(groups) - 1):
-        later = i + 1 + np.flatnonzero(groups[i + 1:] != groups[i])
+        later = i + 1 + np.flatnonzero((groups[i + 1:] != groups[i]) & (one_side | (sides[i + 1:] != sides[i])))
         later = later[_likely(signs[later], signs[i], least) >= 0]
         if not len(later):
             continue
@@ -202,10 +212,40 @@ def _likeliest_links(signs: np.ndarray, least: list[int]):
         best[rest[nearer]], source[rest[nearer]] = matches[nearer], at
 
 
+def in_blocks(buckets: DataFrame, most: int) -> DataFrame:
+    """``buckets`` (band, kind, size and more) with those of more than ``most`` classes split at random."""
+    block = F.pmod(F.xxhash64("band", "kind"), F.ceil(F.col("size") / most))
+    return buckets.withColumn("band", F.when(F.col("size") > most, F.xxhash64("band", block)).otherwise(F.col("band"))).drop("size")
+
+
+def block_pairs(buckets: DataFrame, most: int) -> DataFrame:
+    """band, kind, component and side of ``buckets`` (band, kind, component, size), those of more than ``most`` classes as pairs of blocks.
+
+    Any two classes of different components in one bucket meet once: on
+    different sides, or in a bucket that has one side only.
+    """
+    small = buckets.where(F.col("size") <= most).select("band", "kind", "component", F.lit(0).alias("side"))
+    large = buckets.where(F.col("size") > most).select("band", "kind", "component")
+    sizes = large.groupBy("band", "component").agg(F.count("*").alias("_own"))
+    others = sizes.where(F.col("_own") <= most).groupBy("band").agg(F.sum("_own").alias("_others"))
+    # A large component has blocks of its own; the others share some.
+    alone = F.xxhash64("component", F.pmod(F.xxhash64("kind"), F.ceil(F.col("_own") / most)))
+    shared = F.pmod(F.xxhash64("component"), F.ceil(F.col("_others") / most))
+    dealt = (large.join(sizes, ["band", "component"]).join(others, "band", "left")
+             .select("band", "kind", "component", F.when(F.col("_own") > most, alone).otherwise(shared).alias("block")))
+    blocks = dealt.groupBy("band", "block").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    one, two = (blocks.select("band", *(F.col(c).alias(f"{c}_{k}") for c in ("block", "low", "high"))) for k in (1, 2))
+    pairs = (one.join(two, "band").where("block_1 <= block_2 AND least(low_1, low_2) < greatest(high_1, high_2)")
+             .select("band", "block_1", "block_2", F.xxhash64("band", "block_1", "block_2").alias("pair")))
+    ends = pairs.select("band", F.col("block_1").alias("block"), "pair", F.lit(0).alias("side")).union(
+        pairs.where("block_1 < block_2").select("band", "block_2", "pair", F.lit(1)))
+    return small.union(dealt.join(ends, ["band", "block"]).select("pair", "kind", "component", "side"))
+
+
 def _candidates(buckets: DataFrame, pairs_of) -> DataFrame:
-    """Distinct pairs (a < b) of kinds from buckets (band, kind, component, signature, lowest).
+    """Distinct pairs (a < b) of kinds from buckets (band, kind, component, side, signature, lowest).
 
-    ``pairs_of(components, signatures, lowest)`` gives the pairs of places in one bucket.
+    ``pairs_of(components, sides, signatures, lowest)`` gives the pairs of places in one bucket.
     """
 
     def search(batches):
@@ -220,14 +260,14 @@ def _candidates(buckets: DataFrame, pairs_of) -> DataFrame:
             yield found(held)
 
     def found(table):
-        band, kind, component = (table[c].to_numpy() for c in ("band", "kind", "component"))
+        band, kind, component, side = (table[c].to_numpy() for c in ("band", "kind", "component", "side"))
         signs = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(-1, HASHES)
         lows = [np.frombuffer(x or b"", np.uint32) for x in table["lowest"].to_pylist()]
         pairs = set()
         edges = np.flatnonzero(np.diff(band)) + 1
         for a, b in zip([0, *edges], [*edges, len(band)]):
             if b - a > 1 and (component[a:b] != component[a]).any():
-                for i, j in pairs_of(component[a:b], signs[a:b], lows[a:b]):
+                for i, j in pairs_of(component[a:b], side[a:b], signs[a:b], lows[a:b]):
                     x, y = int(kind[a + i]), int(kind[a + j])
                     pairs.add((min(x, y), max(x, y)))
         rows = np.array(list(pairs), np.int64).reshape(-1, 2)
@@ -279,24 +319,24 @@ def near_copies(documents: DataFrame, shingle_words: int = 5, percent: int = 80,
                .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"), F.first("bands").alias("bands")))
     classes = stage(classes)
     banded = classes.select("kind", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.count("*").alias("_n")).where("_n > 1").select("band")
-    buckets = stage(banded.join(shared, "band", "left_semi").join(classes.drop("bands"), "kind"))
+    shared = banded.groupBy("band").agg(F.count("*").alias("_n")).where("_n > 1").select("band", F.col("_n").alias("size"))
+    buckets = stage(banded.join(shared, "band").join(classes.drop("bands"), "kind"))
 
     members = buckets.select("kind", "doc_id").distinct()
     whole = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     texts = stage(whole.join(members, "doc_id").select("kind", "text"))
 
-    own = buckets.select("band", "kind", F.col("kind").alias("component"), "signature", F.lit(None).cast("binary").alias("lowest"))
-    likeliest = _candidates(own, lambda groups, signs, lows: _likeliest_links(signs, least))
+    own = in_blocks(buckets, _BLOCK).select("band", "kind", F.col("kind").alias("component"), F.lit(0).alias("side"), "signature", F.lit(None).cast("binary").alias("lowest"))
+    likeliest = _candidates(own, lambda groups, sides, signs, lows: _likeliest_links(signs, least))
     links = stage(_confirmed(likeliest, texts, shingle_words, percent))
     joined = components(links).withColumnRenamed("node", "kind")
-    grouped = stage(buckets.select("band", "kind").join(joined, "kind", "left")
-                    .select("band", "kind", F.coalesce("component", "kind").alias("component")))
+    grouped = stage(buckets.select("band", "kind", "size").join(joined, "kind", "left")
+                    .select("band", "kind", "size", F.coalesce("component", "kind").alias("component")))
     parted = grouped.groupBy("band").agg(F.min("component").alias("_a"), F.max("component").alias("_b")).where("_a < _b").select("band")
     open_ = stage(grouped.join(parted, "band", "left_semi"))
     lows = _lowest_hashes(texts.join(open_.select("kind").distinct(), "kind", "left_semi"), shingle_words)
-    described = open_.join(classes.select("kind", "signature"), "kind").join(lows, "kind")
-    between = _candidates(described, lambda groups, signs, lows: _links_between(groups, signs, lows, least, percent, miss))
+    described = block_pairs(open_, _BLOCK).join(classes.select("kind", "signature"), "kind").join(lows, "kind")
+    between = _candidates(described, lambda groups, sides, signs, lows: _links_between(groups, sides, signs, lows, least, percent, miss))
     more = stage(_confirmed(between, texts, shingle_words, percent))
     if not more.isEmpty():
         joined = components(links.union(more)).withColumnRenamed("node", "kind")

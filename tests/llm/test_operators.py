@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from reelhouse.llm import ans, repeats
+from reelhouse.llm import ans, near_copies as copies, repeats
 from reelhouse.llm.context_tree import language_scores
 from reelhouse.llm.lengths import length_histogram
 from reelhouse.llm.mixing import mixed_documents
@@ -126,7 +126,23 @@ def _components(sets: list[np.ndarray], percent: int) -> list[int]:
     return lead
 
 
-def test_large_family_of_near_copies_matches_all_pairs(spark):
+def test_large_buckets_are_searched_in_blocks(spark):
+    rows = [(1, k, 0 if k < 150 else k // 2, 200) for k in range(200)] + [(2, k, k, 3) for k in range(3)]
+    buckets = spark.createDataFrame(rows, "band long, kind long, component long, size long")
+    assert copies.in_blocks(buckets, 20).groupBy("band").count().agg(F.max("count")).first()[0] < 50
+    met = []
+    for _, own in copies.block_pairs(buckets, 20).toPandas().groupby("band"):
+        assert len(own) < 100
+        both = own.merge(own, how="cross")
+        both = both[(both["kind_x"] < both["kind_y"]) & (both["component_x"] != both["component_y"])]
+        met += both[(both["side_x"] != both["side_y"]) | (own["side"].nunique() == 1)][["kind_x", "kind_y"]].itertuples(index=False, name=None)
+    apart = [(a[1], b[1]) for a in rows for b in rows if a[0] == b[0] and a[1] < b[1] and a[2] != b[2]]
+    assert sorted(met) == sorted(apart)
+
+
+@pytest.mark.parametrize("block", [1024, 20])
+def test_large_family_of_near_copies_matches_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(copies, "_BLOCK", block)
     rng = np.random.default_rng(3)
     texts = []
     for size in (90, 700):  # made-up originals, each with many differently edited copies
