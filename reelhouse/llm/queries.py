@@ -18,6 +18,7 @@ from reelhouse.llm.repeats import without_repeats
 from reelhouse.llm.rules import judged_documents
 from reelhouse.llm.storage import shared_folder
 from reelhouse.llm.token_files import read_token_files, write_token_files
+from reelhouse.llm.word_windows import without_repeated_windows
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -86,3 +87,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language-model scores of all documents; a tenth is held out from training."""
     return language_scores(_table(spark, data_dir, "documents").withColumn("_held_out", _fold(10)), "_held_out")
+
+
+def repeated_word_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of all documents without runs of 35 words that occur more than once."""
+    cleaned = without_repeated_windows(_table(spark, data_dir, "documents"), length=35)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
