@@ -14,6 +14,7 @@ from reelhouse.llm.near_copies import near_copies
 from reelhouse.llm.neighbours import nearest
 from reelhouse.llm.packing import packed_pieces
 from reelhouse.llm.quality import fit_quality, quality_scores
+from reelhouse.llm.ranked_search import ranked_documents
 from reelhouse.llm.repeats import without_repeats
 from reelhouse.llm.rules import judged_documents
 from reelhouse.llm.storage import shared_folder
@@ -89,6 +90,11 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_scores(_table(spark, data_dir, "documents").withColumn("_held_out", _fold(10)), "_held_out")
 
 
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return ranked_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), k=50)
+
+
 def repeated_word_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of all documents without runs of 35 words that occur more than once."""
     cleaned = without_repeated_windows(_table(spark, data_dir, "documents"), length=35)

@@ -57,8 +57,9 @@ class Words:
     vocabulary: pa.Array
 
 
-def words(texts: pa.Array, lower: bool = False) -> Words:
-    raw, at = utf8(texts, SPLIT_LOWER if lower else SPLIT)
+def words(texts: pa.Array, lower: bool = False, table: bytes | None = None) -> Words:
+    """The words of ``texts``; ``table`` may turn further single bytes into blanks or other bytes."""
+    raw, at = utf8(texts, table or (SPLIT_LOWER if lower else SPLIT))
     clean = pa.Array.from_buffers(pa.large_string(), len(texts), [None, pa.py_buffer(at.tobytes()), pa.py_buffer(raw)])
     parts = pc.split_pattern(clean, " ")
     coded = parts.values.dictionary_encode()
