@@ -118,9 +118,9 @@ def mixed_documents(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2)
     those of a source without words are taken 0 times.  ``most`` bounds copies.
     """
     sizes = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
-                             _words().alias("size"))
-    twin = F.row_number().over(Window.partitionBy("doc_id").orderBy("source", "size")).cast("int")
-    sizes = stage(sizes.withColumn("twin", twin))
+                             _words().alias("size"), F.xxhash64("text").alias("_text"))
+    twin = F.row_number().over(Window.partitionBy("doc_id").orderBy("source", "size", "_text")).cast("int")
+    sizes = stage(sizes.withColumn("twin", twin).drop("_text"))
     targets = source_targets(sizes, weights, share, most).withColumnRenamed("source", "_source")
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     each = stage(sizes.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
@@ -135,10 +135,14 @@ def mixed_documents(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2)
 
 def repeated_to_targets(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5,
                         most: float = 2.0, seed: int = 17) -> DataFrame:
-    """``documents`` with each row as often as the mix takes it."""
+    """``documents`` with each row as often as the mix takes it.
+
+    Rows without words, null and empty texts among them, are never taken.
+    Repeated rows count as documents of their own.
+    """
     copies = mixed_documents(documents, weights, share, most, seed).where("copies > 0").select(
         F.col("doc_id").alias("_d"), F.col("twin").alias("_t"), F.col("copies").cast("int").alias("_copies"))
-    twin = F.row_number().over(Window.partitionBy(F.col("doc_id").cast("long")).orderBy(F.col("source").cast("string"), _words()))
+    twin = F.row_number().over(Window.partitionBy(F.col("doc_id").cast("long")).orderBy(F.col("source").cast("string"), _words(), F.xxhash64("text")))
     return (documents.withColumn("_twin", twin)
             .join(copies, F.col("doc_id").cast("long").eqNullSafe(F.col("_d")) & (F.col("_twin") == F.col("_t")))
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*documents.columns))

@@ -290,6 +290,9 @@ def cleaned_texts(documents: DataFrame, length: int = 200) -> DataFrame:
     A character that a passage cuts in two goes as well.  Texts without
     repeated passages, null ones among them, stay as they are.
     """
+    names = documents.columns
+    # Plain numbers can't clash with the names of columns that are added on the way.
+    documents = documents.toDF(*(name if name == "text" else f"c{i}" for i, name in enumerate(names)))
     columns = documents.columns
 
     def clean(batches):
@@ -299,7 +302,7 @@ def cleaned_texts(documents: DataFrame, length: int = 200) -> DataFrame:
             changed = pa.array(texts, batch.schema.field("text").type)
             yield batch.select(columns).set_column(columns.index("text"), "text", pa.compute.coalesce(changed, batch.column("text")))
 
-    return _cut_texts(documents, length, clean, documents.schema)
+    return _cut_texts(documents, length, clean, documents.schema).toDF(*names)
 
 
 def _marked(batch: pa.RecordBatch, length: int):
