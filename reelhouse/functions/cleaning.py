@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 #: How catalog dates are written: full English month name, day, comma, year.
 DATE_PATTERN = "MMMM d, yyyy"
 #: An optionally signed run of decimal digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 #: Placeholder for a missing director, country or cast.
 UNKNOWN = "Unknown"
 
@@ -34,7 +34,7 @@ def normalized_date_text(c: str | Column) -> Column:
 
 def _catalog_date(text: Column) -> Column:
     """The date that normalized text names, or NULL; the pattern alone would take ``March 007, 2019``."""
-    return F.try_to_date(F.when(text.rlike(r"^\p{L}+ [0-9]{1,2}, [0-9]{4}$"), text), DATE_PATTERN)
+    return F.try_to_date(F.when(text.rlike(r"^\p{L}+ [0-9]{1,2}, [0-9]{4}\z"), text), DATE_PATTERN)
 
 
 def parse_catalog_date(c: str | Column, strict: bool = True) -> Column:

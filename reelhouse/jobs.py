@@ -331,19 +331,47 @@ def bridge_title_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return star(spark, data_dir).bridge_title_country
 
 
+def stored_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The published star schema of ``title_rows``; built only if the stored one has another input."""
+    store, source = _store(spark), tables.input_version(spark, data_dir, "title_rows")
+    return store.tables_from("star", source, lambda: P.star_schema_build(store, tables.raw_titles(spark, data_dir), source=source))
+
+
 def star_titles_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = star(spark, data_dir)
-    return S.star_titles_by_year(s.fact_titles, s.dim_date)
+    s = stored_star(spark, data_dir)
+    return S.star_titles_by_year(s["fact_titles"], s["dim_date"])
 
 
 def star_genres(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = star(spark, data_dir)
-    return S.star_counts(s.fact_titles, s.bridge_title_genre, s.dim_genre, "genre_id", "genre_name")
+    s = stored_star(spark, data_dir)
+    return S.star_counts(s["fact_titles"], s["bridge_title_genre"], s["dim_genre"], "genre_id", "genre_name")
 
 
 def star_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = star(spark, data_dir)
-    return S.star_counts(s.fact_titles, s.bridge_title_country, s.dim_country, "country_id", "country_name")
+    s = stored_star(spark, data_dir)
+    return S.star_counts(s["fact_titles"], s["bridge_title_country"], s["dim_country"], "country_id", "country_name")
+
+
+def star_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals and every subtotal by year, type, genre and country, stored for dashboards."""
+    return P.publish_table(_store(spark), S.star_report(stored_star(spark, data_dir)), "star_report")
+
+
+def star_schema_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the published star up to date with the change feed; ids already handed out stay.
+
+    The updated star is a dataset of its own.  The next update starts from it,
+    so ids last over any number of updates, and one with nothing new writes nothing.
+    """
+    store, load = _store(spark), tables.input_version(spark, data_dir, "title_rows")
+    source = f"{load} {tables.input_version(spark, data_dir, 'title_updates')}"
+    before = store.source("updated_star")
+    if before != source:
+        follows = before is not None and before.startswith(load + " ")
+        earlier = store.tables_from("updated_star", before, lambda: None) if follows else stored_star(spark, data_dir)
+        merged = U.merge_updates(tables.raw_titles(spark, data_dir), tables.title_updates(spark, data_dir))
+        P.update_star(store, merged.drop("last_update_id"), earlier, source)
+    return S.dimension_members(store.tables_from("updated_star", source, lambda: None))
 
 
 # --- change feed -------------------------------------------------------------
@@ -356,6 +384,19 @@ def catalog_update_merge(spark: SparkSession, data_dir: str) -> DataFrame:
                            extra={"update_quarantine": U.update_quarantine(updates)})
 
 
+def title_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each title's record with its valid time, published with the invalid upserts."""
+    updates = tables.title_updates(spark, data_dir)
+    history = U.title_history(tables.raw_titles(spark, data_dir), updates)
+    return P.publish_table(_store(spark), history, "title_history", extra={"update_quarantine": U.update_quarantine(updates)})
+
+
+def genre_year_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the stored genre-year counts have fallen behind the catalog with its change feed."""
+    return U.genre_year_drift(tables.raw_titles(spark, data_dir), tables.title_updates(spark, data_dir),
+                              stored_genre_years(spark, data_dir))
+
+
 def catalog_as_of(spark: SparkSession, data_dir: str, cutoff=U.DEFAULT_CUTOFF) -> DataFrame:
     return U.catalog_as_of(tables.raw_titles(spark, data_dir), tables.title_updates(spark, data_dir), cutoff)
 
@@ -403,17 +444,35 @@ def search_postings(spark: SparkSession, data_dir: str) -> DataFrame:
                            "search_postings", TableSpec(range_by=["term", "show_id"], sort_by=["term", "show_id"]))
 
 
-def keyword_search(spark: SparkSession, data_dir: str, keywords=("action",)) -> DataFrame:
+def stored_index(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The published search index of ``title_rows``; built only if the stored one has another input."""
     ship_package(spark)
-    t = catalog(spark, data_dir).titles
-    return K.keyword_search(t, K.search_postings(K.search_terms(t)), K.normalized_keywords(spark, keywords))
+    store, source = _store(spark), tables.input_version(spark, data_dir, "title_rows")
+    return store.tables_from("search", source,
+                             lambda: P.search_index_build(store, catalog(spark, data_dir).titles, source=source))
+
+
+def keyword_search(spark: SparkSession, data_dir: str, keywords=("action",)) -> DataFrame:
+    return K.keyword_search(catalog(spark, data_dir).titles, stored_index(spark, data_dir)["search_postings"],
+                            K.normalized_keywords(spark, keywords))
 
 
 def search_log_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
-    ship_package(spark)
-    postings = K.search_postings(K.search_terms(catalog(spark, data_dir).titles)).checkpoint(eager=True)
-    return K.search_log_answers(tables.search_log(spark, data_dir), postings)
+    index = stored_index(spark, data_dir)
+    return K.search_log_answers(tables.search_log(spark, data_dir), index["search_postings"], index["term_counts"])
+
+
+def search_results(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The most relevant titles for every logged search, from the stored index."""
+    index = stored_index(spark, data_dir)
+    return K.search_results(tables.search_log(spark, data_dir), catalog(spark, data_dir).titles,
+                            index["scored_postings"], index["term_counts"], k)
+
+
+def search_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What people search for against what the catalog holds."""
+    index = stored_index(spark, data_dir)
+    return K.search_demand(tables.search_log(spark, data_dir), index["search_postings"], index["term_counts"])
 
 
 # --- jobs that write tables ----------------------------------------------------
@@ -446,24 +505,32 @@ def catalog_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.star_schema_build(_store(spark), tables.raw_titles(spark, data_dir))
+    return P.star_schema_build(_store(spark), tables.raw_titles(spark, data_dir),
+                               source=tables.input_version(spark, data_dir, "title_rows"))
 
 
 def search_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     ship_package(spark)
-    return P.search_index_build(_store(spark), catalog(spark, data_dir).titles)
+    return P.search_index_build(_store(spark), catalog(spark, data_dir).titles,
+                                source=tables.input_version(spark, data_dir, "title_rows"))
+
+
+def stored_genre_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored genre-year counts as they are; they are only made if there are none of this catalog."""
+    store, source = _store(spark), tables.input_version(spark, data_dir, "title_rows")
+    return store.tables_from("aggregates", source, lambda: genre_year_refresh(spark, data_dir))["mv_genre_year"]
 
 
 def mv_genre_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the genre-year counts as a named table and read them back by name."""
-    c = catalog(spark, data_dir)
-    return P.refresh_genre_year(_store(spark), c.titles, c.genre_map)
+    """The stored genre-year counts, read without refreshing them."""
+    return stored_genre_years(spark, data_dir)
 
 
 def genre_year_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute the stored genre-year counts in full; returns the stored rows after the refresh."""
     c = catalog(spark, data_dir)
-    return P.refresh_genre_year(_store(spark), c.titles, c.genre_map)
+    return P.refresh_genre_year(_store(spark), c.titles, c.genre_map,
+                                source=tables.input_version(spark, data_dir, "title_rows"))
 
 
 def join_layout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -475,7 +542,16 @@ def join_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.filter_layout(_store(spark), catalog(spark, data_dir).titles)
+    return P.filter_layout(_store(spark), catalog(spark, data_dir).titles,
+                           source=tables.input_version(spark, data_dir, "title_rows"))
+
+
+def titles_of_type_and_year(spark: SparkSession, data_dir: str, type_value: str = "Movie", year_added: int = 2020) -> DataFrame:
+    """Titles of one type and year added; only their partition of the stored titles is read."""
+    store, source = _store(spark), tables.input_version(spark, data_dir, "title_rows")
+    store.tables_from("filtered", source, lambda: filter_layout(spark, data_dir))
+    path, _ = store.current("filtered")["titles"]
+    return P.read_filter_layout(spark, path, catalog(spark, data_dir).titles, type_value, year_added)
 
 
 def catalog_warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -152,11 +152,13 @@ def catalog_normalize(store: Store, raw: DataFrame, dataset: str = "catalog") ->
 
 # --- star schema -------------------------------------------------------------
 
-def write_star(run: Run, normalized: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def write_star(run: Run, normalized: Mapping[str, DataFrame],
+               earlier: Mapping[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """Dimensions, fact and bridges from one normalized build, written into the run.
 
     Dimensions are written first and the fact and bridges join the written
-    dimensions, so ids are assigned exactly once per build.
+    dimensions, so ids are assigned exactly once per build.  Members of an
+    ``earlier`` star keep their ids, used or not.
     """
     frames = CatalogFrames(normalized["clean_titles"]).with_tables(
         clean=normalized["clean_titles"], titles=normalized["titles"],
@@ -166,7 +168,10 @@ def write_star(run: Run, normalized: Mapping[str, DataFrame]) -> dict[str, DataF
     star = S.StarFrames(frames)
     out = {}
     for dim in ("dim_date", "dim_actor", "dim_genre", "dim_country", "dim_type"):
-        out[dim] = run.write(getattr(star, dim), dim)
+        members = getattr(star, dim)
+        if earlier:
+            members = S.extended_dimension(earlier[dim], members, S.DIMENSION_KEYS[dim], S.DIMENSION_IDS[dim])
+        out[dim] = run.write(members, dim)
         star.with_tables(**{dim: out[dim]})
     out["fact_titles"] = run.write(star.fact_titles, "fact_titles",
                                    TableSpec(range_by=["date_id", "type_id"], sort_by=["date_id", "type_id"]))
@@ -197,17 +202,27 @@ def audit_star(star: Mapping[str, DataFrame], normalized: Mapping[str, DataFrame
     return {t: counts[t] for t in S.STAR_TABLES}
 
 
-def star_schema_build(store: Store, raw: DataFrame, dataset: str = "star") -> DataFrame:
+def star_schema_build(store: Store, raw: DataFrame, dataset: str = "star", source: str | None = None) -> DataFrame:
     """Whole star-schema job from one consistent normalized build."""
     run = store.new_run(dataset)
     normalized = write_normalized(run, raw)
     audit_normalized(raw, normalized)
     star = write_star(run, normalized)
     counts = audit_star(star, normalized)
-    run.publish(counts)
+    run.publish(counts, source)
     return counts_frame(store.spark, counts)
 
 
+def update_star(store: Store, raw: DataFrame, earlier: Mapping[str, DataFrame], source: str,
+                dataset: str = "updated_star") -> None:
+    """Publish the star of ``raw``, with the ids of the ``earlier`` one."""
+    run = store.new_run(dataset)
+    raw = run.write(raw, "raw_titles")
+    normalized = write_normalized(run, raw)
+    audit_normalized(raw, normalized)
+    run.publish(audit_star(write_star(run, normalized, earlier), normalized), source)
+
+
 # --- search index ------------------------------------------------------------
 
 def write_search(run: Run, titles: DataFrame) -> dict[str, DataFrame]:
@@ -217,19 +232,26 @@ def write_search(run: Run, titles: DataFrame) -> dict[str, DataFrame]:
     return {"search_terms": vectors, "search_postings": postings}
 
 
-def search_index_build(store: Store, titles: DataFrame, dataset: str = "search") -> DataFrame:
-    """Compute and write search vectors and postings; returns their row counts."""
+def search_index_build(store: Store, titles: DataFrame, dataset: str = "search", source: str | None = None) -> DataFrame:
+    """Compute and write search vectors and postings; returns their row counts.
+
+    Title counts per term and scored postings are published beside them, so
+    that searches needn't work them out again.
+    """
     run = store.new_run(dataset)
     out = write_search(run, titles)
-    counts = collect_counts(out)
-    run.publish(counts)
-    return counts_frame(store.spark, counts)
+    counted = run.write(K.term_counts(out["search_postings"]), "term_counts", TableSpec(range_by=["term"]))
+    by_term = TableSpec(range_by=["term", "show_id"], sort_by=["term", "show_id"])
+    scored = run.write(K.scored_postings(out["search_terms"], out["search_postings"], counted), "scored_postings", by_term)
+    counts = collect_counts({**out, "term_counts": counted, "scored_postings": scored})
+    run.publish(counts, source)
+    return counts_frame(store.spark, {name: counts[name] for name in out})
 
 
 # --- stored genre-year aggregate ---------------------------------------------
 
 def refresh_genre_year(store: Store, titles: DataFrame, genre_map: DataFrame,
-                       dataset: str = "aggregates") -> DataFrame:
+                       dataset: str = "aggregates", source: str | None = None) -> DataFrame:
     """Recompute the stored genre-year counts in full and publish them; read back by name.
 
     Readers of ``reelhouse_aggregates.mv_genre_year`` see the previous run
@@ -237,7 +259,7 @@ def refresh_genre_year(store: Store, titles: DataFrame, genre_map: DataFrame,
     """
     run = store.new_run(dataset)
     written = run.write(A.genre_trend(titles, genre_map), "mv_genre_year")
-    run.publish(collect_counts({"mv_genre_year": written}))
+    run.publish(collect_counts({"mv_genre_year": written}), source)
     return store.table(dataset, "mv_genre_year")
 
 
@@ -271,7 +293,7 @@ def join_layout(store: Store, normalized: Mapping[str, DataFrame], star: Mapping
     return counts_frame(spark, result)
 
 
-def filter_layout(store: Store, titles: DataFrame, dataset: str = "filtered") -> DataFrame:
+def filter_layout(store: Store, titles: DataFrame, dataset: str = "filtered", source: str | None = None) -> DataFrame:
     """Write titles partitioned by type and year added, sorted by director within files.
 
     A NULL and an empty partition value are stored alike, so ``_type_blank``
@@ -290,7 +312,7 @@ def filter_layout(store: Store, titles: DataFrame, dataset: str = "filtered") ->
      .write.mode("overwrite").partitionBy("type", "year_added").parquet(path))
     run.written["titles"] = path
     back = read_filter_layout(store.spark, path, titles)
-    run.publish(collect_counts({"titles": back}))
+    run.publish(collect_counts({"titles": back}), source)
     return back
 
 
@@ -339,6 +361,7 @@ SELECT show_id, type, title, director, cast_members, country, date_added, releas
 CATALOG_NORMALIZE_SQL = Q.ROW_COUNTS_SQL
 MV_GENRE_YEAR_SQL = A.GENRE_TREND_SQL
 FILTER_LAYOUT_SQL = S.CATALOG_CTES + "SELECT * FROM titles"
+TITLES_OF_TYPE_AND_YEAR_SQL = S.CATALOG_CTES + "SELECT * FROM titles WHERE type = 'Movie' AND year_added = 2020"
 STAR_SCHEMA_BUILD_SQL = S.CATALOG_CTES + """
 SELECT 'dim_date' AS table_name, count(DISTINCT date_added_clean) AS row_count FROM titles
 UNION ALL SELECT 'dim_actor', count(DISTINCT actor_name) FROM title_actor_map

@@ -16,7 +16,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.operators.ids import dense_ids
@@ -114,6 +114,77 @@ DIMENSION_IDS = {"dim_date": "date_id", "dim_actor": "actor_id", "dim_genre": "g
                  "dim_country": "country_id", "dim_type": "type_id"}
 
 
+#: The natural key of each dimension.
+DIMENSION_KEYS = {"dim_date": "full_date", "dim_actor": "actor_name", "dim_genre": "genre_name",
+                  "dim_country": "country_name", "dim_type": "type"}
+
+
+def extended_dimension(earlier: DataFrame, current: DataFrame, key: str, id_col: str) -> DataFrame:
+    """``earlier`` with the members of ``current`` that it lacks, numbered on from its last id in key order."""
+    known = earlier.select(F.col(key).alias("_known"))
+    new = current.join(known, F.col(key).eqNullSafe(F.col("_known")), "left_anti")
+    last = earlier.agg(F.max(id_col)).first()[0] or 0
+    # Ids of ``current`` follow the key order, so numbering them anew keeps it.
+    numbered = dense_ids(new, [id_col], "_n")
+    added = new.join(numbered, id_col).withColumn(id_col, F.col("_n") + last)
+    return earlier.unionByName(added.select(*earlier.columns))
+
+
+def dimension_members(star: dict[str, DataFrame]) -> DataFrame:
+    """Every member of the five dimensions: dimension, value as text, id and title_links, the rows that carry the id."""
+    from functools import reduce
+    links = {"dim_date": "fact_titles", "dim_type": "fact_titles", "dim_actor": "bridge_title_actor",
+             "dim_genre": "bridge_title_genre", "dim_country": "bridge_title_country"}
+    parts = []
+    for dim, table in links.items():
+        id_col = DIMENSION_IDS[dim]
+        used = count_by(star[table].where(F.col(id_col).isNotNull()), [id_col], "title_links")
+        parts.append(star[dim].join(used, id_col, "left").select(
+            F.lit(dim).alias("dimension"), F.col(DIMENSION_KEYS[dim]).cast("string").alias("value"), F.col(id_col).alias("id"),
+            F.coalesce("title_links", F.lit(0)).cast("long").alias("title_links")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _all_or(values: Column) -> Column:
+    """One entry for the total over a dimension, and one for each of the title's own members."""
+    kind = "array<struct<named:boolean,id:bigint>>"
+    return F.concat(F.array(F.struct(F.lit(False).alias("named"), F.lit(None).cast("long").alias("id"))).cast(kind),
+                    F.transform(values, lambda v: F.struct(F.lit(True).alias("named"), v.cast("long").alias("id"))).cast(kind))
+
+
+def star_report(star: dict[str, DataFrame]) -> DataFrame:
+    """Titles, minutes and seasons for each of the 16 groupings by year, type, genre and country.
+
+    A title is written out once for every cell that it belongs to.  Its members
+    are distinct, so no cell counts it twice, and plain counts do, which Spark
+    combines before the shuffle.  Ids become names only in the finished cells.
+    """
+    members = {}
+    for name in ("genre", "country"):
+        links = star[f"bridge_title_{name}"]
+        members[name] = links.groupBy("show_id").agg(F.collect_set(f"{name}_id").alias(f"_{name}"))
+    none = F.array().cast("array<bigint>")
+    titles = (star["fact_titles"].join(star["dim_date"].select("date_id", "year"), "date_id", "left")
+              .join(members["genre"], "show_id", "left").join(members["country"], "show_id", "left"))
+    own = {"year": F.array_compact(F.array("year")), "type": F.array_compact(F.array("type_id")),
+           "genre": F.coalesce("_genre", none), "country": F.coalesce("_country", none)}
+    cells = titles.select("duration_minutes", "seasons", *(_all_or(v).alias(k) for k, v in own.items()))
+    for name in own:
+        cells = cells.withColumn(name, F.explode(name))
+    totals = [F.count(F.lit(1)).alias("titles"), F.sum("duration_minutes").alias("total_minutes"), F.sum("seasons").alias("total_seasons")]
+    named = F.concat_ws(",", *(F.when(F.col(f"{name}.named"), F.lit(name)) for name in own))
+    counted = (cells.select("duration_minutes", "seasons", named.alias("grouped_by"), *(F.col(f"{n}.id").alias(f"{n}_id") for n in own))
+               .where("grouped_by <> ''").groupBy("grouped_by", *(f"{n}_id" for n in own)).agg(*totals))
+    for dim, key in (("type", "type"), ("genre", "genre_name"), ("country", "country_name")):
+        counted = counted.join(star[f"dim_{dim}"].select(f"{dim}_id", key), f"{dim}_id", "left")
+    columns = [F.col("year_id").cast("int").alias("year"), "type", "genre_name", "country_name", "titles", "total_minutes", "total_seasons"]
+    # An empty catalog still has its grand total.
+    grand = star["fact_titles"].agg(*totals).select(
+        F.lit("").alias("grouped_by"), F.lit(None).cast("int").alias("year"),
+        *(F.lit(None).cast("string").alias(c) for c in ("type", "genre_name", "country_name")), "titles", "total_minutes", "total_seasons")
+    return grand.unionByName(counted.select("grouped_by", *columns))
+
+
 def star_titles_by_year(fact: DataFrame, dates: DataFrame) -> DataFrame:
     """Titles per calendar year of the date dimension; undated titles drop out."""
     per_date = count_by(fact.where(F.col("date_id").isNotNull()), ["date_id"], "_n")
@@ -183,3 +254,20 @@ SELECT CAST(year(date_added_clean) AS INTEGER) AS year, count(*) AS total_titles
 FROM titles WHERE date_added_clean IS NOT NULL GROUP BY 1"""
 STAR_GENRES_SQL = CATALOG_CTES + "SELECT genre_name, count(*) AS total FROM title_genre_map GROUP BY 1"
 STAR_COUNTRIES_SQL = CATALOG_CTES + "SELECT country_name, count(*) AS total FROM title_country_map GROUP BY 1"
+STAR_REPORT_SQL = CATALOG_CTES + """
+, cells AS (
+  SELECT DISTINCT t.show_id, CAST(year(date_added_clean) AS INTEGER) AS year, t.type, g.genre_name, c.country_name,
+         g.show_id IS NOT NULL AS has_genre, c.show_id IS NOT NULL AS has_country, duration_minutes, seasons
+  FROM titles t LEFT JOIN title_genre_map g USING (show_id) LEFT JOIN title_country_map c USING (show_id)),
+picks AS (SELECT y, t, g, c FROM (VALUES (true), (false)) a(y), (VALUES (true), (false)) b(t),
+          (VALUES (true), (false)) d(g), (VALUES (true), (false)) e(c)),
+once AS (
+  SELECT DISTINCT concat_ws(',', CASE WHEN y THEN 'year' END, CASE WHEN t THEN 'type' END, CASE WHEN g THEN 'genre' END,
+                            CASE WHEN c THEN 'country' END) AS grouped_by,
+         CASE WHEN y THEN year END AS year, CASE WHEN t THEN type END AS type, CASE WHEN g THEN genre_name END AS genre_name,
+         CASE WHEN c THEN country_name END AS country_name, show_id, duration_minutes, seasons
+  FROM cells, picks
+  WHERE (NOT y OR year IS NOT NULL) AND (NOT t OR type IS NOT NULL) AND (NOT g OR has_genre) AND (NOT c OR has_country))
+SELECT grouped_by, year, type, genre_name, country_name, count(*) AS titles,
+       CAST(sum(duration_minutes) AS BIGINT) AS total_minutes, CAST(sum(seasons) AS BIGINT) AS total_seasons
+FROM once GROUP BY ALL"""

@@ -12,10 +12,12 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.cleaning import bad_catalog_date, bad_duration
+from reelhouse.plans.analytics import genre_trend
+from reelhouse.plans.normalize import CatalogFrames
 from reelhouse.schema import RAW_COLUMNS, RECORD_COLUMNS
 
 #: Default moment for the as-of view of the catalog.
@@ -79,6 +81,60 @@ def merge_updates(base: DataFrame, updates: DataFrame) -> DataFrame:
     return apply_winners(base, winning_messages(updates))
 
 
+def title_history(base: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every version of each title's record, numbered in time order, with the time it was valid.
+
+    The loaded record is the first version.  Each valid upsert starts another,
+    until the title's next message; a delete only ends one.  Of messages sent
+    at one moment the greatest ``update_id`` counts.
+
+    A title's messages are put in order month by month, and then its months, so
+    the messages of a very busy title are sorted by many tasks.
+    """
+    best = valid_messages(updates).groupBy("show_id", "sent_at").agg(F.max(winner_struct()).alias("_w"))
+    month = F.date_trunc("month", "sent_at")
+    messages = best.select("show_id", "sent_at", month.alias("_month"), "_w.update_id", (F.col("_w.change") == "upsert").alias("_is_version"),
+                           *[F.col(f"_w.{c}").alias(c) for c in RECORD_COLUMNS])
+    inside = Window.partitionBy("show_id", "_month").orderBy("sent_at")
+    upserts = F.count(F.when(F.col("_is_version"), 1))
+    placed = messages.withColumns({"_next": F.lead("sent_at").over(inside),
+                                   "_n": upserts.over(inside.rowsBetween(Window.unboundedPreceding, 0))})
+    months = (best.select("show_id", "sent_at", month.alias("_month"), (F.col("_w.change") == "upsert").alias("_is_version"))
+              .groupBy("show_id", "_month").agg(F.min("sent_at").alias("_first"), upserts.alias("_upserts")))
+    in_turn = Window.partitionBy("show_id").orderBy("_month")
+    loaded = base.select(F.col("show_id"), F.lit(1).alias("_loaded"))
+    months = months.join(loaded, "show_id", "left").select(
+        "show_id", "_month", F.lead("_first").over(in_turn).alias("_next_month"),
+        (F.coalesce("_loaded", F.lit(0))
+         + F.coalesce(F.sum("_upserts").over(in_turn.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).alias("_before"))
+    columns = ["show_id", "version", *RECORD_COLUMNS, "valid_from", "valid_to", "update_id"]
+    sent = placed.where("_is_version").join(months, ["show_id", "_month"]).withColumns({
+        "version": (F.col("_before") + F.col("_n")).cast("int"), "valid_from": F.col("sent_at"),
+        "valid_to": F.coalesce("_next", "_next_month")})
+    ends = best.groupBy("show_id").agg(F.min("sent_at").alias("valid_to"))
+    first = base.join(ends, "show_id", "left").withColumns({
+        "version": F.lit(1), "valid_from": F.lit(None).cast("timestamp"), "update_id": F.lit(None).cast("long")})
+    return first.select(*columns).unionByName(sent.select(*columns))
+
+
+def genre_year_drift(base: DataFrame, updates: DataFrame, stored: DataFrame) -> DataFrame:
+    """Years and genres whose ``stored`` title counts the change feed has made wrong.
+
+    ``stored`` (year_added, genre_name, total_titles) counts ``base``.  Only changed
+    titles are cleaned and counted, before and after; the difference is the drift.
+    """
+    winners = winning_messages(updates)
+    before = CatalogFrames(base.join(winners.select("show_id"), "show_id", "left_semi"))
+    after = CatalogFrames(winners.where("change = 'upsert'").select(*RAW_COLUMNS))
+    sides = [genre_trend(c.titles, c.genre_map).withColumn("_by", F.col("total_titles") * sign) for c, sign in ((before, -1), (after, 1))]
+    drift = (sides[0].unionByName(sides[1]).groupBy("year_added", "genre_name").agg(F.sum("_by").alias("drift"))
+             .where("drift <> 0"))
+    old = stored.select(F.col("year_added").alias("_year"), F.col("genre_name").alias("_genre"), "total_titles")
+    count = F.coalesce("total_titles", F.lit(0))
+    return (drift.join(old, F.col("year_added").eqNullSafe(F.col("_year")) & (F.col("genre_name") == F.col("_genre")), "left")
+            .select("year_added", "genre_name", count.alias("stored_titles"), (count + F.col("drift")).alias("current_titles"), "drift"))
+
+
 def catalog_as_of(base: DataFrame, updates: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """The catalog as known at ``cutoff``: only messages received by then exist."""
     received = updates.where(F.col("received_at") <= F.lit(cutoff))
@@ -184,3 +240,17 @@ SELECT month,
        count(DISTINCT show_id) FILTER (WHERE change = 'upsert'
                                        AND show_id NOT IN (SELECT show_id FROM title_rows)) AS new_titles
 FROM touched GROUP BY month"""
+TITLE_HISTORY_SQL = "WITH " + _VALID_UPDATES.format(where="") + """,
+sent AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY show_id, sent_at ORDER BY update_id DESC) AS pick
+  FROM checked WHERE NOT (bad_date OR bad_duration)) WHERE pick = 1),
+events AS (
+  SELECT show_id, 'upsert' AS change, NULL AS valid_from, NULL AS update_id, type, title, director, cast_members, country,
+         date_added, release_year, rating, duration, listed_in, description FROM title_rows
+  UNION ALL SELECT show_id, change, sent_at, update_id, type, title, director, cast_members, country,
+         date_added, release_year, rating, duration, listed_in, description FROM sent),
+timed AS (SELECT *, lead(valid_from) OVER (PARTITION BY show_id ORDER BY valid_from NULLS FIRST) AS valid_to FROM events)
+SELECT show_id, CAST(row_number() OVER (PARTITION BY show_id ORDER BY valid_from NULLS FIRST) AS INTEGER) AS version,
+       type, title, director, cast_members, country, date_added, release_year, rating, duration, listed_in, description,
+       valid_from, valid_to, update_id
+FROM timed WHERE change = 'upsert'"""

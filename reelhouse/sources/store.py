@@ -16,7 +16,7 @@ and never mixes runs.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -32,6 +32,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("row_count", T.LongType()),
     T.StructField("commit_id", T.StringType()),
+    T.StructField("source", T.StringType()),
 ])
 
 
@@ -94,10 +95,13 @@ class Run:
     def read(self, table: str) -> DataFrame:
         return self.store.spark.read.parquet(self.written[table])
 
-    def publish(self, row_counts: Mapping[str, int]) -> None:
-        """Make every table written by this run visible, in one commit record."""
+    def publish(self, row_counts: Mapping[str, int], source: str | None = None) -> None:
+        """Make every table written by this run visible, in one commit record.
+
+        ``source`` names the input that the tables were made from.
+        """
         self.store.commit(self.dataset, self.run_id, {t: (self.written[t], int(row_counts[t]))
-                                                      for t in row_counts})
+                                                      for t in row_counts}, source)
 
 
 class Store:
@@ -116,9 +120,10 @@ class Store:
     def new_run(self, dataset: str) -> Run:
         return Run(self, dataset)
 
-    def commit(self, dataset: str, run_id: str, tables: Mapping[str, tuple[str, int]]) -> None:
+    def commit(self, dataset: str, run_id: str, tables: Mapping[str, tuple[str, int]],
+               source: str | None = None) -> None:
         commit_id = new_run_id()
-        rows = [(run_id, name, path, count, commit_id) for name, (path, count) in tables.items()]
+        rows = [(run_id, name, path, count, commit_id, source) for name, (path, count) in tables.items()]
         (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").json(f"{self.dataset_dir(dataset)}/_commits"))
         for name, (path, _count) in tables.items():
@@ -127,17 +132,30 @@ class Store:
     def commits(self, dataset: str) -> DataFrame:
         return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.dataset_dir(dataset)}/_commits")
 
-    def current(self, dataset: str) -> dict[str, tuple[str, int]]:
-        """Path and row count of every table of the run committed last."""
+    def _latest(self, dataset: str) -> list:
+        """The commit record of the run committed last: one row per table."""
         try:
             log = self.commits(dataset).withColumn("commit_id", F.coalesce("commit_id", "run_id"))
         except AnalysisException as missing:
             if missing.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return {}  # no commit yet
+            return []  # no commit yet
         latest = log.agg(F.max("commit_id")).first()[0]
-        rows = log.where(F.col("commit_id") == latest).collect()  # one row per table of one run
-        return {r.table_name: (r.path, r.row_count) for r in rows}
+        return log.where(F.col("commit_id") == latest).collect()
+
+    def current(self, dataset: str) -> dict[str, tuple[str, int]]:
+        """Path and row count of every table of the run committed last."""
+        return {r.table_name: (r.path, r.row_count) for r in self._latest(dataset)}
+
+    def source(self, dataset: str) -> str | None:
+        """The input that the published tables were made from, if it was recorded."""
+        return next((r.source for r in self._latest(dataset)), None)
+
+    def tables_from(self, dataset: str, source: str, build: Callable[[], object]) -> dict[str, DataFrame]:
+        """The published tables by name, if they were made from ``source``; else ``build`` makes and publishes them first."""
+        if self.source(dataset) != source:
+            build()
+        return {name: self.spark.read.parquet(path) for name, (path, _) in self.current(dataset).items()}
 
     def read(self, dataset: str, table: str) -> DataFrame:
         tables = self.current(dataset)

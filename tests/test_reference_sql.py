@@ -98,6 +98,9 @@ CASES = [
     (jobs.star_schema_build, P.STAR_SCHEMA_BUILD_SQL),
     (jobs.join_layout, P.JOIN_LAYOUT_SQL),
     (jobs.filter_layout, P.FILTER_LAYOUT_SQL),
+    (jobs.titles_of_type_and_year, P.TITLES_OF_TYPE_AND_YEAR_SQL),
+    (jobs.title_history, U.TITLE_HISTORY_SQL),
+    (jobs.star_report, S.STAR_REPORT_SQL),
 ]
 
 INPUT_TABLES = ("title_rows", "title_updates", "catalog_files", "search_log")
