@@ -16,6 +16,7 @@ from reelhouse.plans import graph as G
 from reelhouse.plans import pipelines as P
 from reelhouse.plans import quality as Q
 from reelhouse.plans import search as K
+from reelhouse.plans import similar
 from reelhouse.plans import star as S
 from reelhouse.plans import suggest as GS
 from reelhouse.plans import updates as U
@@ -391,6 +392,29 @@ def title_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.publish_table(_store(spark), history, "title_history", extra={"update_quarantine": U.update_quarantine(updates)})
 
 
+def catalog_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files, change feed and load in one catalog, published with what was set aside.
+
+    A file that repeats an earlier one's body is left out under whatever name it comes.
+    """
+    ship_package(spark)
+    store, files = _store(spark), tables.catalog_files(spark, data_dir)
+    run = store.new_run("consolidated_catalog")
+    checked = run.write(csv_files.checked_records(files), "checked_records")
+    resent = csv_files.duplicate_file_deliveries(files).select("file_name")
+    records = (csv_files.good_records(checked, "record_number").join(resent, "file_name", "left_anti")
+               .join(files.select("file_name", "received_at"), "file_name"))
+    updates, invalid = tables.title_updates(spark, data_dir), U.invalid_file_records(records)
+    written = {"consolidated_catalog": run.write(U.consolidate(tables.raw_titles(spark, data_dir), records.where(~invalid), updates),
+                                                 "consolidated_catalog", _BY_SHOW),
+               "bad_file_records": run.write(csv_files.bad_records(checked), "bad_file_records"),
+               "invalid_file_records": run.write(records.where(invalid), "invalid_file_records"),
+               "update_quarantine": run.write(U.update_quarantine(updates), "update_quarantine")}
+    Q.require_clean_keys(Q.key_audit({"consolidated_catalog": (written["consolidated_catalog"], "show_id")}))
+    run.publish(P.collect_counts(written))
+    return written["consolidated_catalog"]
+
+
 def genre_year_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the stored genre-year counts have fallen behind the catalog with its change feed."""
     return U.genre_year_drift(tables.raw_titles(spark, data_dir), tables.title_updates(spark, data_dir),
@@ -469,6 +493,12 @@ def search_results(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
                             index["scored_postings"], index["term_counts"], k)
 
 
+def similar_titles(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every title the others most alike in title and description, from the stored index."""
+    index = stored_index(spark, data_dir)
+    return similar.similar_titles(index["search_terms"], index["search_postings"], index["term_counts"], k)
+
+
 def search_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """What people search for against what the catalog holds."""
     index = stored_index(spark, data_dir)

@@ -135,6 +135,36 @@ def genre_year_drift(base: DataFrame, updates: DataFrame, stored: DataFrame) ->
             .select("year_added", "genre_name", count.alias("stored_titles"), (count + F.col("drift")).alias("current_titles"), "drift"))
 
 
+def invalid_file_records(records: DataFrame) -> Column:
+    """Whether a delivered record has no ``show_id`` or couldn't be sent as an upsert."""
+    return (F.coalesce(F.col("show_id") == "", F.lit(True)) | F.coalesce(bad_catalog_date("date_added"), F.lit(False))
+            | F.coalesce(bad_duration("type", "duration"), F.lit(False)))
+
+
+def consolidate(base: DataFrame, records: DataFrame, updates: DataFrame) -> DataFrame:
+    """One current record per title from the load, delivered files and the change feed, and which of them it is from.
+
+    ``records`` are valid file records with file_name, record_number and the
+    file's received_at.  The latest wins; the load is older than all else.  At
+    one moment a message beats a file, then the greatest update_id or file name
+    and record number win.  So the order of loading doesn't matter, and the
+    winner is a maximum, which Spark combines before the shuffle.
+    """
+    record = [F.col(c) for c in RECORD_COLUMNS]
+
+    def candidates(df: DataFrame, time: Column, source: str, name: Column, number: Column, change: Column) -> DataFrame:
+        rank = {"load": 0, "file": 1, "feed": 2}[source]
+        return df.select("show_id", F.struct(time.cast("timestamp").alias("time"), F.lit(rank).alias("rank"), name.cast("string").alias("name"),
+                                             number.cast("long").alias("number"), change.alias("change"), F.lit(source).alias("source"), *record).alias("_w"))
+
+    none, upsert = F.lit(None), F.lit("upsert")
+    everything = (candidates(base, none, "load", none, none, upsert)
+                  .unionByName(candidates(records, F.col("received_at"), "file", F.col("file_name"), F.col("record_number"), upsert))
+                  .unionByName(candidates(valid_messages(updates), F.col("sent_at"), "feed", none, F.col("update_id"), F.col("change"))))
+    winners = everything.groupBy("show_id").agg(F.max("_w").alias("_w")).where("_w.change = 'upsert'")
+    return winners.select("show_id", *[F.col(f"_w.{c}").alias(c) for c in RECORD_COLUMNS], F.col("_w.source").alias("source"))
+
+
 def catalog_as_of(base: DataFrame, updates: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """The catalog as known at ``cutoff``: only messages received by then exist."""
     received = updates.where(F.col("received_at") <= F.lit(cutoff))

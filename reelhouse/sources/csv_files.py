@@ -89,15 +89,15 @@ def with_record_check(tokens: DataFrame) -> DataFrame:
     return tokens.withColumn("reason", reason)
 
 
-def good_records(checked: DataFrame) -> DataFrame:
-    """Good records in the raw schema plus ``file_name``; text kept exactly, padding included."""
+def good_records(checked: DataFrame, *more: str) -> DataFrame:
+    """Good records in the raw schema plus ``file_name`` (and ``more``); text kept exactly, padding included."""
     cols = []
     for i, field in enumerate(RAW_SCHEMA.fields):
         value = F.col("fields")[i]
         if field.name == "release_year":
             value = F.when(value != "", value.try_cast("int"))
         cols.append(value.cast(field.dataType).alias(field.name))
-    return checked.where(F.col("reason").isNull()).select(*cols, "file_name")
+    return checked.where(F.col("reason").isNull()).select(*cols, "file_name", *more)
 
 
 def bad_records(checked: DataFrame) -> DataFrame:

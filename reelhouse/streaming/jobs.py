@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from reelhouse.functions.search_text import VECTOR
 from reelhouse.plans import search as K
 from reelhouse.plans import updates as U
+from reelhouse.plans.normalize import CatalogFrames
 from reelhouse.schema import CATALOG_FILE_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, SEARCH_LOG_SCHEMA, UPDATE_SCHEMA
 from reelhouse.session import ensure_checkpoint_dir, new_run_id
 from reelhouse.sources.csv_files import checked_records, split_records
@@ -62,8 +64,10 @@ def start_catalog_file_ingest(spark: SparkSession, landing: str, output: str, ch
             earlier = read_batches(spark, output, "processed", PROCESSED_SCHEMA).where(
                 F.col("batch_id") != batch_id).select("file_name")
             files = files.join(earlier, "file_name", "left_anti")
-        except AnalysisException:  # no batch has recorded processed files yet
-            pass
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            # No batch has recorded processed files yet.
         files = files.checkpoint(eager=True)
         good, bad, counts = split_records(files, checked_records(files).checkpoint(eager=True))
         write_batch(good, output, "raw_titles", batch_id)
@@ -226,6 +230,77 @@ def update_quarantine_log(spark: SparkSession, output: str) -> DataFrame:
             .drop("batch_id").dropDuplicates(["update_id"]))
 
 
+# --- search index ------------------------------------------------------------
+
+INDEX_CHANGE_SCHEMA = T.StructType([T.StructField("show_id", T.StringType()), T.StructField("sent_at", T.TimestampType()),
+                                    T.StructField("update_id", T.LongType()), T.StructField("change", T.StringType()),
+                                    T.StructField("batch_id", T.LongType())])
+VECTOR_SEGMENT_SCHEMA = T.StructType([T.StructField("show_id", T.StringType()), T.StructField("search_vector", VECTOR),
+                                      T.StructField("batch_id", T.LongType())])
+POSTING_SEGMENT_SCHEMA = T.StructType([T.StructField("term", T.StringType()), T.StructField("show_id", T.StringType()),
+                                       T.StructField("positions", T.ArrayType(T.IntegerType())), T.StructField("batch_id", T.LongType())])
+
+
+def _latest_changes(spark: SparkSession, output: str) -> DataFrame:
+    """The change that each title's index entries follow, and the batch that holds them."""
+    try:
+        log = read_batches(spark, output, "index_changes", INDEX_CHANGE_SCHEMA)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        log = spark.createDataFrame([], INDEX_CHANGE_SCHEMA)
+    best = log.groupBy("show_id").agg(F.max(F.struct("sent_at", "update_id", "change", "batch_id")).alias("_w"))
+    return best.select("show_id", "_w.*")
+
+
+def start_search_index_updates(spark: SparkSession, landing: str, output: str, checkpoint: str,
+                               available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
+    """Keep a search index current as change messages arrive.
+
+    Each micro-batch adds a segment with the vectors and postings of the titles
+    it really changes; nothing else is stemmed or rewritten.  The segment counts
+    once its list of changed titles is written, which is last, so a search sees
+    a title's old or new terms and never a mix, and a stop loses nothing.
+    """
+    ensure_checkpoint_dir(spark)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        known = _latest_changes(spark, output)
+        if not known.where(F.col("batch_id") == batch_id).isEmpty():
+            return  # run again after a stop: its segment is complete
+        known = known.select("show_id", F.struct("sent_at", "update_id").alias("_known"))
+        changed = (U.winning_messages(batch).join(known, "show_id", "left")
+                   .where(F.col("_known").isNull() | (F.struct("sent_at", "update_id") > F.col("_known"))).drop("_known")
+                   .checkpoint(eager=True))
+        titles = CatalogFrames(changed.where("change = 'upsert'").select(*RAW_COLUMNS)).titles
+        vectors = K.search_terms(titles).checkpoint(eager=True)
+        write_batch(vectors, output, "search_terms", batch_id)
+        write_batch(K.search_postings(vectors), output, "search_postings", batch_id)
+        write_batch(changed.select("show_id", "sent_at", "update_id", "change"), output, "index_changes", batch_id)
+
+    return _start(_source(spark, landing, UPDATE_SCHEMA, max_files), handle, checkpoint, available_now)
+
+
+def _current_entries(spark: SparkSession, base: DataFrame, output: str, table: str, schema: T.StructType) -> DataFrame:
+    changes = _latest_changes(spark, output)
+    untouched = base.join(changes.select("show_id"), "show_id", "left_anti")
+    if changes.isEmpty():
+        return untouched.select(*base.columns)
+    segments = read_batches(spark, output, table, schema)
+    current = segments.join(changes.where("change = 'upsert'").select("show_id", "batch_id"), ["show_id", "batch_id"])
+    return untouched.select(*base.columns).unionByName(current.select(*base.columns))
+
+
+def current_search_postings(spark: SparkSession, base: DataFrame, output: str) -> DataFrame:
+    """The postings of the index built before the stream (``base``) with all changes since."""
+    return _current_entries(spark, base, output, "search_postings", POSTING_SEGMENT_SCHEMA)
+
+
+def current_search_terms(spark: SparkSession, base: DataFrame, output: str) -> DataFrame:
+    """The search vectors of the index built before the stream (``base``) with all changes since."""
+    return _current_entries(spark, base, output, "search_terms", VECTOR_SEGMENT_SCHEMA)
+
+
 # --- daily change counts -----------------------------------------------------
 
 COUNTS_SCHEMA = T.StructType([T.StructField("sent_day", T.DateType()), T.StructField("change", T.StringType()),
@@ -268,12 +343,13 @@ ANSWER_SCHEMA = T.StructType([T.StructField("query_id", T.LongType()), T.StructF
 
 
 def start_search_answers(spark: SparkSession, landing: str, postings: DataFrame, output: str, checkpoint: str,
-                         available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
-    """Answer logged searches as they arrive against a postings table (stream-static)."""
+                         available_now: bool = True, max_files: int | None = None,
+                         counts: DataFrame | None = None) -> StreamingQuery:
+    """Answer logged searches as they arrive against a stored postings table and its term counts (stream-static)."""
     ensure_checkpoint_dir(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(K.search_log_answers(batch, postings), output, "answers", batch_id)
+        write_batch(K.search_log_answers(batch, postings, counts), output, "answers", batch_id)
 
     return _start(_source(spark, landing, SEARCH_LOG_SCHEMA, max_files), handle, checkpoint, available_now)
 

@@ -112,3 +112,40 @@ def test_numbers_followed_by_a_line_feed_are_rejected(spark):
     row[9] = "90\n"  # made up: a line feed after the number
     clean = CatalogFrames(raw_frame(spark, [tuple(row)]), strict=False).clean
     assert clean.first().duration_minutes is None
+
+
+def test_similar_titles_reach_nine_tenths_of_the_exact_sum(spark, small_dir, vectors):
+    n, holding = len(vectors), Counter(t for v in vectors.values() for t in v)
+    weights = {s: {t: len(p) * math.log(n / holding[t]) for t, p in v.items()} for s, v in vectors.items()}
+    norms = {s: math.sqrt(sum(x * x for x in w.values())) for s, w in weights.items()}
+
+    def cosine(a, b):
+        return sum(x * weights[b].get(t, 0) for t, x in weights[a].items()) / norms[a] / norms[b]
+
+    shows = [s for s in weights if norms[s]]
+    best = sum(sum(sorted((cosine(a, b) for b in shows if a != b), reverse=True)[:10]) for a in shows)
+    got = jobs.similar_titles(spark, small_dir).collect()
+    assert sum(r.similarity for r in got) >= 0.9 * best
+    assert all(r.show_id != r.similar_show_id and r.similarity == pytest.approx(cosine(r.show_id, r.similar_show_id)) for r in got)
+    assert max(Counter(r.show_id for r in got).values()) <= 10 and len({(r[0], r[2]) for r in got}) == len(got)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_consolidated_catalog_takes_the_latest_of_all_sources(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    files = {r.file_name: r.received_at for r in tables.catalog_files(spark, folder).select("file_name", "received_at").collect()}
+    resent = {r.file_name for r in jobs.duplicate_file_deliveries(spark, folder).collect()}
+    record = jobs.U.RECORD_COLUMNS
+    best = {r.show_id: ((0,), "load", tuple(r[c] for c in record)) for r in tables.raw_titles(spark, folder).collect()}
+    checked = jobs.csv_files.checked_records(tables.catalog_files(spark, folder))
+    good = jobs.csv_files.good_records(checked, "record_number")
+    entries = [((1, files[r.file_name], 0, r.file_name, r.record_number), "file", r)
+               for r in good.where(~jobs.U.invalid_file_records(good)).collect() if r.file_name not in resent]
+    entries += [((1, r.sent_at, 1, "", r.update_id), "feed" if r.change == "upsert" else None, r)
+                for r in jobs.U.valid_messages(tables.title_updates(spark, folder)).collect()]
+    for order, source, r in entries:
+        if r.show_id not in best or order > best[r.show_id][0]:
+            best[r.show_id] = order, source, tuple(r[c] for c in record)
+    want = {s: (values, source) for s, (_, source, values) in best.items() if source}
+    got = jobs.catalog_consolidate(spark, folder).collect()
+    assert {r.show_id: (tuple(r[c] for c in record), r.source) for r in got} == want and len(got) == len(want)

@@ -8,7 +8,9 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from reelhouse.plans import search as K
 from reelhouse.plans import updates as U
+from reelhouse.plans.normalize import CatalogFrames
 from reelhouse.schema import UPDATE_SCHEMA
 from reelhouse.streaming import jobs as S
 from reelhouse.streaming.common import run
@@ -94,3 +96,23 @@ def test_day_counts_include_messages_that_come_weeks_late(spark, scratch_dir):
         run(S.start_daily_change_counts(spark, f"{landing}/*", out, checkpoint))
     counts = {r.sent_day.day: r.messages for r in S.daily_counts(spark, out).collect()}
     assert counts == {9: 1, 10: 4}
+
+
+def test_streamed_search_index_equals_a_full_build(spark, scratch_dir, monkeypatch):
+    """Late, repeated and deleted titles; the second batch stems only what it changes."""
+    base = raw_frame(spark, [(*r[:-1], "A hunting story") for r in BASE])
+    index = K.search_terms(CatalogFrames(base).titles).checkpoint()
+    landing, out, checkpoint = (os.path.join(scratch_dir, d) for d in ("landing", "out", "checkpoint"))
+    described = [[(*m[:-1], "Hunters rest") if m[2] == "upsert" else m for m in batch] for batch in BATCHES]
+    described.append([message(6, "s4", "upsert", 7, 3, "No description")])
+    stemmed = []
+    plain = K.search_terms
+    monkeypatch.setattr(S.K, "search_terms", lambda titles: stemmed.append(sorted(r.show_id for r in titles.collect())) or plain(titles))
+    for i, batch in enumerate(described):
+        spark.createDataFrame(batch, UPDATE_SCHEMA).write.parquet(f"{landing}/delivery={i}")
+        run(S.start_search_index_updates(spark, f"{landing}/*", out, checkpoint))
+    assert stemmed == [["s2"], ["s3"], ["s4"]]
+    everything = spark.createDataFrame(sum(described, []), UPDATE_SCHEMA)
+    full = plain(CatalogFrames(U.merge_updates(base, everything).drop("last_update_id")).titles)
+    assert rows(S.current_search_postings(spark, K.search_postings(index), out)) == rows(K.search_postings(full))
+    assert rows(S.current_search_terms(spark, index, out)) == rows(full)
