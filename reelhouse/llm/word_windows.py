@@ -51,6 +51,29 @@ def _first_names(hashes: np.ndarray, length: int) -> np.ndarray:
     return names
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers byte by byte, all lowest bytes first, so that equal high bytes lie together and compress."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
+def _packed_names(names: np.ndarray) -> bytes:
+    """Sorted names as steps from one to the next, which are smaller numbers."""
+    return _packed(np.diff(names, prepend=np.uint64(0)))
+
+
+def _all_names(table: pa.Table) -> list[np.ndarray]:
+    return [np.cumsum(_unpacked(x, np.uint64), dtype=np.uint64) for x in table["names"].to_pylist()]
+
+
+def _all_places(table: pa.Table) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.uint32), *(_unpacked(x, np.uint32) for x in table["places"].to_pylist())])
+
+
 def _numbered(documents: DataFrame) -> DataFrame:
     """``documents`` with a row number, a part, and ``at``: the place of the text's first word in its part.
 
@@ -92,11 +115,11 @@ def _dealt(part: int, names: np.ndarray, checks: np.ndarray | None, places: np.n
     heads, many, bucket = heads[by_bucket], many[by_bucket], bucket[by_bucket]
     told = places[heads] | np.where(many, _MANY, np.uint32(0))
     edges = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))
-    rows = [(int(bucket[a]), names[heads[a:b]].tobytes(), b"" if checks is None else checks[heads[a:b]].tobytes(), told[a:b].tobytes())
+    rows = [(int(bucket[a]), _packed_names(names[heads[a:b]]), b"" if checks is None else checks[heads[a:b]].tobytes(), _packed(told[a:b]))
             for a, b in zip(edges[:-1], edges[1:])]
     if not first.all():
         # These are repeated for certain; a bucket number below 0 lets them through.
-        rows.append((-1 - part % buckets, names[~first].tobytes(), b"" if checks is None else checks[~first].tobytes(), places[~first].tobytes()))
+        rows.append((-1 - part % buckets, _packed_names(names[~first]), b"", _packed(places[~first])))
     columns = list(zip(*rows)) or [()] * 4
     return pa.RecordBatch.from_arrays([pa.array([part] * len(rows), pa.int64()), pa.array(columns[0], pa.int64()),
                                        *(pa.array(c, pa.binary()) for c in columns[1:])], ["part", "bucket", "names", "checks", "places"])
@@ -126,9 +149,9 @@ def _repeated(dealt: DataFrame) -> DataFrame:
     def pick(key, table):
         if key[0].as_py() < 0:
             return table
-        parts = [np.frombuffer(x, np.uint64) for x in table["names"].to_pylist()]
+        parts = _all_names(table)
         sizes = np.array([len(x) for x in parts])
-        names, told = np.concatenate(parts), np.frombuffer(b"".join(table["places"].to_pylist()), np.uint32)
+        names, told = np.concatenate(parts), _all_places(table)
         checks = np.frombuffer(b"".join(table["checks"].to_pylist()), np.uint64)
         order = np.lexsort((checks, names)) if len(checks) else np.argsort(names)
         changed = np.diff(names[order]) != 0
@@ -143,8 +166,7 @@ def _repeated(dealt: DataFrame) -> DataFrame:
         for part, a, b in zip(table["part"].to_pylist(), ends - sizes, ends):
             own = keep[a:b]
             if own.any():
-                rows.append((part, key[0].as_py(), names[a:b][own].tobytes(), checks[a:b][own].tobytes() if len(checks) else b"",
-                             (told[a:b][own] & ~_MANY).tobytes()))
+                rows.append((part, key[0].as_py(), _packed_names(names[a:b][own]), b"", _packed(told[a:b][own] & ~_MANY)))
         return pa.Table.from_pylist([dict(zip(table.column_names, r)) for r in rows], table.schema)
 
     return dealt.groupBy("bucket").applyInArrow(pick, _ROWS)
@@ -154,8 +176,7 @@ def _next_level(repeated: DataFrame, length: int, longer: int, last: bool, bucke
     """Windows of ``longer`` words where one of ``length`` starts and another ends, both repeated."""
 
     def extend(key, table):
-        places = np.frombuffer(b"".join(table["places"].to_pylist()), np.uint32).astype(np.int64)
-        names = np.frombuffer(b"".join(table["names"].to_pylist()), np.uint64)
+        places, names = _all_places(table).astype(np.int64), np.concatenate(_all_names(table))
         order = np.argsort(places)
         places, names = places[order], names[order]
         other = np.searchsorted(places, places + longer - length)
@@ -190,7 +211,7 @@ def without_repeated_windows(documents: DataFrame, length: int = 35) -> DataFram
         found = stage(_repeated(_next_level(found, shorter, longer, longer == length, buckets)))
 
     def remove(texts, repeats):
-        places = np.frombuffer(b"".join(repeats["places"].to_pylist()), np.uint32).astype(np.int64)
+        places = _all_places(repeats).astype(np.int64)
         return pa.Table.from_batches([cut(batch, places) for batch in slices(texts.to_batches(), max_bytes=_PART // 2)])
 
     def cut(batch, places):
