@@ -266,7 +266,10 @@ def language_scores(documents: DataFrame, held_out: str, common_words: int = 250
 
     def rows(batch, keys, chances):
         own, sizes = spelled(batch.column("text"))
-        tree_score = np.add.reduceat(chances[np.searchsorted(keys, own)].astype(np.float64), np.cumsum(sizes) - sizes)
+        # Keys looked up in order stay close together in memory.
+        order, chance = np.argsort(own), np.empty(len(own))
+        chance[order] = chances[np.searchsorted(keys, own[order])]
+        tree_score = np.add.reduceat(chance, np.cumsum(sizes) - sizes)
         found = words(batch.column("text"), lower=True)
         docs, tokens = batch.num_rows, np.diff(found.starts)
         document = np.repeat(np.arange(docs), tokens)
