@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+import math
 import zlib
 
 import numpy as np
@@ -276,6 +278,59 @@ def test_language_scores(documents, empty, common):
     assert language_scores(empty.withColumn("h", split), "h").count() == 0
 
 
+def _tree_score(text: str, trained: list[str], depth: int) -> float:
+    """log10 of the chance of ``text`` and its end, straight from the definition of the weighted tree."""
+    tallies: dict[tuple[bytes, int], list[int]] = {}
+
+    def choices(value: str):
+        data = bytes(depth) + " ".join(value.lower().split()).encode() + b"\0"
+        for at in range(depth, len(data)):
+            for k in range(8):
+                yield data[at - depth:at], 1 << k | data[at] >> (8 - k), data[at] >> (7 - k) & 1
+
+    for value in trained:
+        for context, chosen, bit in choices(value):
+            for n in range(depth + 1):
+                tallies.setdefault((context[depth - n:], chosen), [0, 0])[bit] += 1
+    children: dict[tuple[bytes, int], list[tuple[bytes, int]]] = {}
+    for context, chosen in tallies:
+        if context:
+            children.setdefault((context[1:], chosen), []).append((context, chosen))
+
+    def own(node):
+        zeros, ones = tallies.get(node, (0, 0))
+        return math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.log(math.pi) - math.lgamma(zeros + ones + 1)
+
+    @functools.cache
+    def weighted(node):
+        if len(node[0]) == depth:
+            return own(node)
+        return np.logaddexp(own(node), sum(weighted(c) for c in children.get(node, ()))) - math.log(2)
+
+    score = 0.0
+    for context, chosen, bit in choices(text):
+        chance, rest = 0.0, 1.0
+        for n in range(depth + 1):
+            node = context[depth - n:], chosen
+            zeros, ones = tallies.get(node, (0, 0))
+            stay = 1.0 if n == depth else math.exp(own(node) - math.log(2) - weighted(node))
+            chance, rest = chance + rest * stay * (ones + 0.5) / (zeros + ones + 1), rest * (1 - stay)
+        score += math.log10(chance if bit else 1 - chance)
+    return score
+
+
+@pytest.mark.parametrize("depth", [3, 6])
+def test_language_scores_equal_a_plain_tree(spark, depth):
+    # Made-up texts, with a repeated row, a null and an empty one.
+    texts = ["the cat sat on the mat", "The cat sat on the  mat", "a cat ate", "a cat ate", None, "", "é ß the", "on the mat sat a cat", "zebra"]
+    rows = [(i, t, i >= 6) for i, t in enumerate(texts)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, h boolean").repartition(3)
+    found = language_scores(documents, "h", depth=depth).toPandas().set_index("doc_id")["score"]
+    trained = [t or "" for t in texts[:6]]
+    for i, text in enumerate(texts):
+        assert found[i] == pytest.approx(_tree_score(text or "", trained, depth), rel=1e-5)
+
+
 def test_language_scores_learn_word_order(spark):
     rng = np.random.default_rng(5)
     pool = ["".join(rng.choice(list("abcdefgh1q"), rng.integers(2, 6))) for _ in range(60)]
