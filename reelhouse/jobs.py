@@ -10,6 +10,7 @@ result.  Jobs that write tables write under the shared folder of the session
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelhouse.plans import analytics as A
 from reelhouse.plans import graph as G
@@ -579,9 +580,8 @@ def filter_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 def titles_of_type_and_year(spark: SparkSession, data_dir: str, type_value: str = "Movie", year_added: int = 2020) -> DataFrame:
     """Titles of one type and year added; only their partition of the stored titles is read."""
     store, source = _store(spark), tables.input_version(spark, data_dir, "title_rows")
-    store.tables_from("filtered", source, lambda: filter_layout(spark, data_dir))
-    path, _ = store.current("filtered")["titles"]
-    return P.read_filter_layout(spark, path, catalog(spark, data_dir).titles, type_value, year_added)
+    stored = store.tables_from("filtered", source, lambda: filter_layout(spark, data_dir))["titles"]
+    return stored.where((F.col("type") == type_value) & (F.col("year_added") == year_added))
 
 
 def catalog_warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:

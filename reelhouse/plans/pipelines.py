@@ -22,9 +22,9 @@ from reelhouse.plans import search as K
 from reelhouse.plans import star as S
 from reelhouse.plans.normalize import (CatalogFrames, actor_map_from_clean, clean_titles,
                                        country_map_from_clean, genre_map_from_clean, titles_from_clean)
-from reelhouse.schema import COLUMN_COMMENTS, TABLE_COMMENTS, TITLES_COLUMNS
+from reelhouse.schema import COLUMN_COMMENTS, TABLE_COMMENTS
 from reelhouse.sources.csv_files import checked_records, split_records
-from reelhouse.sources.store import Run, Store, TableSpec
+from reelhouse.sources.store import Run, Store, TableSpec, blank_mark, partitioned_rows, quoted
 
 NORMALIZED_TABLES = ("titles", "actors", "genres", "countries",
                      "title_actor_map", "title_genre_map", "title_country_map")
@@ -270,39 +270,42 @@ def join_layout(store: Store, normalized: Mapping[str, DataFrame], star: Mapping
     """Write titles and the maps bucketed by show_id, the fact and bridges range-clustered on ids.
 
     Bucketed tables carry their layout in the catalog: joining two of them
-    on ``show_id`` (read with ``spark.table``) needs no shuffle.
+    on ``show_id`` (read with ``spark.table``) needs no shuffle.  Each run has
+    its own; the published names are views that move to it with the commit.
     """
     spark = store.spark
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     run = store.new_run(dataset)
-    db = store.database(dataset)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{store.dataset_dir(dataset)}/_db'")
+    store.create_database(dataset)
     counts = {}
     for name in ("titles", "title_actor_map", "title_genre_map", "title_country_map"):
-        df = normalized[name]
-        (df.repartition(n, "show_id").write.mode("overwrite").format("parquet")
+        run.written[name] = f"{run.folder}/{name}"
+        (normalized[name].repartition(n, "show_id").write.format("parquet")
          .bucketBy(n, "show_id").sortBy("show_id")
-         .option("path", f"{run.folder}/{name}").saveAsTable(f"{db}.{name}"))
-        counts[name] = spark.table(f"{db}.{name}")
+         .option("path", run.written[name]).saveAsTable(run.catalog_name(name)))
+        run.views[name] = f"SELECT * FROM {run.catalog_name(name)}"
+        counts[name] = spark.table(run.catalog_name(name))
     clustered = {"fact_titles": ["date_id", "type_id"], "bridge_title_actor": ["actor_id"],
                  "bridge_title_genre": ["genre_id"], "bridge_title_country": ["country_id"]}
     for name, cols in clustered.items():
         counts[name] = run.write(star[name], name, TableSpec(range_by=cols + ["show_id"], sort_by=cols))
     result = collect_counts(counts)
-    run.publish({k: v for k, v in result.items() if k in clustered})
+    run.publish(result)
     return counts_frame(spark, result)
 
 
 def filter_layout(store: Store, titles: DataFrame, dataset: str = "filtered", source: str | None = None) -> DataFrame:
     """Write titles partitioned by type and year added, sorted by director within files.
 
-    A NULL and an empty partition value are stored alike, so ``_type_blank``
-    records which rows of the NULL-type partition had an empty type;
-    :func:`read_filter_layout` restores exact values.  Filters on ``type`` and
-    ``year_added`` of the returned frame prune partitions.
+    A NULL and an empty partition value are stored alike, so a further column
+    records which rows of the NULL-type partition had an empty type.  The
+    returned frame, ``Store.read`` and the published name, a view, all give
+    the exact rows and columns of ``titles``, and filters on ``type`` and
+    ``year_added`` prune partitions.
     """
-    run = store.new_run(dataset)
-    marked = titles.withColumn("_type_blank", F.col("type") == "")
+    spark, run, mark = store.spark, store.new_run(dataset), blank_mark("type")
+    # As NULLs, empty types sort beside the missing ones, whose partition they share; apart, its file would be opened twice.
+    marked = titles.withColumn(mark, F.col("type") == "").withColumn("type", F.expr("nullif(type, '')"))
     path = f"{run.folder}/titles"
     # Range partitioning on (type, year, director, show_id) keeps each task's
     # rows director-sorted and splits a very large (type, year) over several
@@ -310,31 +313,20 @@ def filter_layout(store: Store, titles: DataFrame, dataset: str = "filtered", so
     keys = [F.col(c).asc_nulls_last() for c in ("type", "year_added", "director", "show_id")]
     (marked.repartitionByRange(*keys).sortWithinPartitions(*keys[:3])
      .write.mode("overwrite").partitionBy("type", "year_added").parquet(path))
-    run.written["titles"] = path
-    back = read_filter_layout(store.spark, path, titles)
+    run.written["titles"], run.schemas["titles"] = path, marked.schema
+    store.create_database(dataset)
+    files = run.catalog_name("titles")
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in marked.schema)
+    spark.sql(f"CREATE TABLE {files} ({columns}) USING parquet PARTITIONED BY (type, year_added) LOCATION {quoted(path)}")
+    spark.sql(f"ALTER TABLE {files} RECOVER PARTITIONS")
+    exact, blank = (", ".join(c if c != "type" else kind for c in titles.columns) for kind in ("type", "'' AS type"))
+    run.views["titles"] = (f"SELECT {exact} FROM {files} WHERE type IS NOT NULL OR {mark} IS NULL "
+                           f"UNION ALL SELECT {blank} FROM {files} WHERE type IS NULL AND {mark}")
+    back = partitioned_rows(spark, path, marked.schema)
     run.publish(collect_counts({"titles": back}), source)
     return back
 
 
-def read_filter_layout(spark: SparkSession, path: str, like: DataFrame,
-                       type_value: str | None = None, year: int | None = None) -> DataFrame:
-    """Read a filter-layout titles table, optionally filtered by type and year.
-
-    Empty types are restored in a branch of their own, which reads only the
-    NULL-type partition; in the other, ``type`` stays the bare partition
-    column, so any later filter on it skips partitions too.
-    """
-    stored = spark.read.schema(like.schema.add("_type_blank", "boolean")).parquet(path)
-    kept = stored.where(F.col("type").isNotNull() | F.col("_type_blank").isNull())
-    blank = stored.where(F.col("type").isNull() & F.col("_type_blank")).withColumn("type", F.lit(""))
-    df = kept.select(*TITLES_COLUMNS).unionByName(blank.select(*TITLES_COLUMNS))
-    if type_value is not None:
-        df = df.where(F.col("type") == type_value)
-    if year is not None:
-        df = df.where(F.col("year_added") == year)
-    return df
-
-
 # --- end-to-end rebuild ------------------------------------------------------
 
 def warehouse_rebuild(store: Store, merged_raw: DataFrame, dataset: str = "warehouse") -> DataFrame:

@@ -16,6 +16,8 @@ and never mixes runs.
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -33,13 +35,36 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("row_count", T.LongType()),
     T.StructField("commit_id", T.StringType()),
     T.StructField("source", T.StringType()),
+    T.StructField("schema", T.StringType()),
 ])
 
 
-def _quote(text: str) -> str:
+def quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def blank_mark(column: str) -> str:
+    """The column that tells empty values of a partition column from NULLs; Spark stores both alike."""
+    return f"_{column}_blank"
+
+
+def partitioned_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows and columns of ``schema`` from partitioned files that may hold marks of empty values.
+
+    Empty values are restored in a branch of their own, which reads only the
+    NULL partition; in the other, the column stays the bare partition column,
+    so any later filter on it skips partitions too.
+    """
+    marks = [f.name for f in schema if f.name.startswith("_") and f.name.endswith("_blank")]
+    rows = spark.read.schema(schema).parquet(path)
+    for mark in marks:
+        column = mark.removeprefix("_").removesuffix("_blank")
+        kept = rows.where(F.col(column).isNotNull() | F.col(mark).isNull())
+        blank = rows.where(F.col(column).isNull() & F.col(mark)).withColumn(column, F.lit(""))
+        rows = kept.unionByName(blank)
+    return rows.select(*[f.name for f in schema if f.name not in marks])
+
+
 @dataclass
 class TableSpec:
     """How to lay out one written table."""
@@ -59,6 +84,8 @@ class Run:
     dataset: str
     run_id: str = field(default_factory=new_run_id)
     written: dict[str, str] = field(default_factory=dict)
+    schemas: dict[str, T.StructType] = field(default_factory=dict)  # of tables for partitioned_rows
+    views: dict[str, str] = field(default_factory=dict)             # SQL behind names that are views
 
     @property
     def folder(self) -> str:
@@ -100,8 +127,11 @@ class Run:
 
         ``source`` names the input that the tables were made from.
         """
-        self.store.commit(self.dataset, self.run_id, {t: (self.written[t], int(row_counts[t]))
-                                                      for t in row_counts}, source)
+        self.store.commit(self, row_counts, source)
+
+    def catalog_name(self, table: str) -> str:
+        """A name for this run's own copy of ``table``; the published name becomes a view of it."""
+        return f"{self.store.database(self.dataset)}.{table}_{re.sub(r'[^0-9A-Za-z]', '_', self.run_id)}"
 
 
 class Store:
@@ -120,14 +150,17 @@ class Store:
     def new_run(self, dataset: str) -> Run:
         return Run(self, dataset)
 
-    def commit(self, dataset: str, run_id: str, tables: Mapping[str, tuple[str, int]],
-               source: str | None = None) -> None:
+    def commit(self, run: Run, row_counts: Mapping[str, int], source: str | None = None) -> None:
         commit_id = new_run_id()
-        rows = [(run_id, name, path, count, commit_id, source) for name, (path, count) in tables.items()]
+        rows = [(run.run_id, name, run.written[name], int(count), commit_id, source,
+                 run.schemas[name].json() if name in run.schemas else None) for name, count in row_counts.items()]
         (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
-         .write.mode("append").json(f"{self.dataset_dir(dataset)}/_commits"))
-        for name, (path, _count) in tables.items():
-            self.register(dataset, name, path)
+         .write.mode("append").json(f"{self.dataset_dir(run.dataset)}/_commits"))
+        for name in row_counts:
+            if name in run.views:
+                self.register_view(run.dataset, name, run.views[name])
+            else:
+                self.register(run.dataset, name, run.written[name])
 
     def commits(self, dataset: str) -> DataFrame:
         return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.dataset_dir(dataset)}/_commits")
@@ -155,13 +188,30 @@ class Store:
         """The published tables by name, if they were made from ``source``; else ``build`` makes and publishes them first."""
         if self.source(dataset) != source:
             build()
-        return {name: self.spark.read.parquet(path) for name, (path, _) in self.current(dataset).items()}
+        return {r.table_name: self._rows(r) for r in self._latest(dataset)}
+
+    def _rows(self, record) -> DataFrame:
+        if record.schema:
+            return partitioned_rows(self.spark, record.path, T.StructType.fromJson(json.loads(record.schema)))
+        return self.spark.read.parquet(record.path)
 
     def read(self, dataset: str, table: str) -> DataFrame:
-        tables = self.current(dataset)
-        if table not in tables:
-            raise KeyError(f"{dataset}.{table} has not been published")
-        return self.spark.read.parquet(tables[table][0])
+        for record in self._latest(dataset):
+            if record.table_name == table:
+                return self._rows(record)
+        raise KeyError(f"{dataset}.{table} has not been published")
+
+    def create_database(self, dataset: str) -> str:
+        db = self.database(dataset)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION {quoted(self.dataset_dir(dataset) + '/_db')}")
+        return db
+
+    def register_view(self, dataset: str, table: str, query: str) -> None:
+        """Make the catalog name ``reelhouse_<dataset>.<table>`` a view; an earlier view is replaced in one step."""
+        name = f"{self.create_database(dataset)}.{table}"
+        if self.spark.catalog.tableExists(name) and self.spark.catalog.getTable(name).tableType != "VIEW":
+            self.spark.sql(f"DROP TABLE {name}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
     def register(self, dataset: str, table: str, path: str) -> None:
         """Point the catalog name ``reelhouse_<dataset>.<table>`` at ``path``.
@@ -169,18 +219,16 @@ class Store:
         The partitions of a partitioned table keep their own paths, so its
         entry is made anew; the files of the earlier run stay.
         """
-        db = self.database(dataset)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION {_quote(self.dataset_dir(dataset) + '/_db')}")
-        name = f"{db}.{table}"
+        name = f"{self.create_database(dataset)}.{table}"
         exists = self.spark.catalog.tableExists(name)
         if exists and self._is_partitioned(name):
             self.spark.sql(f"DROP TABLE {name}")
             exists = False
         if exists:
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quote(path)}")
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted(path)}")
             self.spark.sql(f"REFRESH TABLE {name}")
         else:
-            self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION {_quote(path)}")
+            self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION {quoted(path)}")
             if self._is_partitioned(name):
                 self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
@@ -196,6 +244,6 @@ class Store:
         """Attach a table description and column descriptions to a registered table."""
         name = f"{self.database(dataset)}.{table}"
         if comment:
-            self.spark.sql(f"COMMENT ON TABLE {name} IS {_quote(comment)}")
+            self.spark.sql(f"COMMENT ON TABLE {name} IS {quoted(comment)}")
         for column, text in (column_comments or {}).items():
-            self.spark.sql(f"ALTER TABLE {name} ALTER COLUMN {column} COMMENT {_quote(text)}")
+            self.spark.sql(f"ALTER TABLE {name} ALTER COLUMN {column} COMMENT {quoted(text)}")

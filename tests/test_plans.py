@@ -7,11 +7,13 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelhouse import jobs
 from reelhouse.plans import analytics as A
 from reelhouse.plans import pipelines as P
 from reelhouse.plans import search as K
+from reelhouse.plans.normalize import CatalogFrames
 from reelhouse.sources.store import Store
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -63,9 +65,8 @@ def test_top_k_without_full_sort(spark, data_dir, name):
 
 def test_filter_layout_prunes_partitions(spark, data_dir):
     back = jobs.filter_layout(spark, data_dir)
-    path = back.inputFiles()[0].split("/titles/")[0] + "/titles"
     titles = jobs.titles(spark, data_dir)
-    movies_2020 = P.read_filter_layout(spark, path, titles, "Movie", 2020)
+    movies_2020 = Store(spark).read("filtered", "titles").where("type = 'Movie' AND year_added = 2020")
     text = plan(movies_2020)
     assert "PartitionFilters: [isnotnull(type" in text and "year_added" in text.split("PartitionFilters")[1]
     expected = titles.where("type = 'Movie' AND year_added = 2020")
@@ -83,8 +84,26 @@ def test_partitioned_tables_are_whole_by_name(spark, data_dir):
             f.split("/runs/")[1].split("/")[0] for f in back.inputFiles()}
 
 
+def test_partitioned_titles_are_exact_by_name(spark, edge_raw):
+    titles = CatalogFrames(edge_raw).titles
+    store = Store(spark)
+    # Made-up rows: an empty type beside a missing one, and a year that is missing.
+    odd = titles.withColumn("type", F.expr("CASE show_id WHEN 'e1' THEN '' WHEN 'e2' THEN NULL ELSE type END"))
+    for frame in (titles, odd):
+        P.filter_layout(store, frame, dataset="exact")
+        for stored in (spark.table("reelhouse_exact.titles"), store.read("exact", "titles")):
+            assert stored.columns == frame.columns
+            assert sorted(map(repr, stored.collect())) == sorted(map(repr, frame.collect()))
+    text = plan(spark.table("reelhouse_exact.titles").where("type = 'Movie' AND year_added = 2021"))
+    assert "type" in text.split("PartitionFilters: ")[1].split("\n")[0]
+    P.filter_layout(store, titles.where("false"), dataset="exact")
+    assert spark.table("reelhouse_exact.titles").count() == store.read("exact", "titles").count() == 0
+
+
 def test_bucketed_layout_joins_without_shuffle(spark, data_dir):
-    jobs.join_layout(spark, data_dir)
+    for _ in range(2):  # the second run replaces the first one's tables
+        written = {r.table_name: r.row_count for r in jobs.join_layout(spark, data_dir).collect()}
+    assert {t: Store(spark).read("layout", t).count() for t in written} == written
     db = Store(spark).database("layout")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
