@@ -259,7 +259,7 @@ def preview(spark: SparkSession, data_dir: str, k: int | None = 10) -> DataFrame
 
 
 def cleaning_check(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return Q.cleaning_check(catalog(spark, data_dir).clean, k)
+    return Q.cleaning_check(tables.raw_titles(spark, data_dir), k)
 
 
 def _audited(c: CatalogFrames) -> dict:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelhouse.operators.ranking import asc_last, first_rows, numbered
-from reelhouse.plans.normalize import CATALOG_CTES
+from reelhouse.plans.normalize import CATALOG_CTES, clean_titles
 
 
 class AuditError(RuntimeError):
@@ -61,26 +61,22 @@ def preview(titles: DataFrame, k: int | None = 10) -> DataFrame:
         F.col("rank").cast("int"), "show_id", "title", "type", "year_added")
 
 
-def cleaning_check(clean: DataFrame, k: int = 10) -> DataFrame:
-    """Spot checks of the cleaning rules, ``k`` rows each, first by show_id.
+def cleaning_check(raw: DataFrame, k: int = 10) -> DataFrame:
+    """Spot checks of the cleaning rules on ``k`` raw records each, first by show_id.
 
     ``check`` is ``date`` (raw text against parsed date), ``duration`` (raw
-    text against minutes or seasons) or ``director`` (rows filled with
-    ``Unknown``, raw value shown as NULL).
+    text against minutes or seasons) or ``director`` (what a missing one is
+    filled with; a director delivered as ``Unknown`` isn't missing).
     """
-    dates = clean.where(F.col("date_added").isNotNull()).select(
-        F.lit("date").alias("check"), "show_id", F.col("date_added").alias("raw_value"),
-        F.col("date_added_clean").cast("string").alias("clean_value"))
-    durations = clean.where(F.col("duration").isNotNull()).select(
-        F.lit("duration").alias("check"), "show_id", F.col("duration").alias("raw_value"),
-        F.coalesce(F.concat(F.col("duration_minutes").cast("string"), F.lit(" minutes")),
-                   F.concat(F.col("seasons").cast("string"), F.lit(" seasons"))).alias("clean_value"))
-    # After cleaning, a filled director reads exactly Unknown; the raw value was NULL.
-    directors = clean.where(F.col("director") == "Unknown").select(
-        F.lit("director").alias("check"), "show_id", F.lit(None).cast("string").alias("raw_value"),
-        F.col("director").alias("clean_value"))
-    parts = [first_rows(p, ["show_id"], k) for p in (dates, durations, directors)]
-    return reduce(DataFrame.unionByName, parts)
+    minutes = F.concat(F.col("duration_minutes").cast("string"), F.lit(" minutes"))
+    seasons = F.concat(F.col("seasons").cast("string"), F.lit(" seasons"))
+    checks = [("date", "date_added IS NOT NULL", F.col("date_added"), F.col("date_added_clean").cast("string")),
+              ("duration", "duration IS NOT NULL", F.col("duration"), F.coalesce(minutes, seasons)),
+              ("director", "director IS NULL", F.lit(None).cast("string"), F.col("director"))]
+    return reduce(DataFrame.unionByName, [
+        clean_titles(first_rows(raw.where(chosen), ["show_id"], k)).select(
+            F.lit(name).alias("check"), "show_id", before.alias("raw_value"), after.alias("clean_value"))
+        for name, chosen, before, after in checks])
 
 
 def key_audit(tables: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:

@@ -13,8 +13,9 @@ from reelhouse.plans import search as K
 from reelhouse.plans import updates as U
 from reelhouse.plans.normalize import CatalogFrames
 from reelhouse.schema import CATALOG_FILE_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, SEARCH_LOG_SCHEMA, UPDATE_SCHEMA
-from reelhouse.session import ensure_checkpoint_dir, new_run_id
+from reelhouse.session import ensure_checkpoint_dir
 from reelhouse.sources.csv_files import checked_records, split_records
+from reelhouse.sources.store import Store
 from reelhouse.streaming.common import read_batches, write_batch
 
 
@@ -96,131 +97,71 @@ UPDATE_QUARANTINE_SCHEMA = T.StructType([T.StructField("update_id", T.LongType()
                                          T.StructField("bad_duration", T.BooleanType()),
                                          T.StructField("batch_id", T.LongType())])
 
-#: Columns of the stored catalog besides the record: the applied message
-#: (NULL for records of the base catalog that no message has touched yet)
-#: and the hash bucket of ``show_id`` the row is stored under.
+#: Dataset and table of the store that hold the streamed catalog: the record, the message
+#: it came from (NULL for loaded records that no message has touched yet) and its kind.
+CATALOG, STATE = "streamed_catalog", "title_state"
 STATE_COLUMNS = ("last_update_id", "_sent_at", "_change")
-CATALOG_STATE_SCHEMA = T.StructType(RAW_SCHEMA.fields + [T.StructField("last_update_id", T.LongType()),
-                                                         T.StructField("_sent_at", T.TimestampType()),
-                                                         T.StructField("_change", T.StringType()),
-                                                         T.StructField("_bucket", T.IntegerType())])
 
 
-#: One commit: its number, the bucket count, and the version that holds each bucket's rows.
-CATALOG_COMMIT_SCHEMA = "number long, buckets int, versions map<int, string>"
+def _publish(store: Store, state: DataFrame) -> None:
+    run = store.new_run(CATALOG)
+    written = run.write(state, STATE)
+    run.publish({STATE: written.count()})
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("show_id"), F.lit(buckets)).cast("int").alias("_bucket")
+def load_catalog(base: DataFrame, output: str) -> None:
+    """Store the catalog that the change feed starts from, unless an earlier start already did."""
+    store = Store(base.sparkSession, output)
+    if not store.current(CATALOG):
+        _publish(store, base.select(*RAW_COLUMNS, F.lit(None).cast("long").alias("last_update_id"),
+                                    F.lit(None).cast("timestamp").alias("_sent_at"), F.lit(None).cast("string").alias("_change")))
 
 
-def _catalog_path(output: str) -> str:
-    return f"{output.rstrip('/')}/catalog"
+def upsert_winners(winners: DataFrame, output: str) -> None:
+    """Merge one batch's winning messages into the stored catalog.
 
-
-def _last_commit(spark: SparkSession, output: str):
-    """The newest commit of the stored catalog, or None if nothing is stored yet."""
-    try:
-        log = spark.read.schema(CATALOG_COMMIT_SCHEMA).parquet(f"{output.rstrip('/')}/catalog_commits")
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    return log.orderBy(F.desc("number")).first()
-
-
-def _commit(spark: SparkSession, output: str, number: int, buckets: int, versions: dict[int, str]) -> None:
-    """Switch readers to ``versions`` by adding one file with one record."""
-    (spark.createDataFrame([(number, buckets, versions)], CATALOG_COMMIT_SCHEMA).coalesce(1)
-     .write.mode("append").parquet(f"{output.rstrip('/')}/catalog_commits"))
-
-
-def _write_version(rows: DataFrame, output: str) -> str:
-    """Store whole buckets under a new version, which no reader sees before its commit."""
-    version = new_run_id()
-    rows.repartition("_bucket").write.partitionBy("_bucket").parquet(f"{_catalog_path(output)}/version={version}")
-    return version
-
-
-def _stored_catalog(spark: SparkSession, output: str, only: list[int] | None = None) -> DataFrame:
-    """Rows of the buckets in ``only`` (default: all) as of the last commit."""
-    path, versions = _catalog_path(output), _last_commit(spark, output).versions
-    folders = [f"{path}/version={v}/_bucket={b}" for b, v in versions.items() if only is None or b in only]
-    columns = [*RAW_COLUMNS, *STATE_COLUMNS, "_bucket"]
-    if not folders:
-        return spark.createDataFrame([], CATALOG_STATE_SCHEMA).select(*columns)
-    return spark.read.schema(CATALOG_STATE_SCHEMA).option("basePath", path).parquet(*folders).select(*columns)
-
-
-def _initialize_catalog(spark: SparkSession, base: DataFrame, output: str, buckets: int | None = None) -> None:
-    """Store the base catalog, bucketed by show_id, unless an earlier start already did.
-
-    Without ``buckets`` there is one for every million titles, and at least 16.
-    """
-    if _last_commit(spark, output) is not None:
-        return
-    buckets = buckets or max(16, -(-base.count() // 1_000_000))
-    rows = base.select(*RAW_COLUMNS, F.lit(None).cast("long").alias("last_update_id"),
-                       F.lit(None).cast("timestamp").alias("_sent_at"), F.lit(None).cast("string").alias("_change"),
-                       _bucket(buckets))
-    filled = [r._bucket for r in rows.select("_bucket").distinct().collect()]  # at most `buckets` values
-    version = _write_version(rows, output)
-    _commit(spark, output, 0, buckets, dict.fromkeys(filled, version))
-
-
-def upsert_winners(spark: SparkSession, winners: DataFrame, output: str) -> None:
-    """Merge one batch's winning messages into the stored catalog, rewriting only touched buckets.
-
-    A stored row and a message compete by (sent_at, update_id); rows of the
-    base catalog have no message and lose to any.  Deletes are kept as
-    tombstones so that an older upsert arriving later cannot bring the
-    title back.  The touched buckets are written as a new version beside the
-    old ones, and one commit record switches to them: a stop before it leaves
-    the catalog as it was.  Merging the same messages twice gives the same
-    rows, so a batch re-run after a failure changes nothing.
+    A stored row and a message compete by (sent_at, update_id); loaded records
+    have no message and lose to any.  Deletes are kept, so that an older upsert
+    arriving later cannot bring the title back.  The merged catalog is
+    published as a new run: a stop before that leaves the catalog as it was,
+    and merging the same messages again changes nothing.
     """
-    last = _last_commit(spark, output)
-    incoming = (winners.select(*RAW_COLUMNS, F.col("update_id").alias("last_update_id"),
-                               F.col("sent_at").alias("_sent_at"), F.col("change").alias("_change"),
-                               _bucket(last.buckets))
-                .checkpoint(eager=True))
-    touched = [r._bucket for r in incoming.select("_bucket").distinct().collect()]  # at most `buckets` values
-    if not touched:
+    if winners.isEmpty():
         return
-    best = F.max(F.struct(F.col("_sent_at"), F.col("last_update_id"),
-                          *[F.col(c) for c in RAW_COLUMNS if c != "show_id"], F.col("_change"), F.col("_bucket")))
-    merged = (_stored_catalog(spark, output, touched).unionByName(incoming).groupBy("show_id").agg(best.alias("_m"))
-              .select("show_id", *[F.col(f"_m.{c}").alias(c) for c in incoming.columns if c != "show_id"]))
-    version = _write_version(merged, output)
-    _commit(spark, output, last.number + 1, last.buckets, {**last.versions, **dict.fromkeys(touched, version)})
+    store = Store(winners.sparkSession, output)
+    incoming = winners.select(*RAW_COLUMNS, F.col("update_id").alias("last_update_id"),
+                              F.col("sent_at").alias("_sent_at"), F.col("change").alias("_change"))
+    record = [c for c in RAW_COLUMNS if c != "show_id"]
+    best = F.max(F.struct("_sent_at", "last_update_id", "_change", *record))
+    merged = store.read(CATALOG, STATE).unionByName(incoming).groupBy("show_id").agg(best.alias("_m"))
+    _publish(store, merged.select("show_id", *[f"_m.{c}" for c in (*record, *STATE_COLUMNS)]))
 
 
 def start_catalog_updates(spark: SparkSession, landing: str, base: DataFrame, output: str, checkpoint: str,
-                          available_now: bool = True, max_files: int | None = None,
-                          buckets: int | None = None) -> StreamingQuery:
+                          available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
     """Apply change-feed messages to a stored catalog as they arrive.
 
-    The base catalog is stored once under ``output``, hash-bucketed by
-    show_id.  Per micro-batch the valid messages are reduced to one winner
-    per title (greatest sent_at, then update_id; repeated deliveries cannot
-    change a maximum) and upserted into the stored catalog, rewriting only
-    the buckets the batch touches; invalid upserts go to the quarantine.  A
-    late message competes by its sent_at, so it replaces a newer-arrived one
-    only if it was sent later.
+    The base catalog is stored once under ``output``.  Per micro-batch the
+    valid messages are reduced to one winner per title (greatest sent_at, then
+    update_id; repeated deliveries cannot change a maximum) and merged into
+    the stored catalog; invalid upserts go to the quarantine.  A late message
+    competes by its sent_at, so it replaces a newer-arrived one only if it was
+    sent later.  Every batch writes the catalog anew, so let large catalogs
+    gather many messages per batch.
     """
     ensure_checkpoint_dir(spark)
-    _initialize_catalog(spark, base, output, buckets)
+    load_catalog(base, output)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_winners(spark, U.winning_messages(batch), output)
         write_batch(U.update_quarantine(batch), output, "quarantine", batch_id)
+        upsert_winners(U.winning_messages(batch), output)
 
     return _start(_source(spark, landing, UPDATE_SCHEMA, max_files), handle, checkpoint, available_now)
 
 
 def current_catalog(spark: SparkSession, output: str) -> DataFrame:
     """The stored catalog without deleted titles (same result as the batch merge)."""
-    stored = _stored_catalog(spark, output)
+    stored = Store(spark, output).read(CATALOG, STATE)
     return (stored.where(F.col("_change").isNull() | (F.col("_change") == "upsert"))
             .select(*RAW_COLUMNS, "last_update_id"))
 

@@ -11,6 +11,7 @@ from reelhouse.plans import quality as Q
 from reelhouse.plans import search as K
 from reelhouse.plans import star as S
 from reelhouse.plans.normalize import CatalogFrames
+from tests.conftest import raw_frame
 
 
 @pytest.fixture(scope="module")
@@ -163,3 +164,15 @@ def test_titles_job_refuses_repeated_keys(spark, scratch_dir):
     with pytest.raises(AuditError):
         jobs.titles(spark, folder)
     assert jobs.actors(spark, folder).count() == 6
+
+
+def test_cleaning_check_shows_raw_beside_cleaned_values(spark, edge_raw):
+    # A made-up title whose director was delivered as the fill value: nothing was filled there.
+    named = raw_frame(spark, [("e0", "Movie", "Eta", "Unknown", None, None, None, 2020, None, None, None, None)])
+    found = Q.cleaning_check(edge_raw.unionByName(named), k=3).collect()
+    assert sorted(map(tuple, found)) == [
+        ("date", "e1", "March 7, 2019", "2019-03-07"), ("date", "e2", " May 15, 2019", "2019-05-15"),
+        ("date", "e3", "September 01, 2021", "2021-09-01"),
+        ("director", "e2", None, "Unknown"), ("director", "e3", None, "Unknown"), ("director", "e7", None, "Unknown"),
+        ("duration", "e1", "90 min", "90 minutes"), ("duration", "e2", "150 min", "150 minutes"),
+        ("duration", "e3", "1 Season", "1 seasons")]

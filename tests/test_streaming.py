@@ -43,11 +43,11 @@ def rows(df):
 def test_upserts_match_the_batch_merge(spark, scratch_dir):
     base = raw_frame(spark, BASE)
     out = os.path.join(scratch_dir, "out")
-    S._initialize_catalog(spark, base, out, buckets=4)
+    S.load_catalog(base, out)
     frames = [spark.createDataFrame(b, UPDATE_SCHEMA) for b in BATCHES]
     for frame in frames:
-        S.upsert_winners(spark, U.winning_messages(frame), out)
-    S.upsert_winners(spark, U.winning_messages(frames[1]), out)  # a re-run batch
+        S.upsert_winners(U.winning_messages(frame), out)
+    S.upsert_winners(U.winning_messages(frames[1]), out)  # a re-run batch
     everything = frames[0].unionByName(frames[1])
     assert rows(S.current_catalog(spark, out)) == rows(U.merge_updates(base, everything))
     titles = {r.show_id: r.title for r in S.current_catalog(spark, out).collect()}
@@ -59,8 +59,8 @@ def test_stream_resumes_from_its_checkpoint(spark, scratch_dir):
     landing, out, checkpoint = (os.path.join(scratch_dir, d) for d in ("landing", "out", "checkpoint"))
     for i, batch in enumerate(BATCHES):
         spark.createDataFrame(batch, UPDATE_SCHEMA).write.parquet(f"{landing}/delivery={i}")
-        run(S.start_catalog_updates(spark, f"{landing}/*", base, out, checkpoint, buckets=4))
-    run(S.start_catalog_updates(spark, f"{landing}/*", base, out, checkpoint, buckets=4))  # nothing new
+        run(S.start_catalog_updates(spark, f"{landing}/*", base, out, checkpoint))
+    run(S.start_catalog_updates(spark, f"{landing}/*", base, out, checkpoint))  # nothing new
     everything = spark.createDataFrame(BATCHES[0] + BATCHES[1], UPDATE_SCHEMA)
     assert rows(S.current_catalog(spark, out)) == rows(U.merge_updates(base, everything))
 
@@ -68,7 +68,7 @@ def test_stream_resumes_from_its_checkpoint(spark, scratch_dir):
 def test_a_stop_before_the_switch_loses_no_title(spark, scratch_dir, monkeypatch):
     base = raw_frame(spark, BASE)
     landing, out, checkpoint = (os.path.join(scratch_dir, d) for d in ("landing", "out", "checkpoint"))
-    S._initialize_catalog(spark, base, out, buckets=1)
+    S.load_catalog(base, out)
     before = rows(S.current_catalog(spark, out))
     spark.createDataFrame(BATCHES[0], UPDATE_SCHEMA).write.parquet(f"{landing}/delivery=0")
 
@@ -76,7 +76,7 @@ def test_a_stop_before_the_switch_loses_no_title(spark, scratch_dir, monkeypatch
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as broken:
-        broken.setattr(S, "_commit", stop)
+        broken.setattr(S.Store, "commit", stop)
         with pytest.raises(StreamingQueryException):
             run(S.start_catalog_updates(spark, f"{landing}/*", base, out, checkpoint))
     assert rows(S.current_catalog(spark, out)) == before
