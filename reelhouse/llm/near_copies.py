@@ -20,7 +20,7 @@ from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm.components import components
@@ -105,8 +105,18 @@ def least_matches(similarity: float, miss: float) -> list[int]:
     return least
 
 
+def _keyed(documents: DataFrame) -> DataFrame:
+    """doc_id, text_hash and text.  The first two name a text even where a doc_id is null or used twice."""
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
+
+
+def _first_row() -> Column:
+    """The row of a group with the smallest doc_id, null last, as (no_id, doc_id, text_hash)."""
+    return F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash"))
+
+
 def signatures(documents: DataFrame, shingle_words: int, rows: int) -> DataFrame:
-    """doc_id, n_shingles, kind (equal for equal sets; null for empty ones), signature and band keys."""
+    """doc_id, text_hash, n_shingles, kind (equal for equal sets; null for empty ones), signature and band keys."""
     bands = HASHES // rows
 
     def sign(batches):
@@ -125,12 +135,12 @@ def signatures(documents: DataFrame, shingle_words: int, rows: int) -> DataFrame
                 signs.append(sign_)
                 keys.append(key_)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(kinds, pa.int64()),
+                [batch.column("doc_id"), batch.column("text_hash"), pa.array([len(s) for s in sets], pa.int64()), pa.array(kinds, pa.int64()),
                  pa.array(signs, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "kind", "signature", "bands"])
+                ["doc_id", "text_hash", "n_shingles", "kind", "signature", "bands"])
 
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, kind long, signature binary, bands array<long>")
+    return _keyed(documents).mapInArrow(
+        sign, "doc_id long, text_hash long, n_shingles long, kind long, signature binary, bands array<long>")
 
 
 def _likely(signs: np.ndarray, one: np.ndarray, least: list[int]) -> np.ndarray:
@@ -304,27 +314,32 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent:
 
 
 def near_copies(documents: DataFrame, shingle_words: int = 5, percent: int = 80, miss: float = 1e-5) -> DataFrame:
-    """doc_id, n_shingles and component_id (the smallest doc_id reachable by links) of every document.
+    """doc_id, n_shingles and component_id (the smallest doc_id reachable by links) of every document, and more.
 
     Two documents are linked if their sets of shingles share at least
     ``percent`` % of all shingles in either.  ``miss`` is the chance that a
     pair exactly at that limit is overlooked by the bands, or by the posterior
     bounds; clearer pairs are all but never missed.  Null and empty texts link
-    with nothing.  Rows with equal doc_id count as documents of their own.
+    with nothing.  Rows with equal or null doc_id count as documents of their
+    own; a group in which all are null has a null component_id.
+
+    ``text_hash`` tells such rows apart, and ``is_first`` marks the texts without
+    links and the one text of each group whose doc_id is smallest.
     """
     similarity = percent / 100
     rows, least = band_rows(similarity, miss), least_matches(similarity, miss)
     signed = stage(signatures(documents, shingle_words, rows))
     classes = (signed.where("kind IS NOT NULL").groupBy("kind")
-               .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"), F.first("bands").alias("bands")))
+               .agg(_first_row().alias("row"), F.first("signature").alias("signature"), F.first("bands").alias("bands")))
     classes = stage(classes)
     banded = classes.select("kind", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("_n")).where("_n > 1").select("band", F.col("_n").alias("size"))
     buckets = stage(banded.join(shared, "band").join(classes.drop("bands"), "kind"))
 
-    members = buckets.select("kind", "doc_id").distinct()
-    whole = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    texts = stage(whole.join(members, "doc_id").select("kind", "text"))
+    members = buckets.select("kind", "row").distinct().select("kind", F.col("row.doc_id").alias("_id"), F.col("row.text_hash").alias("_hash"))
+    same_row = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
+    # Rows that agree in both give their text once.
+    texts = stage(_keyed(documents).join(members, same_row).select("kind", "text").dropDuplicates(["kind"]))
 
     own = in_blocks(buckets, _BLOCK).select("band", "kind", F.col("kind").alias("component"), F.lit(0).alias("side"), "signature", F.lit(None).cast("binary").alias("lowest"))
     likeliest = _candidates(own, lambda groups, sides, signs, lows: _likeliest_links(signs, least))
@@ -341,19 +356,25 @@ def near_copies(documents: DataFrame, shingle_words: int = 5, percent: int = 80,
     if not more.isEmpty():
         joined = components(links.union(more)).withColumnRenamed("node", "kind")
 
-    firsts = signed.where("kind IS NOT NULL").groupBy("kind").agg(F.min("doc_id").alias("_first"))
-    named = firsts.join(joined, "kind", "left").withColumn("component", F.coalesce("component", "kind"))
-    smallest = named.groupBy("component").agg(F.min("_first").alias("component_id"))
-    named = named.join(smallest, "component").select("kind", "component_id")
+    named = classes.select("kind", "row").join(joined, "kind", "left").withColumn("component", F.coalesce("component", "kind"))
+    first = named.groupBy("component").agg(F.min("row").alias("first"))
+    named = named.join(first, "component").select("kind", "first")
+    is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
     # Texts without words have no class; each stands alone.
-    alone = signed.where("kind IS NULL").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    alone = signed.where("kind IS NULL").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), "text_hash", F.lit(True).alias("is_first"))
     return (signed.where("kind IS NOT NULL").join(named, "kind")
-            .select("doc_id", "n_shingles", "component_id").unionByName(alone))
+            .select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "text_hash", is_first.alias("is_first")).unionByName(alone))
 
 
 def first_of_each(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """``documents`` with one row of each group of near copies: the one with the smallest doc_id."""
+    """``documents`` with one row of each group of near copies: the one with the smallest doc_id.
+
+    Null and empty texts are no copies of each other.  Rows that agree in doc_id
+    and text are one document and stay once, whatever their other columns hold.
+    """
     groups = near_copies(documents, shingle_words, percent)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct()
-    return (documents.join(kept, F.col("doc_id").cast("long").eqNullSafe(F.col("_kept")), "left_semi")
-            .withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).drop("_text"))
+    kept = groups.where("is_first").select("doc_id", "text_hash").distinct()
+    # As one struct, the rows' own columns can't clash with these.
+    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"))
+    same_row = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash"))
+    return rows.join(kept, same_row, "left_semi").dropDuplicates(["id", "hash"]).select("row.*")

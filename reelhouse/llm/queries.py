@@ -64,7 +64,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles."""
     groups = near_copies(_table(spark, data_dir, "documents"), shingle_words=3, percent=85)
-    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return groups.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
 def coded_token_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,6 +116,22 @@ def test_near_copies_match_all_pairs(documents, empty):
     assert near_copies(empty).count() == 0
 
 
+def test_near_copies_need_no_doc_ids(spark):
+    """Made-up texts: two families of near copies and two single ones, with null and repeated doc_ids."""
+    rng = np.random.default_rng(5)
+    one, two, three, four = ([f"w{k}" for k in rng.integers(0, 9000, 200)] for _ in range(4))
+    rows = [(None, one), (None, [*one, "more"]), (7, [*one, "other"]), (None, two), (None, [*two, "more"]),
+            (7, three), (7, three), (None, four), (7, []), (None, [])]
+    frame = spark.createDataFrame([(i, " ".join(t), n) for n, (i, t) in enumerate(rows)], "doc_id long, text string, text_hash int")
+    found = {(r.text, r.component_id) for r in near_copies(frame, 3, 85).withColumnRenamed("text_hash", "hash")
+             .join(frame.withColumn("hash", F.xxhash64("text")), "hash").collect()}
+    assert found == {(" ".join(t), 7 if t and t[0] in (one[0], three[0]) else i) for i, t in rows}
+    kept = copies.first_of_each(frame, 3, 85)
+    assert kept.columns == frame.columns
+    numbers = sorted(r.text_hash for r in kept.collect())
+    assert numbers[0] == 2 and numbers[1] in (3, 4) and numbers[2] in (5, 6) and numbers[3:] == [7, 8, 9]
+
+
 def _components(sets: list[np.ndarray], percent: int) -> list[int]:
     """The smallest place reachable from each set, by comparing all pairs."""
     lead = list(range(len(sets)))
