@@ -1,4 +1,8 @@
-"""Quality scores learned from preference pairs (Bradley-Terry), cut at a quantile of the scores."""
+"""Quality scores learned from preference pairs (Bradley-Terry), cut at a quantile of the scores.
+
+A text is described by how it is written (marks, capitals, repetition) and by
+what it says: the shares of its words and word pairs, hashed to buckets.
+"""
 
 from __future__ import annotations
 
@@ -11,14 +15,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm.rules import repeated_lines, repeated_words
-from reelhouse.llm.text import SPLIT, slices, utf8, words
+from reelhouse.llm.text import Words, byte_hashes, mix, slices, utf8, words
 
 _MARKS = [b"!", b"#*$%&<>", b"|", b".,;:?", b"0123456789", bytes(range(65, 91))]
-FEATURES = 13
+STYLE = 13
+BUCKETS = 512
+FEATURES = STYLE + BUCKETS
+_BINS = 1 << 14
+
+
+def word_shares(found: Words) -> np.ndarray:
+    """For each text, the share of its words and pairs of neighbouring words that fall into each bucket."""
+    n, sizes = len(found.starts) - 1, np.diff(found.starts)
+    of = np.repeat(np.arange(n), sizes)
+    single = byte_hashes(found.vocabulary)[found.codes]
+    inside = of[1:] == of[:-1]
+    pairs = mix(single[:-1] * np.uint64(31) + single[1:])[inside]
+    cells = np.concatenate([of, of[1:][inside]]) * BUCKETS + (np.concatenate([single, pairs]) % np.uint64(BUCKETS)).astype(np.int64)
+    counts = np.bincount(cells, minlength=n * BUCKETS).reshape(n, BUCKETS)
+    return (counts / np.maximum(2 * sizes - 1, 1)[:, None]).astype(np.float32)
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
-    """Shares between 0 and 1 that describe how each text is written, not what it says; empty texts have 0."""
+    """Shares between 0 and 1 that describe each text: ``STYLE`` of how it is written, then its words; empty texts have 0."""
     raw, at = utf8(texts)
     found = words(texts)
     n = np.maximum(np.diff(found.starts), 1)
@@ -41,7 +60,8 @@ def text_features(texts: pa.Array) -> np.ndarray:
     columns += [repeated[:, 0], repeated[:, 1]]
     # That there is any of a thing tells apart more than how much there is.
     columns += [np.minimum(20 * columns[k], 1) for k in (0, 1, 2)]
-    return np.stack(columns, axis=1)
+    style = np.stack(columns, axis=1).astype(np.float32)
+    return np.concatenate([style, word_shares(words(texts, lower=True))], axis=1)
 
 
 @dataclass
@@ -53,61 +73,100 @@ class QualityModel:
 
     def score(self, features: np.ndarray) -> np.ndarray:
         """0 to 1; ``threshold`` is where the cut lies."""
-        at_cut = np.log(self.threshold / (1 - self.threshold))
-        return 1 / (1 + np.exp(-np.clip((features @ self.weights - self.cut) * self.scale + at_cut, -30, 30)))
+        return 1 / (1 + np.exp(-np.clip((features @ self.weights - self.cut) * self.scale + self._at_cut, -30, 30)))
 
+    def at(self, score: float) -> float:
+        """The weighted sum of features that gets this score."""
+        return (np.log(score / (1 - score)) - self._at_cut) / self.scale + self.cut
 
-def fit_preferences(features: np.ndarray, good: np.ndarray, threshold: float = 0.3, pairs: int = 200_000,
-                    steps: int = 300, penalty: float = 1e-4, seed: int = 5) -> QualityModel:
+    @property
+    def _at_cut(self) -> float:
+        return np.log(self.threshold / (1 - self.threshold))
+
+
+def best_cut(scores: np.ndarray, good: np.ndarray, bad: np.ndarray) -> float:
+    """The quantile of ``scores`` (ascending, with how many of each label have it) that parts the labels best, each label weighing the same."""
+    passed = np.cumsum(bad) / max(bad.sum(), 1) - np.cumsum(good) / max(good.sum(), 1)
+    best = int(passed[:-1].argmax()) if len(passed) > 1 else 0
+    return float(scores[best:best + 2].mean())
+
+
+def fit_preferences(features: np.ndarray, good: np.ndarray, threshold: float = 0.3, pairs: int = 100_000,
+                    steps: int = 20, penalty: float = 1e-3, seed: int = 5) -> QualityModel:
     """Learn weights so that preferred documents of random (good, bad) pairs score higher.
 
     The loss is the logistic one on the difference of the pair's features.
-    The cut is the quantile of the scores that parts the two labels best, each
-    label weighing the same.  With one label only, every score is 0.5.
+    With one label only, every text scores above the threshold.
     """
     rng = np.random.default_rng(seed)
     wins, losses = np.flatnonzero(good), np.flatnonzero(~good)
     if not len(wins) or not len(losses):
-        return QualityModel(np.zeros(features.shape[1]), float(np.log(threshold / (1 - threshold))), 1.0, threshold)
+        return QualityModel(np.zeros(features.shape[1]), -0.9, 1.0, threshold)
     spread = features.std(axis=0) + 1e-3
-    x = (features[rng.choice(wins, pairs)] - features[rng.choice(losses, pairs)]) / spread
-    w = np.zeros(features.shape[1])
-    for _ in range(steps):  # Newton's method, damped by the penalty
-        p = 1 / (1 + np.exp(np.clip(x @ w, -30, 30)))
-        slope = x.T @ p / pairs - penalty * w
-        bend = (x * (p * (1 - p))[:, None]).T @ x / pairs + penalty * np.eye(len(w))
-        step = np.linalg.solve(bend, slope)
+    spread[STYLE:] *= 6  # many weak signals together weigh about as much as the few of style
+    x = (features / spread).astype(np.float32)
+    won, lost = rng.choice(wins, pairs), rng.choice(losses, pairs)
+
+    def pull(by: np.ndarray) -> np.ndarray:
+        """The mean of the pairs' feature differences, weighted ``by``."""
+        return (np.bincount(won, by, len(x)) - np.bincount(lost, by, len(x))).astype(np.float32) @ x / pairs
+
+    w = np.zeros(x.shape[1])
+    for _ in range(steps):  # Newton's method; each step is solved by conjugate gradients
+        scores = x @ w.astype(np.float32)
+        p = 1 / (1 + np.exp(np.clip(scores[won] - scores[lost], -30, 30)))
+        rest = pull(p) - penalty * w
+        step, way, size = np.zeros(len(w)), rest.copy(), rest @ rest
+        enough = 1e-4 * size
+        for _ in range(50):
+            if size <= enough:
+                break
+            along = x @ way.astype(np.float32)
+            bent = pull(p * (1 - p) * (along[won] - along[lost])) + penalty * way
+            far = size / (way @ bent)
+            step, rest = step + far * way, rest - far * bent
+            size, before = rest @ rest, size
+            way = rest + size / before * way
         w += step
-        if np.abs(step).max() < 1e-6:
+        if np.abs(step).max() < 1e-3:
             break
     w /= spread
     scores = features @ w
-    order = np.argsort(scores, kind="stable")
-    passed = np.cumsum(~good[order]) / len(losses) - np.cumsum(good[order]) / len(wins)
-    passed[:-1][np.diff(scores[order]) <= 0] = -1  # equal scores stay together
-    best = int(passed[:-1].argmax()) if len(passed) > 1 else 0
-    quantile = (best + 0.5) / max(len(scores) - 1, 1)
-    cut = float(np.quantile(scores, min(quantile, 1.0)))
+    values, at = np.unique(scores, return_inverse=True)
+    cut = best_cut(values, np.bincount(at, good), np.bincount(at, ~good))
     return QualityModel(w, cut, 4 / (scores.std() + 1e-9), threshold)
 
 
 def fit_quality(documents: DataFrame, labels: DataFrame, max_rows: int = 10_000, threshold: float = 0.3) -> QualityModel:
-    """Fit on the whole texts of at most ``max_rows`` labelled documents (doc_id, quality), chosen by a hash of doc_id."""
-    chosen = (labels.where("doc_id IS NOT NULL AND quality IS NOT NULL")
-              .groupBy("doc_id").agg(F.min("quality").alias("quality"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
+    """Fit on ``labels`` (doc_id, quality) of whole texts.
+
+    The weights are learned from at most ``max_rows`` labelled documents,
+    chosen by a hash of doc_id; the cut is set by the scores of all labelled
+    ones.  Null ids and labels are left out; of several labels for one doc_id
+    the lowest counts.  Without labels of both kinds nothing is rejected.
+    """
+    known = (labels.where("doc_id IS NOT NULL AND quality IS NOT NULL")
+             .groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality")))
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
 
     def describe(batches):
         for batch in slices(batches, max_bytes=4 << 20):
-            flat = pa.array(text_features(batch.column("text")).ravel(), pa.float64())
-            at = pa.array(np.arange(batch.num_rows + 1) * FEATURES, pa.int32())
-            yield pa.RecordBatch.from_arrays([batch.column("quality"), pa.ListArray.from_arrays(at, flat)], ["quality", "features"])
+            rows = [row.tobytes() for row in text_features(batch.column("text"))]
+            yield pa.RecordBatch.from_arrays([batch.column("quality"), pa.array(rows, pa.binary())], ["quality", "features"])
 
     rows = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # max_rows bounds it
-            .select(F.col("quality").cast("int").alias("quality"), "text")
-            .mapInArrow(describe, "quality int, features array<double>").toPandas())
-    features = np.array(rows["features"].tolist(), float).reshape(-1, FEATURES)
-    return fit_preferences(features, rows["quality"].to_numpy() == 1, threshold)
+            .select("quality", "text").mapInArrow(describe, "quality int, features binary").toPandas())
+    features = np.frombuffer(b"".join(rows["features"]), np.float32).reshape(-1, FEATURES)
+    model = fit_preferences(features, rows["quality"].to_numpy() == 1, threshold)
+    if not model.weights.any():
+        return model
+    bins = (quality_scores(documents, model).join(known, "doc_id")
+            .groupBy(F.floor(F.col("score") * _BINS).alias("bin"))
+            .agg(F.sum(F.when(F.col("quality") == 1, 1).otherwise(0)).alias("good"), F.count("*").alias("all"))
+            .orderBy("bin").toPandas())  # one row a bin
+    good = bins["good"].to_numpy()
+    cut = best_cut((bins["bin"].to_numpy() + 0.5) / _BINS, good, bins["all"].to_numpy() - good)
+    return QualityModel(model.weights, model.at(cut), model.scale, threshold)
 
 
 def quality_scores(documents: DataFrame, model: QualityModel) -> DataFrame:

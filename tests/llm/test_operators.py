@@ -18,7 +18,7 @@ from reelhouse.llm.mixing import mixed_documents
 from reelhouse.llm.near_copies import compare_lowest, lowest, near_copies, shingle_sets
 from reelhouse.llm.neighbours import nearest
 from reelhouse.llm.packing import packed_pieces, packed_sequences, plan_sequences
-from reelhouse.llm.quality import fit_preferences, text_features
+from reelhouse.llm.quality import fit_preferences, fit_quality, good_documents, quality_scores, text_features
 from reelhouse.llm.rules import judged_documents
 from reelhouse.llm.suffixes import PrefixHashes, sort_suffixes
 from reelhouse.llm.token_files import read_token_files, write_token_files
@@ -259,6 +259,26 @@ def test_preferences_separate_held_out_texts():
     assert np.isfinite(model.score(text_features(pa.array([None, ""])))).all()
 
 
+def test_quality_is_learned_from_words_and_cut_by_all_labels(spark):
+    """Made-up texts of one style; only the words tell them apart."""
+    rng = np.random.default_rng(8)
+    pools = [[f"{kind}{k}" for k in "abcdefghijklmnopqrst"] for kind in ("spam", "text")]
+    rows = [(i, " ".join(rng.choice(pools[i % 3 > 0], 40)), 1) for i in range(600)]
+    frame = spark.createDataFrame([*rows, (None, rows[1][1], 1), (601, None, 1), (602, "", 1), rows[0]], "doc_id long, text string, score int")
+    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(400)] + [(None, 1), (5, None), (4, 1)], "doc_id long, quality int")
+    model = fit_quality(frame, labels, max_rows=150)
+    scores = quality_scores(frame, model).toPandas()
+    assert len(scores) == 604 and scores["score"].between(0, 1).all()
+    held_out = scores[scores["doc_id"].between(400, 599)]
+    assert ((held_out["score"] >= 0.3) == (held_out["doc_id"] % 3 > 0)).mean() > 0.95
+    kept = good_documents(frame, model)
+    assert kept.columns == frame.columns and kept.count() == (scores["score"] >= 0.3).sum()
+    one_sided = fit_quality(frame, labels.where("quality = 1"))
+    assert good_documents(frame, one_sided).count() == 604
+    none = frame.where("false")
+    assert quality_scores(none, fit_quality(none, labels)).count() == 0
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(600, 16))
