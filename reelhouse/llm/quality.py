@@ -61,7 +61,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
     # That there is any of a thing tells apart more than how much there is.
     columns += [np.minimum(20 * columns[k], 1) for k in (0, 1, 2)]
     style = np.stack(columns, axis=1).astype(np.float32)
-    return np.concatenate([style, word_shares(words(texts, lower=True))], axis=1)
+    return np.concatenate([style, word_shares(found)], axis=1)
 
 
 @dataclass
