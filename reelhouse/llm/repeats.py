@@ -160,19 +160,23 @@ def _sorted_repeats(kinds: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             table = pa.Table.from_batches([batch])
             table = table if held is None else pa.concat_tables([held, table])
-            anchor = table["anchor"].to_numpy()
-            last = int(np.flatnonzero(anchor != anchor[-1])[-1]) + 1 if len(anchor) and (anchor != anchor[-1]).any() else 0
-            for a in cuts(anchor[:last]):
+            edges = ends(table)
+            last = int(edges[-2]) if len(edges) > 1 else 0
+            for a in cuts(edges[:-1]):
                 yield found(table.slice(*a))
             held = table.slice(last)
         if held is not None and held.num_rows:
             yield found(held)
 
-    def cuts(anchor):
-        """Whole anchors, about 4096 kinds at a time."""
-        edges = np.append(np.flatnonzero(np.diff(anchor)) + 1, len(anchor))
+    def ends(table):
+        """Where each part of an anchor ends."""
+        anchor, part = table["anchor"].to_numpy(), table["part"].to_numpy()
+        return np.append(np.flatnonzero((anchor[1:] != anchor[:-1]) | (part[1:] != part[:-1])) + 1, len(anchor))
+
+    def cuts(edges):
+        """Whole parts of anchors, about 4096 kinds at a time."""
         begin = 0
-        while begin < len(anchor):
+        while len(edges) and begin < edges[-1]:
             stop = int(edges[min(np.searchsorted(edges, begin + 4096), len(edges) - 1)])
             yield begin, stop - begin
             begin = stop
@@ -231,12 +235,13 @@ def repeated_starts(documents: DataFrame, length: int = 200) -> DataFrame:
         def add(flags, steps):
             def one(f, s):
                 marked = np.frombuffer(f, np.uint8).copy()
-                if s is not None:
-                    marked[np.asarray(s, int)] = 1
+                marked[np.asarray(s, int)] = 1
                 return marked.tobytes()
             return flags.combine(steps, one)
 
-        flagged = flagged.join(more, "kind", "left").withColumn("flags", add("flags", "steps"))
+        # The few kinds with partners in other parts get a second row; what both rows say counts once.
+        flagged = flagged.select("kind", "flags").unionByName(
+            flagged.join(more, "kind").select("kind", add("flags", "steps").alias("flags")))
     flagged = flagged.where(F.locate("\x01", F.col("flags").cast("string")) > 0).select("kind", "flags")
     return (_places(documents, length, repeated).distinct().join(flagged, "kind")
             .groupBy("key").agg(F.collect_list(F.struct("first", "times", "flags")).alias("places")))

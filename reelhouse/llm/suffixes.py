@@ -2,7 +2,7 @@
 
 Prefix polynomial hashes (modulo 2**64) give the hash of any substring in one
 step.  A binary search over its length finds how far two suffixes agree, so
-one comparison takes logarithmic time, and a mergesort orders the suffixes.
+one comparison takes logarithmic time, and a quicksort orders the suffixes.
 All comparisons of a step run together in NumPy.
 """
 
@@ -57,47 +57,35 @@ class PrefixHashes:
             step >>= 1
         return agreed
 
-    def less(self, a: np.ndarray, b: np.ndarray, most: int) -> np.ndarray:
-        """Whether the first ``most`` bytes at ``a`` sort before those at ``b``."""
-        agreed = self.common(a, b, most)
-        last = np.minimum(agreed, most - 1)
-        return (agreed < most) & (self.data[a + last] < self.data[b + last])
-
 
 def sort_suffixes(hashes: PrefixHashes, suffixes: np.ndarray, groups: np.ndarray, most: int) -> np.ndarray:
     """The order of ``suffixes`` by their first ``most`` bytes inside each run of equal ``groups``.
 
-    A bottom-up mergesort: each suffix finds its place in the neighbouring
-    sorted run by binary search.  ``groups`` must be sorted.
+    A multikey quicksort: each suffix is compared with the middle one of its
+    run, and those that leave it at the same byte in the same way form the next
+    runs.  Equal suffixes keep their order.  ``groups`` must be sorted.
     """
-    n = len(suffixes)
-    order = np.arange(n)
-    first = np.searchsorted(groups, groups)
-    size = np.searchsorted(groups, groups, side="right") - first
-    width = 1
-    while n and width < size.max():
-        at = np.flatnonzero(size > width)
-        inside = at - first[at]
-        run = inside // width
-        other = first[at] + (run ^ 1) * width
-        stop = np.minimum(other + width, first[at] + size[at])
-        paired = other < stop
-        at, inside, run, other, stop = (x[paired] for x in (at, inside, run, other, stop))
-        low, high, left = other.copy(), stop.copy(), run % 2 == 0
-        while (todo := np.flatnonzero(low < high)).size:
-            middle = (low[todo] + high[todo]) // 2
-            own, theirs = suffixes[order[at[todo]]], suffixes[order[middle]]
-            # Of equal suffixes, those of the left run stay first.
-            a, b = np.where(left[todo], theirs, own), np.where(left[todo], own, theirs)
-            before = hashes.less(a, b, most) ^ ~left[todo]
-            low[todo[before]] = middle[before] + 1
-            high[todo[~before]] = middle[~before]
-        place = first[at] + run // 2 * 2 * width + inside % width + low - other
-        merged = order.copy()
-        merged[place] = order[at]
-        order = merged
-        width *= 2
-    return order
+    order, places = np.arange(len(suffixes)), np.arange(len(suffixes))
+    runs = groups
+    while True:
+        heads = np.flatnonzero(np.append(True, runs[1:] != runs[:-1])[:len(runs)])
+        sizes = np.diff(np.append(heads, len(runs)))
+        open_ = np.repeat(sizes > 1, sizes)
+        middle = np.repeat(order[places[heads + sizes // 2]], sizes)[open_]
+        if not len(middle):
+            return order
+        places, run = places[open_], np.repeat(np.arange(len(heads)), sizes)[open_]
+        own, pivot = suffixes[order[places]], suffixes[middle]
+        agreed = hashes.common(own, pivot, most)
+        last = np.minimum(agreed, most - 1)
+        byte, equal = hashes.data[own + last], agreed == most
+        # Below the pivot, those that agree longer come later; above it, earlier.
+        side = np.where(equal | (byte < hashes.data[pivot + last]), agreed, 2 * most - agreed)
+        runs = (run * (2 * most + 1) + side) * 256 + np.where(equal, 0, byte)
+        moved = np.argsort(runs, kind="stable")
+        order[places] = order[places[moved]]
+        runs, unequal = runs[moved], ~equal[moved]
+        places, runs = places[unequal], runs[unequal]
 
 
 def repeated_suffixes(hashes: PrefixHashes, suffixes: np.ndarray, groups: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:

@@ -215,6 +215,17 @@ def test_suffix_order():
     assert [windows[k] for k in order] == sorted(windows)
 
 
+def test_suffixes_of_many_variants_are_compared_a_few_times_each(monkeypatch):
+    """Sorting a large group of slightly different texts takes few comparisons a suffix."""
+    rng, compared, common = np.random.default_rng(4), [], PrefixHashes.common
+    texts = np.tile(rng.integers(97, 123, 60).astype(np.uint8), (2000, 1))
+    texts[np.arange(2000), rng.integers(0, 60, 2000)] = rng.integers(97, 123, 2000)
+    monkeypatch.setattr(PrefixHashes, "common", lambda self, a, b, most: compared.append(len(a)) or common(self, a, b, most))
+    order = sort_suffixes(PrefixHashes(texts.ravel()), np.arange(2000) * 60, np.zeros(2000, int), 60)
+    assert order.tolist() == sorted(range(2000), key=lambda i: texts[i].tobytes())
+    assert sum(compared) < 10 * 2000
+
+
 def test_range_coder_round_trip():
     for n in (0, 1, 5000, 300_000):
         symbols = np.minimum(np.random.default_rng(n).zipf(1.3, n), 40_000)
