@@ -8,6 +8,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from reelhouse.operators import pairs as P
 from reelhouse.operators.ids import dense_ids
 from reelhouse.operators.ranking import leader_per_group, period_change, top_k
 from reelhouse.plans import analytics as A
+from reelhouse.plans import search
 
 
 def brute_pairs(links):
@@ -159,3 +161,22 @@ def test_dates_have_days_of_one_or_two_digits(spark):
     texts = ["March 7, 2019", " MARCH  07, 2019 ", "March 007, 2019", "February 30, 2025", "2025-09-04", "", None]
     bad = spark.createDataFrame([(t,) for t in texts], "t string").select(bad_catalog_date("t").alias("bad")).collect()
     assert [r.bad for r in bad] == [False, False, True, True, True, False, False]
+
+
+def test_searches_meet_every_shard_of_the_index(spark, monkeypatch):
+    """Counts and best titles over several shards and blocks are those of comparing every set with every title."""
+    monkeypatch.setattr(search, "_SHARD_POSTINGS", 40)
+    monkeypatch.setattr(search, "_BLOCK_SETS", 4)
+    held = {f"s{i}": {t: i % n / 8 for n, t in enumerate("abcde", 2) if i % n} for i in range(60)}
+    scored = spark.createDataFrame([(t, s, v) for s, ts in held.items() for t, v in ts.items()], "term string, show_id string, score double")
+    sets = [["a"], ["a", "b"], ["b", "c", "e"], ["a", "b", "c", "d", "e"], ["a", "unknown"], ["c", "d"]]
+    asked, counts = spark.createDataFrame([(s,) for s in sets], "terms array<string>"), search.term_counts(scored)
+    found = {tuple(s): sorted((-sum(ts[t] for t in s), show) for show, ts in held.items() if ts.keys() >= set(s)) for s in sets}
+    assert ({tuple(r.terms): r.match_count for r in search.matching_titles(asked, scored, counts).collect()}
+            == {s: len(shows) for s, shows in found.items() if shows})
+    best = search.best_titles(asked, scored, counts, 3).collect()
+    assert (sorted((tuple(r.terms), r["rank"], r.show_id, r.score) for r in best)
+            == sorted((s, n, show, -score) for s, shows in found.items() for n, (score, show) in enumerate(shows[:3], 1)))
+    largest = search._by_shard(asked, scored, counts).applyInArrow(
+        lambda s, p: pa.table({"n": [p.num_rows]}), "n long").agg({"n": "max"}).first()[0]
+    assert largest < scored.count() / 2
