@@ -20,27 +20,27 @@ def connected_components(incidence: DataFrame, vertex: str, group: str,
                          max_iterations: int = 200) -> DataFrame:
     """Label each vertex with the smallest vertex (binary order) of its connected component.
 
-    Min-label propagation through the groups, plus one pointer-jumping step
-    per round (a vertex also takes its label's label), which shortens the
-    number of rounds on long chains.  Stops when no label changes.
-    Returns (vertex, component).
+    Each round merges every vertex into the first one it meets through its
+    groups, in an order by hash that keeps chains of merges short, and goes on
+    with the merged vertices and the groups that still hold several of them.
+    So the rounds shrink quickly.  Returns (vertex, component).
     """
-    edges = incidence.select(vertex, group).distinct().checkpoint(eager=True)
-    labels = edges.select(vertex).distinct().withColumn("label", F.col(vertex)).checkpoint(eager=True)
+    first_of = lambda c: F.min(F.struct(F.xxhash64(c).alias("hash"), F.col(c).alias("name")))["name"]
+    links = incidence.select(vertex, group).distinct().checkpoint(eager=True)
+    labels = links.select(vertex).distinct().withColumn("_label", F.col(vertex))
+    links = links.where(F.col(vertex).isNotNull() & F.col(group).isNotNull()).select(F.col(vertex).alias("_node"), group)
     for _ in range(max_iterations):
-        group_min = (edges.join(labels, vertex).groupBy(group).agg(F.min("label").alias("_g")))
-        proposed = (edges.join(group_min, group).groupBy(vertex).agg(F.min("_g").alias("_p")))
-        hop = proposed.select(F.col(vertex).alias("_via"), F.col("_p").alias("_pp"))
-        jumped = (proposed.join(hop, proposed["_p"] == hop["_via"], "left")
-                  .select(vertex, F.least("_p", F.coalesce("_pp", "_p")).alias("_new")))
-        updated = (labels.join(jumped, vertex, "left")
-                   .select(vertex, F.least("label", F.coalesce("_new", "label")).alias("label"),
-                           (F.coalesce("_new", "label") < F.col("label")).alias("_changed"))
-                   .checkpoint(eager=True))
-        changed = updated.where("_changed").count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels.select(vertex, F.col("label").alias("component"))
+        first = (links.groupBy(group).agg(first_of("_node").alias("_first"), F.count(F.lit(1)).alias("_nodes"))
+                 .where("_nodes > 1").drop("_nodes"))
+        near = links.join(first, group).groupBy("_node").agg(first_of("_first").alias("_to")).checkpoint(eager=True)
+        if near.isEmpty():
+            smallest = labels.groupBy("_label").agg(F.min(vertex).alias("component"))
+            return labels.join(smallest, "_label").select(vertex, "component")
+        further = near.select(F.col("_node").alias("_to"), F.col("_to").alias("_next"))
+        merged = near.join(further, "_to").select("_node", F.col("_next").alias("_to")).checkpoint(eager=True)
+        labels = (labels.join(merged, F.col("_label") == F.col("_node"), "left")
+                  .select(vertex, F.coalesce("_to", "_label").alias("_label")).checkpoint(eager=True))
+        links = links.join(merged, "_node").select(F.col("_to").alias("_node"), group).distinct().checkpoint(eager=True)
     raise RuntimeError(f"components did not converge in {max_iterations} rounds")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelhouse import jobs
 from reelhouse.operators import pairs as P
+from reelhouse.operators.graph import connected_components
 from reelhouse.operators.ids import dense_ids
 from reelhouse.operators.ranking import leader_per_group, period_change, top_k
 from reelhouse.plans import analytics as A
@@ -180,3 +181,9 @@ def test_searches_meet_every_shard_of_the_index(spark, monkeypatch):
     largest = search._by_shard(asked, scored, counts).applyInArrow(
         lambda s, p: pa.table({"n": [p.num_rows]}), "n long").agg({"n": "max"}).first()[0]
     assert largest < scored.count() / 2
+
+
+def test_components_of_a_long_chain_take_few_rounds(spark):
+    links = [(f"v{i + d:04}", i) for i in range(600) for d in (0, 1)]
+    found = connected_components(spark.createDataFrame(links, "v string, g int"), "v", "g", max_iterations=8).collect()
+    assert len(found) == 601 and {r.component for r in found} == {"v0000"}
