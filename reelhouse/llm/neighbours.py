@@ -22,6 +22,7 @@ WIDTH = 24
 _CANDIDATES = 48
 _FANOUT = 16
 _ROWS = 512
+_BLOCK_QUERIES = 8192
 
 
 def _pack(**arrays: np.ndarray) -> bytes:
@@ -140,18 +141,16 @@ def search_graph(graph: bytes, query_ids: np.ndarray, queries: np.ndarray, k: in
         done = np.take_along_axis(np.hstack([done, np.zeros(around.shape, bool)]), keep, 1)
 
     # The query's own row may be among them, and single precision may have misplaced close ones.
-    closest = np.argsort(-score, axis=1)[:, :k + 8]
-    found = []
-    for i, nodes_i in enumerate(np.take_along_axis(beam, closest, 1)):
-        nodes_i = nodes_i[nodes_i >= 0]
-        cosine = (nodes[nodes_i] * queries[i]).sum(axis=1) / np.sqrt((nodes[nodes_i] ** 2).sum(axis=1) * (queries[i] ** 2).sum())
-        for node, value in zip(nodes_i, cosine):
-            own = ids[starts[node]:starts[node + 1]][:k + 1]
-            own = own[own != query_ids[i]]
-            found.append(pd.DataFrame({"query_id": query_ids[i], "vec_id": own, "score": value}))
-    result = pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-    result = result.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
-    return result.groupby("query_id").head(k)
+    closest = np.take_along_axis(beam, np.argsort(-score, axis=1)[:, :k + 8], 1)
+    query, place = np.nonzero(closest >= 0)
+    node = closest[query, place]
+    cosine = (nodes[node] * queries[query]).sum(axis=1) / np.sqrt((nodes[node] ** 2).sum(axis=1) * (queries[query] ** 2).sum(axis=1))
+    held = np.minimum(np.diff(starts)[node], k + 1)
+    row = np.repeat(np.arange(len(node)), held)
+    own = ids[starts[node][row] + np.arange(len(row)) - (np.cumsum(held) - held)[row]]
+    found = pd.DataFrame({"query_id": query_ids[query[row]], "vec_id": own, "score": cosine[row]})
+    found = found[found["query_id"] != found["vec_id"]].sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
+    return found.groupby("query_id").head(k)
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
@@ -163,6 +162,20 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
             .withColumn("size", F.size("embedding")))
 
 
+def _meetings(asked: DataFrame, graphs: DataFrame, shards: int, expected: float, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The ``expected`` number of queries in blocks, and every shard's graph once for each block.
+
+    A graph is some megabytes; so are the queries of a block.
+    """
+    blocks = max(1, math.ceil(expected / _BLOCK_QUERIES))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)).cast("array<long>"))
+    queries = asked.select(F.size("embedding").alias("size"), F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"),
+                           "vec_id", "embedding", every(shards).alias("shard"))
+    # Searching takes far longer than the bytes suggest, so the tasks are many and small.
+    parts = 2 * shards * blocks
+    return queries.repartition(parts, *keys), graphs.withColumn("block", every(blocks)).repartition(parts, *keys)
+
+
 def nearest(embeddings: DataFrame, query_every: int = 50, k: int = 5, shard_rows: int = 8192, width: int = 128) -> DataFrame:
     """The ``k`` nearest others, by cosine, of every vector whose vec_id is divisible by ``query_every``.
 
@@ -181,19 +194,17 @@ def nearest(embeddings: DataFrame, query_every: int = 50, k: int = 5, shard_rows
     graphs = stage(dealt.groupBy("size", "shard").applyInPandas(build, "size int, shard long, graph binary"), "none")
 
     asked = vectors.where(F.col("vec_id") % query_every == 0).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    blocks = (asked.withColumn("size", F.size("embedding"))
-              .groupBy("size", F.pmod(F.xxhash64("vec_id"), F.lit(max(1, shards * shard_rows // query_every // 512))).alias("block"))
-              .agg(F.collect_list(F.struct("vec_id", "embedding")).alias("queries"))
-              .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)).cast("array<long>"))))
-
-    def search(frames):
-        for frame in frames:
-            for graph, queries in zip(frame["graph"], frame["queries"]):
-                yield search_graph(graph, np.array([x["vec_id"] for x in queries]),
-                                   np.array([x["embedding"] for x in queries], float), k, width)
-
-    found = (blocks.join(graphs, ["size", "shard"]).select("graph", "queries")
-             .repartition(max(1, shards), F.xxhash64("queries.vec_id", "graph"))
-             .mapInPandas(search, "query_id long, vec_id long, score double"))
+    keys = ["size", "shard", "block"]
+    queries, met = _meetings(asked, graphs, shards, shards * shard_rows / query_every, keys)
+
+    def search(queries: pd.DataFrame, graph: pd.DataFrame) -> pd.DataFrame:
+        parts = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
+        if len(graph):
+            for a in range(0, len(queries), _ROWS):
+                some = queries[a:a + _ROWS]
+                parts.append(search_graph(graph["graph"][0], some["vec_id"].to_numpy(), np.stack(some["embedding"].to_numpy()), k, width))
+        return pd.concat(parts[1:] or parts)
+
+    found = queries.groupBy(*keys).cogroup(met.groupBy(*keys)).applyInPandas(search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

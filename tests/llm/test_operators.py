@@ -16,7 +16,7 @@ from reelhouse.llm.context_tree import language_scores
 from reelhouse.llm.lengths import length_histogram
 from reelhouse.llm.mixing import mixed_documents
 from reelhouse.llm.near_copies import compare_lowest, lowest, near_copies, shingle_sets
-from reelhouse.llm.neighbours import nearest
+from reelhouse.llm.neighbours import _meetings, nearest
 from reelhouse.llm.packing import packed_pieces, packed_sequences, plan_sequences
 from reelhouse.llm.quality import fit_preferences, fit_quality, good_documents, quality_scores, text_features
 from reelhouse.llm.rules import judged_documents
@@ -307,6 +307,14 @@ def test_nearest_vectors(spark):
     assert found[(found["query_id"] == 50) & (found["rank"] == 1)]["vec_id"].item() == 7
 
 
+def test_a_graph_travels_once_for_thousands_of_queries(spark):
+    asked = spark.range(5000).select(F.col("id").alias("vec_id"), F.array(F.lit(1.0), F.lit(2.0)).alias("embedding"))
+    graphs = spark.range(3).select(F.lit(2).alias("size"), F.col("id").alias("shard"), F.lit(b"graph").alias("graph"))
+    queries, met = _meetings(asked, graphs, 3, 5000, ["size", "shard", "block"])
+    assert met.count() == 3 and queries.count() == 15000
+    assert queries.join(met, ["size", "shard", "block"]).count() == 15000
+
+
 @pytest.mark.parametrize("common", [500_000, 3])
 def test_language_scores(documents, empty, common):
     split = F.col("doc_id") % 5 == 0
