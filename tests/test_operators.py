@@ -183,6 +183,13 @@ def test_searches_meet_every_shard_of_the_index(spark, monkeypatch):
     assert largest < scored.count() / 2
 
 
+def test_a_shard_names_each_search_once(spark):
+    scored = spark.range(300).select(F.lit("a").alias("term"), F.format_string("s%03d", "id").alias("show_id"), F.lit(1.0).alias("score"))
+    best = search.best_titles(spark.createDataFrame([(["a"],)], "terms array<string>"), scored, search.term_counts(scored), 10)
+    assert [r.show_id for r in best.orderBy("rank").collect()] == [f"s{i:03}" for i in range(10)]
+    assert "scores" in best._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_components_of_a_long_chain_take_few_rounds(spark):
     links = [(f"v{i + d:04}", i) for i in range(600) for d in (0, 1)]
     found = connected_components(spark.createDataFrame(links, "v string, g int"), "v", "g", max_iterations=8).collect()
