@@ -183,6 +183,15 @@ def test_searches_meet_every_shard_of_the_index(spark, monkeypatch):
     assert largest < scored.count() / 2
 
 
+def test_scoring_moves_no_postings(spark):
+    vector = "array(named_struct('term', 'a', 'positions', array(1, 2)), named_struct('term', 'b', 'positions', array(3)))"
+    terms = spark.range(40).selectExpr("cast(id AS string) AS show_id", f"{vector} AS search_vector")
+    scored = search.scored_postings(terms, search.term_counts(search.search_postings(terms)))
+    assert scored.count() == 80
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(show_id" not in plan
+
+
 def test_a_shard_names_each_search_once(spark):
     scored = spark.range(300).select(F.lit("a").alias("term"), F.format_string("s%03d", "id").alias("show_id"), F.lit(1.0).alias("score"))
     best = search.best_titles(spark.createDataFrame([(["a"],)], "terms array<string>"), scored, search.term_counts(scored), 10)
