@@ -183,6 +183,15 @@ def test_searches_meet_every_shard_of_the_index(spark, monkeypatch):
     assert largest < scored.count() / 2
 
 
+def test_searches_are_not_copied_to_more_shards_than_cores(spark, monkeypatch):
+    monkeypatch.setattr(search, "_SHARD_POSTINGS", 1)
+    postings = spark.range(500).select(F.lit("a").alias("term"), F.col("id").cast("string").alias("show_id"))
+    asked = spark.createDataFrame([(["a"],), (["b"],)], "terms array<string>")
+    copies = search._by_shard(asked, postings, search.term_counts(postings)).applyInArrow(
+        lambda s, p: pa.table({"n": [s.num_rows]}), "n long").agg({"n": "sum"}).first()[0]
+    assert copies <= 2 * spark.sparkContext.defaultParallelism
+
+
 def test_scoring_moves_no_postings(spark):
     vector = "array(named_struct('term', 'a', 'positions', array(1, 2)), named_struct('term', 'b', 'positions', array(3)))"
     terms = spark.range(40).selectExpr("cast(id AS string) AS show_id", f"{vector} AS search_vector")
