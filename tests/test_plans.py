@@ -52,6 +52,12 @@ def test_search_terms_use_one_vectorized_udf(spark, data_dir):
     assert "ArrowEvalPython" in text and "BatchEvalPython" not in text
 
 
+def test_titles_are_cut_into_tokens_once(spark, data_dir):
+    vectors = K.search_terms(jobs.catalog(spark, data_dir).titles)
+    text = vectors._jdf.queryExecution().optimizedPlan().toString()
+    assert text.count("regexp_extract_all") == 1
+
+
 def test_scan_reads_only_needed_columns(spark, data_dir):
     text = jobs.top_genres(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
     read = text[text.index("ReadSchema"):].split("\n")[0]
