@@ -497,7 +497,7 @@ def search_results(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
 def similar_titles(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """For every title the others most alike in title and description, from the stored index."""
     index = stored_index(spark, data_dir)
-    return similar.similar_titles(index["search_terms"], index["search_postings"], index["term_counts"], k)
+    return similar.similar_titles(index["search_terms"], index["term_counts"], k)
 
 
 def search_demand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from reelhouse import jobs
 from reelhouse.plans import pipelines as P
 from reelhouse.plans import search as K
+from reelhouse.plans import similar
 from reelhouse.plans.normalize import CatalogFrames
 from reelhouse.sources import tables
 from tests.conftest import EDGE_ROWS, raw_frame
@@ -130,6 +131,24 @@ def test_similar_titles_reach_nine_tenths_of_the_exact_sum(spark, small_dir, vec
     assert max(Counter(r.show_id for r in got).values()) <= 10 and len({(r[0], r[2]) for r in got}) == len(got)
 
 
+def test_similar_titles_find_copies_and_compare_pairs_inside_tasks(spark, monkeypatch):
+    # Made-up titles of ten words each; every title has one copy, and few of them are among the heaviest of a term.
+    texts = [[f"w{(i * (j + 3) + j * j) % 40}" for j in range(10)] for i in range(120)]
+    rows = [(f"t{i}", [(t, [at + 1 for at, w in enumerate(texts[i % 120]) if w == t]) for t in sorted(set(texts[i % 120]))]) for i in range(240)]
+    terms = spark.createDataFrame(rows, "show_id string, search_vector array<struct<term: string, positions: array<int>>>")
+    counts = K.term_counts(K.search_postings(terms)).checkpoint()
+    for entries in (similar._BLOCK_ENTRIES, 60):  # one block of terms, then several
+        monkeypatch.setattr(similar, "_BLOCK_ENTRIES", entries)
+        found = similar.similar_titles(terms, counts, k=3, champions=4, compared=8)
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert "Join" not in plan
+        got = found.collect()
+        assert {r.show_id for r in got if r.similarity > 1 - 1e-9} == {r[0] for r in rows}
+        value = {(r.show_id, r.similar_show_id): r.similarity for r in got}
+        assert len(value) == len(got) and all(value.get((b, a), x) == x for (a, b), x in value.items())
+        assert all(a != b for a, b in value) and {r.rank for r in got} <= {1, 2, 3}
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_consolidated_catalog_takes_the_latest_of_all_sources(spark, data_root, scale):
     folder = f"{data_root}/{scale}"
