@@ -1,8 +1,12 @@
-"""Spreading rows over tasks before a Python-heavy step."""
+"""Keeping all cores busy: rows spread over tasks before a Python-heavy step, and independent steps run at once."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
@@ -21,3 +25,14 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target, *keys)
+
+
+def at_once(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """What each of the independent ``steps`` returns; their Spark jobs share the cores.
+
+    One after another, each job would leave cores idle while its last tasks
+    finish.  If a step fails, its error is raised when all have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [r.result() for r in running]

@@ -12,10 +12,12 @@ same input and gives the same tables.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.operators.spread import at_once
 from reelhouse.plans import analytics as A
 from reelhouse.plans import quality as Q
 from reelhouse.plans import search as K
@@ -40,6 +42,11 @@ def collect_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
     return {r.table_name: r.row_count for r in Q.row_counts(tables).collect()}
 
 
+def write_at_once(run: Run, tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec] | None = None) -> dict[str, DataFrame]:
+    """Write tables that don't need each other at the same time; returns them read back."""
+    return dict(zip(tables, at_once(run.store.spark, *(partial(run.write, df, name, (specs or {}).get(name)) for name, df in tables.items()))))
+
+
 # --- single published tables --------------------------------------------------
 
 def publish_table(store: Store, df: DataFrame, table: str, spec: TableSpec | None = None,
@@ -119,14 +126,13 @@ def write_normalized(run: Run, raw: DataFrame) -> dict[str, DataFrame]:
     :func:`join_layout` is the layout for repeated joins on ``show_id``.
     """
     clean = run.write(clean_titles(raw, strict=True), "clean_titles")
-    out = {"clean_titles": clean,
-           "titles": run.write(titles_from_clean(clean), "titles"),
-           "title_actor_map": run.write(actor_map_from_clean(clean), "title_actor_map"),
-           "title_genre_map": run.write(genre_map_from_clean(clean), "title_genre_map"),
-           "title_country_map": run.write(country_map_from_clean(clean), "title_country_map")}
-    out["actors"] = run.write(out["title_actor_map"].select("actor_name").distinct(), "actors")
-    out["genres"] = run.write(out["title_genre_map"].select("genre_name").distinct(), "genres")
-    out["countries"] = run.write(out["title_country_map"].select("country_name").distinct(), "countries")
+    out = {"clean_titles": clean, **write_at_once(run, {
+        "titles": titles_from_clean(clean), "title_actor_map": actor_map_from_clean(clean),
+        "title_genre_map": genre_map_from_clean(clean), "title_country_map": country_map_from_clean(clean)})}
+    out |= write_at_once(run, {
+        "actors": out["title_actor_map"].select("actor_name").distinct(),
+        "genres": out["title_genre_map"].select("genre_name").distinct(),
+        "countries": out["title_country_map"].select("country_name").distinct()})
     return out
 
 
@@ -166,18 +172,20 @@ def write_star(run: Run, normalized: Mapping[str, DataFrame],
         country_map=normalized["title_country_map"], actors=normalized["actors"],
         genres=normalized["genres"], countries=normalized["countries"])
     star = S.StarFrames(frames)
-    out = {}
-    for dim in ("dim_date", "dim_actor", "dim_genre", "dim_country", "dim_type"):
+
+    def write_dimension(dim: str) -> DataFrame:
         members = getattr(star, dim)
         if earlier:
             members = S.extended_dimension(earlier[dim], members, S.DIMENSION_KEYS[dim], S.DIMENSION_IDS[dim])
-        out[dim] = run.write(members, dim)
-        star.with_tables(**{dim: out[dim]})
-    out["fact_titles"] = run.write(star.fact_titles, "fact_titles",
-                                   TableSpec(range_by=["date_id", "type_id"], sort_by=["date_id", "type_id"]))
+        return run.write(members, dim)
+
+    out = dict(zip(S.DIMENSION_IDS, at_once(run.store.spark, *(partial(write_dimension, dim) for dim in S.DIMENSION_IDS))))
+    star.with_tables(**out)
+    specs = {"fact_titles": TableSpec(range_by=["date_id", "type_id"], sort_by=["date_id", "type_id"])}
     for b, id_col in (("bridge_title_actor", "actor_id"), ("bridge_title_genre", "genre_id"),
                       ("bridge_title_country", "country_id")):
-        out[b] = run.write(getattr(star, b), b, TableSpec(range_by=[id_col, "show_id"], sort_by=[id_col]))
+        specs[b] = TableSpec(range_by=[id_col, "show_id"], sort_by=[id_col])
+    out |= write_at_once(run, {name: getattr(star, name) for name in specs}, specs)
     return out
 
 
@@ -334,11 +342,12 @@ def warehouse_rebuild(store: Store, merged_raw: DataFrame, dataset: str = "wareh
     raw = run.write(merged_raw, "raw_titles")
     normalized = write_normalized(run, raw)
     norm_counts = audit_normalized(raw, normalized)
-    star = write_star(run, normalized)
-    star_counts = audit_star(star, normalized)
-    search = write_search(run, normalized["titles"])
-    aggregate = {"mv_genre_year": run.write(
-        A.genre_trend(normalized["titles"], normalized["title_genre_map"]), "mv_genre_year")}
+    star_counts, search, aggregate = at_once(
+        store.spark,
+        lambda: audit_star(write_star(run, normalized), normalized),
+        lambda: write_search(run, normalized["titles"]),
+        lambda: {"mv_genre_year": run.write(
+            A.genre_trend(normalized["titles"], normalized["title_genre_map"]), "mv_genre_year")})
     counts = {"raw_titles": norm_counts["raw"], **{t: norm_counts[t] for t in NORMALIZED_TABLES},
               **star_counts, **collect_counts({**search, **aggregate})}
     run.publish(counts)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import threading
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -17,6 +18,7 @@ from reelhouse.operators import pairs as P
 from reelhouse.operators.graph import connected_components
 from reelhouse.operators.ids import dense_ids
 from reelhouse.operators.ranking import leader_per_group, period_change, top_k
+from reelhouse.operators.spread import at_once
 from reelhouse.plans import analytics as A
 from reelhouse.plans import search
 
@@ -212,3 +214,15 @@ def test_components_of_a_long_chain_take_few_rounds(spark):
     links = [(f"v{i + d:04}", i) for i in range(600) for d in (0, 1)]
     found = connected_components(spark.createDataFrame(links, "v string, g int"), "v", "g", max_iterations=8).collect()
     assert len(found) == 601 and {r.component for r in found} == {"v0000"}
+
+
+def test_independent_steps_run_at_the_same_time_and_errors_are_raised(spark):
+    both = threading.Barrier(2, timeout=60)
+
+    def step(n):
+        both.wait()  # passes only while the other step runs too
+        return spark.range(n).count()
+
+    assert at_once(spark, lambda: step(3), lambda: step(5)) == [3, 5]
+    with pytest.raises(ZeroDivisionError):
+        at_once(spark, lambda: 1 / 0, lambda: spark.range(2).count())
